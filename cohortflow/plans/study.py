@@ -109,7 +109,16 @@ class Study:
         self.spark = spark
         self.cfg = cfg
         self.inputs = StudyInputs(spark, input_dir)
-        self.store = TableStore(spark, output_dir or default_output_dir(spark, input_dir))
+        self._output_dir = output_dir
+        self._store: TableStore | None = None
+
+    @property
+    def store(self) -> TableStore:
+        """Saved results; the folder defaults to one under the session's checkpoint folder."""
+        if self._store is None:
+            root = self._output_dir or default_output_dir(self.spark, self.inputs.input_dir)
+            self._store = TableStore(self.spark, root)
+        return self._store
 
     # ---- building blocks ------------------------------------------------------------
 
