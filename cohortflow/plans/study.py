@@ -261,6 +261,10 @@ class Study:
 
     # ---- saved jobs -----------------------------------------------------------------
 
+    def saved(self, name: str) -> DataFrame:
+        """A saved result, computed and saved first when no complete table exists."""
+        return self._saved(name, reuse=True)
+
     def _saved(self, name: str, reuse: bool) -> DataFrame:
         if not (reuse and self.store.exists(name)):
             self.store.save(self._build(name), name)

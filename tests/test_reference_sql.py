@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from cohortflow.plans import steps, steps_sql, study, study_sql
+from cohortflow.plans import analysis, analysis_sql, steps, steps_sql, study, study_sql
 from tests.sqlcheck import assert_same_rows
 
 CASES = {
@@ -40,6 +40,21 @@ CASES = {
     "urine_charting_gaps": (steps.urine_charting_gaps, steps_sql.URINE_CHARTING_GAPS_SQL),
     "urine_day_coverage": (steps.urine_day_coverage, steps_sql.URINE_DAY_COVERAGE_SQL),
     "cohort_attrition": (steps.cohort_attrition, steps_sql.COHORT_ATTRITION_SQL),
+    "stage_outcome_rates": (analysis.stage_outcome_rates, analysis_sql.STAGE_OUTCOME_RATES_SQL),
+    "stage_crosstab": (analysis.stage_crosstab, analysis_sql.STAGE_CROSSTAB_SQL),
+    "stage_roc_points": (analysis.stage_roc_points, analysis_sql.STAGE_ROC_POINTS_SQL),
+    "stage_auc": (analysis.stage_auc, analysis_sql.STAGE_AUC_SQL),
+    "death_share_by_stage": (analysis.death_share_by_stage, analysis_sql.DEATH_SHARE_BY_STAGE_SQL),
+    "dialysis_share_by_stage": (analysis.dialysis_share_by_stage, analysis_sql.DIALYSIS_SHARE_BY_STAGE_SQL),
+    "stage_outcome_share_normalized": (analysis.stage_outcome_share_normalized, analysis_sql.STAGE_OUTCOME_SHARE_NORMALIZED_SQL),
+    "severity_by_stage": (analysis.severity_by_stage, analysis_sql.SEVERITY_BY_STAGE_SQL),
+    "cohort_summary_by_outcome": (analysis.cohort_summary_by_outcome, analysis_sql.COHORT_SUMMARY_BY_OUTCOME_SQL),
+    "outcome_by_careunit": (analysis.outcome_by_careunit, analysis_sql.OUTCOME_BY_CAREUNIT_SQL),
+    "comorbidity_by_outcome": (analysis.comorbidity_by_outcome, analysis_sql.COMORBIDITY_BY_OUTCOME_SQL),
+    "feature_missingness": (analysis.feature_missingness, analysis_sql.FEATURE_MISSINGNESS_SQL),
+    "feature_auc": (analysis.feature_auc, analysis_sql.FEATURE_AUC_SQL),
+    "feature_best_cutoff": (analysis.feature_best_cutoff, analysis_sql.FEATURE_BEST_CUTOFF_SQL),
+    "urine_threshold_sweep": (analysis.urine_threshold_sweep, analysis_sql.URINE_THRESHOLD_SWEEP_SQL),
 }
 
 
