@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.numeric import positive
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -63,7 +63,7 @@ def key_audit(df: DataFrame, table_name: str, key: str) -> DataFrame:
 
 def lookup_key_audit(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """:func:`key_audit` of several tables, given as ``name -> (DataFrame, key)``."""
-    return _union_all([key_audit(df, name, key) for name, (df, key) in tables.items()])
+    return union_all([key_audit(df, name, key) for name, (df, key) in tables.items()])
 
 
 def require_unique_keys(audit: DataFrame) -> None:
@@ -200,7 +200,7 @@ def value_range_audit(
     """Values the study rules drop: non-positive urine, creatinine outside its range,
     implausible weights and non-positive heights."""
     hw = heightweight.select("weight", "height")
-    return _union_all(
+    return union_all(
         [
             range_audit(urine.select("value"), "urine", "value", lambda v: ~positive(v), _never),
             range_audit(

@@ -88,5 +88,10 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(INPUT_SCHEMAS[name])
 
 
+def column_names(name: str) -> list[str]:
+    """Declared column names of one table, in order (no Spark session needed)."""
+    return [part.split()[0] for part in INPUT_SCHEMAS[name].split(",")]
+
+
 def column_types(name: str) -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema_of(name).fields}

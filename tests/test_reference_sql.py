@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from cohortflow.plans import analysis, analysis_sql, steps, steps_sql, study, study_sql
+from cohortflow.plans import analysis, analysis_sql, quality, quality_sql, steps, steps_sql, study, study_sql
 from tests.sqlcheck import assert_same_rows
 
 CASES = {
@@ -40,6 +40,11 @@ CASES = {
     "urine_charting_gaps": (steps.urine_charting_gaps, steps_sql.URINE_CHARTING_GAPS_SQL),
     "urine_day_coverage": (steps.urine_day_coverage, steps_sql.URINE_DAY_COVERAGE_SQL),
     "cohort_attrition": (steps.cohort_attrition, steps_sql.COHORT_ATTRITION_SQL),
+    "lookup_key_audit": (quality.lookup_key_audit, quality_sql.LOOKUP_KEY_AUDIT_SQL),
+    "orphan_event_audit": (quality.orphan_event_audit, quality_sql.ORPHAN_EVENT_AUDIT_SQL),
+    "duplicate_event_audit": (quality.duplicate_event_audit, quality_sql.DUPLICATE_EVENT_AUDIT_SQL),
+    "late_arrival_audit": (quality.late_arrival_audit, quality_sql.LATE_ARRIVAL_AUDIT_SQL),
+    "value_range_audit": (quality.value_range_audit, quality_sql.VALUE_RANGE_AUDIT_SQL),
     "stage_outcome_rates": (analysis.stage_outcome_rates, analysis_sql.STAGE_OUTCOME_RATES_SQL),
     "stage_crosstab": (analysis.stage_crosstab, analysis_sql.STAGE_CROSSTAB_SQL),
     "stage_roc_points": (analysis.stage_roc_points, analysis_sql.STAGE_ROC_POINTS_SQL),
