@@ -119,32 +119,32 @@ def auc(counts: DataFrame, names: list[str], key: str = "feature", value: str =
 
 def best_cutoffs(
     counts: DataFrame,
-    directions: dict[str, str],
-    key: str = "feature",
+    directions: DataFrame,
+    keys: list[str] | None = None,
     value: str = "value",
 ) -> DataFrame:
-    """Cutoff with the highest Youden index per name, over the name's distinct values.
+    """Cutoff with the highest Youden index per key, over the key's distinct values.
 
-    ``directions`` maps each name to ``'>='`` (predict positive when value >=
-    cutoff) or ``'<='``.  Ties go to the higher sensitivity, then the smaller
-    cutoff; the comparison uses exact integer counts.  Columns: key, direction,
-    cutoff, sensitivity, specificity, youden; all but the first two NULL when a
-    class is empty.
+    ``counts`` holds ``(keys, value, pos, neg)``; ``directions`` holds one row
+    per key with ``direction`` ``'>='`` (predict positive when value >= cutoff)
+    or ``'<='``, and lists the keys to report.  Ties go to the higher
+    sensitivity, then the smaller cutoff; the comparison uses exact integer
+    counts.  Columns: keys, direction, n (counted rows), cutoff, sensitivity,
+    specificity, youden; the last four NULL when a class is empty.
     """
-    spark = counts.sparkSession
-    ranked = running_totals(counts, [key], value, ["pos", "neg"])
-    totals = ranked.groupBy(key).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
-    dirs = spark.createDataFrame(list(directions.items()), f"{key} string, direction string")
+    keys = keys or ["feature"]
+    ranked = running_totals(counts, keys, value, ["pos", "neg"])
+    totals = ranked.groupBy(*keys).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     ge = F.col("direction") == ">="
     tp = F.when(ge, F.col("_P") - (F.col("pos_upto") - F.col("pos"))).otherwise(F.col("pos_upto"))
     tn = F.when(ge, F.col("neg_upto") - F.col("neg")).otherwise(F.col("_N") - F.col("neg_upto"))
-    scored = ranked.join(F.broadcast(totals), key).join(F.broadcast(dirs), key).select(
-        key, value, "_P", "_N", tp.alias("_tp"), tn.alias("_tn")
+    scored = ranked.join(F.broadcast(totals), keys).join(F.broadcast(directions), keys).select(
+        *keys, value, "_P", "_N", tp.alias("_tp"), tn.alias("_tn")
     )
     youden_key = F.col("_tp").cast(_WIDE) * F.col("_N").cast(_WIDE) + F.col("_tn").cast(_WIDE) * F.col(
         "_P"
     ).cast(_WIDE)
-    best = scored.groupBy(key).agg(
+    best = scored.groupBy(*keys).agg(
         F.max(
             F.struct(
                 youden_key.alias("k"),
@@ -161,11 +161,12 @@ def best_cutoffs(
     sens = b["tp"] / b["P"].cast("double")
     spec = b["tn"] / b["N"].cast("double")
     return (
-        F.broadcast(dirs)
-        .join(best, key, "left")
+        F.broadcast(directions)
+        .join(best, keys, "left")
         .select(
-            key,
+            *keys,
             "direction",
+            F.coalesce(b["P"] + b["N"], F.lit(0)).cast("long").alias("n"),
             F.when(both, -b["neg_cut"]).alias("cutoff"),
             F.when(both, sens).alias("sensitivity"),
             F.when(both, spec).alias("specificity"),

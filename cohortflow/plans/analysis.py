@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.clinical import composite_outcome
-from cohortflow.operators import evaluation as ev, staging as st
+from cohortflow.operators import evaluation as ev, features as fe, staging as st
 from cohortflow.plans.study import FEATURE_COLUMNS, Study
 from cohortflow.sources.schemas import COMORBIDITY_FLAGS
 
@@ -248,7 +248,82 @@ def feature_auc(spark: SparkSession, input_dir: str, output_dir: str | None = No
 
 def feature_best_cutoff(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Youden-optimal cutoff of each feature: the study's candidate criteria."""
-    return ev.best_cutoffs(_feature_counts(spark, input_dir, output_dir), FEATURE_DIRECTIONS)
+    directions = spark.createDataFrame(list(FEATURE_DIRECTIONS.items()), "feature string, direction string")
+    return ev.best_cutoffs(_feature_counts(spark, input_dir, output_dir), directions).select(
+        "feature", "direction", "cutoff", "sensitivity", "specificity", "youden"
+    )
+
+
+def _criteria_outcomes(study: Study) -> DataFrame:
+    """Cohort stays with the dialysis-or-death label of the training table."""
+    labels = study.saved("model_features").select("icustay_id", "dialysis_or_death")
+    return study.saved("cohort_demographics").select("icustay_id").join(labels, "icustay_id", "left")
+
+
+def creatinine_criteria_search(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Best cutoff on peak creatinine ratio and peak rise over baseline for horizons of 1-7 ICU days.
+
+    All 14 scores of a stay come from one grouping of its hourly series; the
+    cutoff search then runs once over all scores together.
+    """
+    study = Study(spark, input_dir, output_dir)
+    days = list(range(1, study.cfg.long_horizon_days + 1))
+    scores = fe.creatinine_horizon_features(
+        study.saved("creatinine_series"), tuple(24 * d for d in days), tuple(str(d) for d in days)
+    )
+    stays = _criteria_outcomes(study).join(scores, "icustay_id", "left")
+    cells = F.array(
+        *[
+            F.struct(F.lit(d).cast("long").alias("days"), F.lit(m).alias("measure"), F.col(f"{m}_{d}").alias("value"))
+            for d in days
+            for m in ("ratio", "change")
+        ]
+    )
+    long = stays.select("dialysis_or_death", F.inline(cells))
+    counts = long.where(F.col("value").isNotNull()).groupBy("days", "measure", "value").agg(
+        F.count(F.when(_positive(), F.lit(1))).alias("pos"),
+        F.count(F.when(~_positive(), F.lit(1))).alias("neg"),
+    )
+    directions = spark.createDataFrame(
+        [(d, m, ">=") for d in days for m in ("ratio", "change")], "days bigint, measure string, direction string"
+    )
+    return ev.best_cutoffs(counts, directions, ["days", "measure"]).select(
+        "days", "measure", "n", "cutoff", "sensitivity", "specificity", "youden"
+    )
+
+
+def urine_criteria_search(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Best low-urine rate cutoff for horizons of 1-7 ICU days.
+
+    A stay's score for ``d`` days is its lowest daily rate over the present
+    days ``1..d``; all seven come from one grouping of the hourly series.
+    """
+    study = Study(spark, input_dir, output_dir)
+    cfg = study.cfg
+    days = list(range(1, cfg.long_horizon_days + 1))
+    cohort = study.saved("cohort_demographics")
+    wide = fe.daily_totals_wide(study.saved("urine_series"), cfg.long_horizon_days)
+    rate_of = F.lit(24.0) * F.col("weight_used")
+    scores = wide.join(fe.imputed_weights(cohort, cfg), "icustay_id").select(
+        "icustay_id",
+        *[
+            (fe.least_present([F.col(f"day_{k}") for k in range(1, d + 1)]) / rate_of).alias(f"min_{d}")
+            for d in days
+        ],
+    )
+    stays = _criteria_outcomes(study).join(scores, "icustay_id", "left")
+    cells = F.array(*[F.struct(F.lit(d).cast("long").alias("days"), F.col(f"min_{d}").alias("value")) for d in days])
+    long = stays.select("dialysis_or_death", F.inline(cells))
+    counts = long.where(F.col("value").isNotNull()).groupBy("days", "value").agg(
+        F.count(F.when(_positive(), F.lit(1))).alias("pos"),
+        F.count(F.when(~_positive(), F.lit(1))).alias("neg"),
+    )
+    directions = spark.createDataFrame([(d, "<=") for d in days], "days bigint, direction string")
+    return ev.best_cutoffs(counts, directions, ["days"]).select(
+        "days", "n", "cutoff", "sensitivity", "specificity", "youden"
+    )
 
 
 def urine_threshold_sweep(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

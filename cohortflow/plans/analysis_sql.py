@@ -275,3 +275,81 @@ from long l, t
 group by 1, 2
 order by 1, 2
 """
+
+
+def _cutoff_search_sql(ctes: str, long_sql: str, keys: list[str], grid_sql: str, direction: str, out: str) -> str:
+    """Brute-force Youden search: ``long_sql`` gives (keys, value, dialysis_or_death) per stay,
+    ``grid_sql`` the keys to report; every distinct value is scored against every stay."""
+    k = ", ".join(keys)
+    on = " and ".join(f"l.{c} = c.{c}" for c in keys)
+    on_g = " and ".join(f"r.{c} = g.{c}" for c in keys)
+    on_k = " and ".join(f"k.{c} = s.{c}" for c in keys)
+    pred_pos = "l.value >= c.cutoff" if direction == ">=" else "l.value <= c.cutoff"
+    pred_neg = "l.value < c.cutoff" if direction == ">=" else "l.value > c.cutoff"
+    return ctes + f"""
+, long as (select * from ({long_sql}) where value is not null and not isnan(value)),
+cls as (
+    select {k}, count(case when dialysis_or_death = 1 then 1 end)::HUGEINT as p,
+           count(case when dialysis_or_death is distinct from 1 then 1 end)::HUGEINT as n
+    from long group by all
+),
+cands as (select distinct {k}, value as cutoff from long),
+scored as (
+    select {", ".join(f"c.{c}" for c in keys)}, c.cutoff,
+           count(case when l.dialysis_or_death = 1 and {pred_pos} then 1 end)::HUGEINT as tp,
+           count(case when l.dialysis_or_death is distinct from 1 and {pred_neg} then 1 end)::HUGEINT as tn
+    from cands c join long l on {on}
+    group by all
+),
+ranked as (
+    select s.*, k.p, k.n,
+           row_number() over (partition by {", ".join(f"s.{c}" for c in keys)}
+                              order by s.tp * k.n + s.tn * k.p desc, s.tp desc, s.cutoff asc) as rn
+    from scored s join cls k on {on_k}
+),
+grid as ({grid_sql})
+select {out}
+from grid g left join ranked r on {on_g} and r.rn = 1
+order by all
+"""
+
+
+_CUTOFF_COLUMNS = """
+       case when r.p > 0 and r.n > 0 then r.cutoff end as cutoff,
+       case when r.p > 0 and r.n > 0 then r.tp::DOUBLE / r.p::DOUBLE end as sensitivity,
+       case when r.p > 0 and r.n > 0 then r.tn::DOUBLE / r.n::DOUBLE end as specificity,
+       case when r.p > 0 and r.n > 0 then r.tp::DOUBLE / r.p::DOUBLE + r.tn::DOUBLE / r.n::DOUBLE - 1.0 end
+           as youden"""
+
+_CRITERIA_STAYS = """
+, crit_stays as (
+    select c.icustay_id, m.dialysis_or_death
+    from final_cohort c left join model_features m on m.icustay_id = c.icustay_id
+)
+"""
+
+CREATININE_CRITERIA_SEARCH_SQL = _cutoff_search_sql(
+    MODEL_FEATURES_CTES + _CRITERIA_STAYS,
+    """select d.days::BIGINT as days, m.measure, s.dialysis_or_death,
+              case when m.measure = 'ratio'
+                   then (select max(x.creatinine_ratio) from creatinine_series x
+                         where x.icustay_id = s.icustay_id and x.los_icu_hour <= 24 * d.days)
+                   else (select max(x.creatinine - x.creatinine_baseline) from creatinine_series x
+                         where x.icustay_id = s.icustay_id and x.los_icu_hour <= 24 * d.days) end as value
+       from crit_stays s, range(1, 8) d(days), (values ('ratio'), ('change')) m(measure)""",
+    ["days", "measure"],
+    "select d.days::BIGINT as days, m.measure from range(1, 8) d(days), (values ('ratio'), ('change')) m(measure)",
+    ">=",
+    "g.days, g.measure, coalesce(r.p + r.n, 0)::BIGINT as n," + _CUTOFF_COLUMNS,
+)
+
+URINE_CRITERIA_SEARCH_SQL = _cutoff_search_sql(
+    MODEL_FEATURES_CTES + _CRITERIA_STAYS,
+    """select d.days::BIGINT as days, s.dialysis_or_death,
+              (select min(r.uo) from day_rates r where r.icustay_id = s.icustay_id and r.day <= d.days) as value
+       from crit_stays s, range(1, 8) d(days)""",
+    ["days"],
+    "select d.days::BIGINT as days from range(1, 8) d(days)",
+    "<=",
+    "g.days, coalesce(r.p + r.n, 0)::BIGINT as n," + _CUTOFF_COLUMNS,
+)

@@ -60,6 +60,8 @@ CASES = {
     "feature_auc": (analysis.feature_auc, analysis_sql.FEATURE_AUC_SQL),
     "feature_best_cutoff": (analysis.feature_best_cutoff, analysis_sql.FEATURE_BEST_CUTOFF_SQL),
     "urine_threshold_sweep": (analysis.urine_threshold_sweep, analysis_sql.URINE_THRESHOLD_SWEEP_SQL),
+    "creatinine_criteria_search": (analysis.creatinine_criteria_search, analysis_sql.CREATININE_CRITERIA_SEARCH_SQL),
+    "urine_criteria_search": (analysis.urine_criteria_search, analysis_sql.URINE_CRITERIA_SEARCH_SQL),
 }
 
 
