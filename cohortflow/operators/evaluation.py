@@ -9,8 +9,11 @@ task holds all distinct values of one score.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 # Exact integer arithmetic for pair counts and Youden comparisons.
 _WIDE = "decimal(38,0)"
@@ -255,3 +258,50 @@ def threshold_confusion(
                 )
             )
     return counts.select(F.inline(F.array(*rows)))
+
+
+def poisson_draws(counts: DataFrame, replicates: int, seed: int, count: str = "n") -> DataFrame:
+    """Bootstrap replicates of cell counts: one Poisson(``count``) draw per cell and replicate.
+
+    Resampling rows with Poisson(1) weights gives every cell a Poisson-distributed
+    total with the cell's count as mean, so replicates need one draw per cell instead
+    of one per row.  Draws are seeded by (seed, replicate, cell position) and are
+    repeatable.  Adds ``replicate`` and ``draw``; the input holds a handful of cells.
+    """
+    @pandas_udf("long")
+    def draw(mean: pd.Series, rep: pd.Series, cell: pd.Series) -> pd.Series:
+        out = np.empty(len(mean), dtype=np.int64)
+        for i, (m, r, c) in enumerate(zip(mean.to_numpy(), rep.to_numpy(), cell.to_numpy())):
+            rng = np.random.default_rng([seed, int(r), int(c)])
+            out[i] = rng.poisson(float(m))
+        return pd.Series(out)
+
+    spark = counts.sparkSession
+    cells = counts.withColumn("_cell", F.row_number().over(Window.orderBy(*counts.columns)))
+    reps = spark.range(replicates).select(F.col("id").alias("replicate"))
+    return reps.crossJoin(F.broadcast(cells)).select(
+        "replicate", *counts.columns, draw(F.col(count), F.col("replicate"), F.col("_cell")).alias("draw")
+    )
+
+
+def auc_from_cells(cells: DataFrame, keys: list[str], value: str, pos: str, neg: str) -> DataFrame:
+    """AUC per ``keys`` from cells of (value, positive count, negative count).
+
+    For use where each key has a handful of distinct values (stages): the running
+    negative count is a window over the key's few rows.  Columns: keys, n_pos, n_neg, auc.
+    """
+    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum(neg).over(w), F.lit(0))
+    twice = cells.select(*keys, pos, neg, (F.col(pos) * (below * 2 + F.col(neg))).alias("_twice"))
+    agg = twice.groupBy(*keys).agg(
+        F.sum(pos).cast("long").alias("n_pos"), F.sum(neg).cast("long").alias("n_neg"), F.sum("_twice").alias("_t")
+    )
+    return agg.select(
+        *keys,
+        "n_pos",
+        "n_neg",
+        F.when(
+            (F.col("n_pos") > 0) & (F.col("n_neg") > 0),
+            F.col("_t").cast("double") / (F.lit(2.0) * F.col("n_pos") * F.col("n_neg")),
+        ).alias("auc"),
+    )

@@ -330,3 +330,75 @@ def urine_threshold_sweep(spark: SparkSession, input_dir: str, output_dir: str |
     """Confusion counts of ``urine minimum < k/10 mL/kg/h`` for both horizons against dialysis or death."""
     table = _saved(spark, input_dir, output_dir, "model_features")
     return ev.threshold_confusion(table, URINE_FEATURES, F.col("dialysis_or_death") == 1, URINE_THRESHOLDS)
+
+
+BOOTSTRAP_REPLICATES = 1000
+BOOTSTRAP_SEED = 20240611
+
+
+def stage_auc_bootstrap(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    replicates: int = BOOTSTRAP_REPLICATES,
+    seed: int = BOOTSTRAP_SEED,
+    level: float = 0.95,
+) -> DataFrame:
+    """Percentile bootstrap interval for the AUC of each precomputed stage against dialysis or death.
+
+    The stage table is reduced to counts per (score, stage, outcome); each
+    replicate redraws those counts (Poisson bootstrap of stays) and
+    recomputes the AUC, so the work per replicate does not grow with the cohort.
+    Columns: score, n_pos, n_neg, auc, replicates, boot_mean, boot_se, ci_low, ci_high;
+    ``replicates`` counts the replicates that drew both classes (the others have no AUC).
+    """
+    so = _saved(spark, input_dir, output_dir, "stage_outcomes")
+    cells = (
+        so.select(
+            "dialysis_or_death",
+            F.inline(F.array(*[F.struct(F.lit(s).alias("score"), F.col(c).alias("stage")) for s, c in STAGE_SCORES.items()])),
+        )
+        .where(F.col("stage").isNotNull())
+        .groupBy("score", "stage", _positive().alias("positive"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    point = ev.auc_from_cells(
+        cells.groupBy("score", "stage").agg(
+            F.sum(F.when(F.col("positive"), F.col("n")).otherwise(0)).alias("pos"),
+            F.sum(F.when(~F.col("positive"), F.col("n")).otherwise(0)).alias("neg"),
+        ),
+        ["score"],
+        "stage",
+        "pos",
+        "neg",
+    )
+    drawn = ev.poisson_draws(cells, replicates, seed).groupBy("replicate", "score", "stage").agg(
+        F.sum(F.when(F.col("positive"), F.col("draw")).otherwise(0)).alias("pos"),
+        F.sum(F.when(~F.col("positive"), F.col("draw")).otherwise(0)).alias("neg"),
+    )
+    boot = ev.auc_from_cells(drawn, ["replicate", "score"], "stage", "pos", "neg")
+    tail = (1.0 - level) / 2.0
+    summary = boot.where(F.col("auc").isNotNull()).groupBy("score").agg(
+        F.count(F.lit(1)).cast("long").alias("replicates"),
+        F.avg("auc").alias("boot_mean"),
+        F.stddev_samp("auc").alias("boot_se"),
+        F.percentile("auc", tail).alias("ci_low"),
+        F.percentile("auc", 1.0 - tail).alias("ci_high"),
+    )
+    names = ev.name_list(spark, list(STAGE_SCORES), "score")
+    return (
+        F.broadcast(names)
+        .join(point, "score", "left")
+        .join(summary, "score", "left")
+        .select(
+            "score",
+            F.coalesce(F.col("n_pos"), F.lit(0)).cast("long").alias("n_pos"),
+            F.coalesce(F.col("n_neg"), F.lit(0)).cast("long").alias("n_neg"),
+            "auc",
+            F.coalesce(F.col("replicates"), F.lit(0)).cast("long").alias("replicates"),
+            "boot_mean",
+            "boot_se",
+            "ci_low",
+            "ci_high",
+        )
+    )
