@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.numeric import positive
@@ -216,3 +216,105 @@ def value_range_audit(
             range_audit(hw, "height", "height", lambda v: v <= 0, _never),
         ]
     )
+
+
+def overlapping_stays(stays: DataFrame, group: str = "subject_id") -> DataFrame:
+    """``(icustay_id, overlaps_other)``: whether another stay of the same group has
+    ``intime < this outtime`` and ``outtime > this intime`` (its times both present).
+
+    One window pass per group, with no pairing of stays.  Each stay with an outtime
+    is put in one sequence twice: as a stay row at its intime and as a query row
+    at its outtime (query rows first at equal times, for the strict comparison).
+    Running maxima and counts over the sequence give, for stay S:
+
+    * ``before``: the latest outtime of stays ordered before S; they start no later
+      than S, so they overlap S (when S has positive length) iff that exceeds S.intime;
+    * ``later``: the number of positive-length stays ordered after S that start before
+      S.outtime; each ends after S.intime, so any one overlaps;
+    * ``odd_max``: the latest outtime of zero- or negative-length stays starting before
+      S.outtime; such a stay overlaps iff it ends after S.intime;
+    * for S of zero or negative length, the latest outtime of all stays starting before
+      S.outtime, which cannot include S itself.
+
+    The window holds one group's stays, sorted once.
+    """
+    timed = stays.where(F.col("outtime").isNotNull()).select(
+        group, "icustay_id", "intime", "outtime", (F.col("outtime") > F.col("intime")).alias("_pos")
+    )
+    seq = timed.select(
+        group,
+        "icustay_id",
+        "_pos",
+        F.inline(
+            F.array(
+                F.struct(F.col("intime").alias("_key"), F.lit(1).alias("_kind")),
+                F.struct(F.col("outtime").alias("_key"), F.lit(0).alias("_kind")),
+            )
+        ),
+        "intime",
+        "outtime",
+    )
+    order = Window.partitionBy(group).orderBy("_key", "_kind", "icustay_id")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prior = order.rowsBetween(Window.unboundedPreceding, -1)
+    is_stay = F.col("_kind") == 1
+    stay_out = F.when(is_stay, F.col("outtime"))
+    marks = seq.select(
+        "icustay_id",
+        "_kind",
+        "_pos",
+        "intime",
+        "outtime",
+        F.max(stay_out).over(upto).alias("_max_all"),
+        F.max(stay_out).over(prior).alias("_max_prior"),
+        F.count(F.when(is_stay & F.col("_pos"), F.lit(1))).over(upto).alias("_pos_upto"),
+        F.max(F.when(is_stay & ~F.col("_pos"), F.col("outtime"))).over(upto).alias("_odd_max"),
+    )
+    q = F.col("_kind") == 0
+    per_stay = marks.groupBy("icustay_id").agg(
+        F.first("_pos").alias("_pos"),
+        F.first("intime").alias("_in"),
+        F.max(F.when(q, F.col("_max_all"))).alias("_max_before_out"),
+        F.max(F.when(q, F.col("_pos_upto"))).alias("_pos_before_out"),
+        F.max(F.when(q, F.col("_odd_max"))).alias("_odd_before_out"),
+        F.max(F.when(~q, F.col("_max_prior"))).alias("_before"),
+        F.max(F.when(~q, F.col("_pos_upto"))).alias("_pos_through_self"),
+    )
+    s_in = F.col("_in")
+    positive_case = (
+        F.coalesce(F.col("_before") > s_in, F.lit(False))
+        | (F.col("_pos_before_out") > F.col("_pos_through_self"))
+        | F.coalesce(F.col("_odd_before_out") > s_in, F.lit(False))
+    )
+    other_case = F.coalesce(F.col("_max_before_out") > s_in, F.lit(False))
+    return per_stay.select(
+        "icustay_id", F.when(F.col("_pos"), positive_case).otherwise(other_case).alias("overlaps_other")
+    )
+
+
+def stay_timeline_audit(stays: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Stays with inconsistent times; stays without a problem are left out.
+
+    Columns (booleans, never NULL): icustay_id, no_outtime, negative_length,
+    outside_admission (against the admission's row, when it has one; a NULL
+    outtime tests intime only), overlaps_other (see :func:`overlapping_stays`).
+    """
+    adm = admissions.select("hadm_id", "admittime", "dischtime")
+    out = F.col("outtime")
+    outside = F.col("admittime").isNotNull() & (
+        (F.col("intime") < F.col("admittime")) | F.coalesce(out > F.col("dischtime"), F.lit(False))
+    )
+    flags = (
+        stays.join(adm, "hadm_id", "left")
+        .join(overlapping_stays(stays), "icustay_id", "left")
+        .select(
+            "icustay_id",
+            out.isNull().alias("no_outtime"),
+            F.coalesce(out < F.col("intime"), F.lit(False)).alias("negative_length"),
+            F.coalesce(outside, F.lit(False)).alias("outside_admission"),
+            F.coalesce(F.col("overlaps_other"), F.lit(False)).alias("overlaps_other"),
+        )
+    )
+    return flags.where(
+        F.col("no_outtime") | F.col("negative_length") | F.col("outside_admission") | F.col("overlaps_other")
+    )

@@ -76,3 +76,10 @@ def value_range_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         cfg.weight_low,
         cfg.weight_high,
     )
+
+
+def stay_timeline_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stays leaving before arriving, without an outtime, outside their admission or overlapping
+    another stay of the same patient."""
+    inp = StudyInputs(spark, input_dir)
+    return audits.stay_timeline_audit(inp.table("icustay_detail"), inp.table("admissions"))

@@ -92,3 +92,23 @@ VALUE_RANGE_AUDIT_SQL = " union all ".join(
     ]
 ) + "order by 1\n"
 
+
+STAY_TIMELINE_AUDIT_SQL = """
+with flags as (
+    select d.icustay_id,
+           d.outtime is null as no_outtime,
+           coalesce(d.outtime < d.intime, false) as negative_length,
+           coalesce(a.hadm_id is not null
+                    and (d.intime < a.admittime or coalesce(d.outtime > a.dischtime, false)), false)
+               as outside_admission,
+           exists (select 1 from icustay_detail o
+                   where o.subject_id = d.subject_id and o.icustay_id <> d.icustay_id
+                     and o.intime is not null and o.outtime is not null
+                     and o.intime < d.outtime and o.outtime > d.intime) as overlaps_other
+    from icustay_detail d
+    left join admissions a on a.hadm_id = d.hadm_id
+)
+select * from flags
+where no_outtime or negative_length or outside_admission or overlaps_other
+order by icustay_id
+"""

@@ -45,6 +45,7 @@ CASES = {
     "duplicate_event_audit": (quality.duplicate_event_audit, quality_sql.DUPLICATE_EVENT_AUDIT_SQL),
     "late_arrival_audit": (quality.late_arrival_audit, quality_sql.LATE_ARRIVAL_AUDIT_SQL),
     "value_range_audit": (quality.value_range_audit, quality_sql.VALUE_RANGE_AUDIT_SQL),
+    "stay_timeline_audit": (quality.stay_timeline_audit, quality_sql.STAY_TIMELINE_AUDIT_SQL),
     "stage_outcome_rates": (analysis.stage_outcome_rates, analysis_sql.STAGE_OUTCOME_RATES_SQL),
     "stage_crosstab": (analysis.stage_crosstab, analysis_sql.STAGE_CROSSTAB_SQL),
     "stage_roc_points": (analysis.stage_roc_points, analysis_sql.STAGE_ROC_POINTS_SQL),
