@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from cohortflow.plans import analysis, analysis_sql, quality, quality_sql, steps, steps_sql, study, study_sql
+from cohortflow.plans import analysis, analysis_sql, loading, loading_sql, quality, quality_sql, steps, steps_sql, study, study_sql
 from tests.sqlcheck import assert_same_rows
 
 CASES = {
@@ -40,6 +40,9 @@ CASES = {
     "urine_charting_gaps": (steps.urine_charting_gaps, steps_sql.URINE_CHARTING_GAPS_SQL),
     "urine_day_coverage": (steps.urine_day_coverage, steps_sql.URINE_DAY_COVERAGE_SQL),
     "cohort_attrition": (steps.cohort_attrition, steps_sql.COHORT_ATTRITION_SQL),
+    "urine_ingest": (loading.urine_ingest, loading_sql.URINE_INGEST_SQL),
+    "lab_ingest": (loading.lab_ingest, loading_sql.LAB_INGEST_SQL),
+    "rrt_ingest": (loading.rrt_ingest, loading_sql.RRT_INGEST_SQL),
     "lookup_key_audit": (quality.lookup_key_audit, quality_sql.LOOKUP_KEY_AUDIT_SQL),
     "orphan_event_audit": (quality.orphan_event_audit, quality_sql.ORPHAN_EVENT_AUDIT_SQL),
     "duplicate_event_audit": (quality.duplicate_event_audit, quality_sql.DUPLICATE_EVENT_AUDIT_SQL),
