@@ -129,3 +129,44 @@ def first_dialysis_result(spark: SparkSession, table_dir: str, stays: DataFrame)
         "first_charttime",
         hour_offset(F.col("first_charttime"), F.col("intime")).alias("charttime_hour"),
     )
+
+
+def start_hourly_creatinine(
+    spark: SparkSession,
+    events_dir: str,
+    stays: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Process the lab files present in ``events_dir`` into partial hourly creatinine sums.
+
+    ``stays`` (hadm_id, icustay_id, intime) is static; each batch keeps valid
+    creatinine of draws of a stay's admission, as a micro-unit sum and a draw
+    count per stay and ICU hour.
+    """
+    origin = stays.select("hadm_id", "icustay_id", "intime")
+    return _start(
+        spark,
+        "pivoted_lab",
+        events_dir,
+        table_dir,
+        checkpoint_dir,
+        lambda batch: se.hourly_creatinine_micro(batch, origin),
+        max_files_per_trigger,
+    )
+
+
+def hourly_creatinine_result(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current hourly mean creatinine and draw count per stay and ICU hour from the partials."""
+    return (
+        spark.read.parquet(table_dir)
+        .groupBy("icustay_id", "los_icu_hour")
+        .agg(F.sum("creatinine_micro").alias("_micro"), F.sum("n_draws").alias("_n"))
+        .select(
+            "icustay_id",
+            F.col("los_icu_hour").cast("long"),
+            from_micros(F.col("_micro"), F.col("_n")).alias("creatinine"),
+            F.col("_n").cast("long").alias("n_draws"),
+        )
+    )
