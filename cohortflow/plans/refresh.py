@@ -64,3 +64,62 @@ def cohort_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
     if changes.limit(1).count() > 0:
         store.save(merged, "cohort_demographics")
     return store.load("cohort_demographics").orderBy("icustay_id")
+
+
+def stay_digests(cohort: DataFrame, urine_series: DataFrame, creatinine_series: DataFrame) -> DataFrame:
+    """``(icustay_id, digest)``: a hash of the stay's cohort row and all its series rows.
+
+    Series rows are unique per stay and hour, so an XOR of their hashes is an
+    order-independent digest computed with one grouped aggregation.
+    """
+    def series_digest(series: DataFrame, name: str) -> DataFrame:
+        return series.groupBy("icustay_id").agg(
+            F.bit_xor(F.xxhash64(*[F.col(c) for c in series.columns])).alias(name)
+        )
+
+    rows = cohort.select("icustay_id", F.xxhash64(*[F.col(c) for c in COHORT_COLUMNS]).alias("_c"))
+    return (
+        rows.join(series_digest(urine_series, "_u"), "icustay_id", "left")
+        .join(series_digest(creatinine_series, "_k"), "icustay_id", "left")
+        .select("icustay_id", F.xxhash64("_c", "_u", "_k").alias("digest"))
+    )
+
+
+def feature_table_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recompute the saved training table only for stays whose cohort row or series changed.
+
+    The digests of the inputs each feature row was computed from are saved
+    beside the table (``model_feature_inputs``); stays with a new, changed or
+    vanished digest are rebuilt or removed and merged into the saved table by
+    stay id.  Without saved digests every stay counts as changed.
+    """
+    from cohortflow.plans.study import MODEL_COLUMNS
+
+    study = Study(spark, input_dir, output_dir)
+    store = study.store
+    cohort = study.saved("cohort_demographics")
+    urine = study.saved("urine_series")
+    creat = study.saved("creatinine_series")
+    now = stay_digests(cohort, urine, creat)
+    if store.exists("model_features") and store.exists("model_feature_inputs"):
+        before = store.load("model_feature_inputs")
+        features = store.load("model_features")
+    else:
+        before = now.limit(0)
+        features = None
+    diff = now.alias("a").join(before.alias("b"), "icustay_id", "full_outer").where(
+        ~F.col("a.digest").eqNullSafe(F.col("b.digest"))
+    )
+    changed = diff.select("icustay_id")
+    if features is not None and changed.limit(1).count() == 0:
+        return features.orderBy("icustay_id")
+    rebuilt = study.build_model_features(
+        cohort.join(changed, "icustay_id", "left_semi"),
+        urine.join(changed, "icustay_id", "left_semi"),
+        creat.join(changed, "icustay_id", "left_semi"),
+    )
+    kept = features.join(changed, "icustay_id", "left_anti") if features is not None else None
+    merged = rebuilt if kept is None else kept.select(*MODEL_COLUMNS).unionByName(rebuilt.select(*MODEL_COLUMNS))
+    store.save(merged, "model_features")
+    store.save(now, "model_feature_inputs")
+    return store.load("model_features").orderBy("icustay_id")
