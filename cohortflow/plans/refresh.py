@@ -123,3 +123,48 @@ def feature_table_refresh(spark: SparkSession, input_dir: str, output_dir: str |
     store.save(merged, "model_features")
     store.save(now, "model_feature_inputs")
     return store.load("model_features").orderBy("icustay_id")
+
+
+def urine_series_upsert(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    merged_files: list[str] | None = None,
+) -> DataFrame:
+    """Add urine files not merged yet to the saved hourly urine series.
+
+    The files already merged are listed in the saved version's metadata (or given
+    as ``merged_files`` for a series built before such lists were kept); the list
+    is written in the same commit as the table, so the same file is never added
+    twice.  New charts of cohort stays are summed per stay and hour in micro-units,
+    the touched stays' saved hours are added back, and their baseline and ratios
+    are recomputed; rows of untouched stays are kept as saved.
+    """
+    from cohortflow.functions.numeric import to_micros
+    from cohortflow.operators import series as se
+    from cohortflow.sources.inputs import table_path
+    from cohortflow.sources.schemas import INPUT_SCHEMAS
+    from cohortflow.sources.storage import file_listing
+
+    study = Study(spark, input_dir, output_dir)
+    store = study.store
+    saved = study.saved("urine_series")
+    done = set(merged_files if merged_files is not None else store.meta("urine_series").get("merged_files", []))
+    files = [path for path, _, _ in file_listing(spark, table_path(input_dir, "urineoutput"))]
+    new = [p for p in files if p not in done]
+    if not new:
+        return saved.orderBy("icustay_id", "los_icu_hour")
+    cohort = study.saved("cohort_demographics").select("icustay_id", "intime")
+    charts = spark.read.schema(INPUT_SCHEMAS["urineoutput"]).parquet(*new)
+    fresh = se.hourly_urine_micro(charts, cohort)
+    touched = fresh.select("icustay_id").distinct()
+    old = saved.join(touched, "icustay_id", "left_semi").select(
+        "icustay_id", "los_icu_hour", to_micros(F.col("urineout")).alias("urine_micro")
+    )
+    hours = old.unionByName(fresh.select("icustay_id", "los_icu_hour", "urine_micro")).groupBy(
+        "icustay_id", "los_icu_hour"
+    ).agg(F.sum("urine_micro").alias("urine_micro"))
+    rebuilt = se.urine_series_from_hours(hours)
+    merged = saved.join(touched, "icustay_id", "left_anti").unionByName(rebuilt.select(*saved.columns))
+    store.save(merged, "urine_series", meta={"merged_files": sorted(done | set(new))})
+    return store.load("urine_series").orderBy("icustay_id", "los_icu_hour")
