@@ -170,3 +170,72 @@ def hourly_creatinine_result(spark: SparkSession, table_dir: str) -> DataFrame:
             F.col("_n").cast("long").alias("n_draws"),
         )
     )
+
+
+def _eligibility_partial(stays: DataFrame):
+    origin = stays.select("icustay_id", "intime")
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        from cohortflow.functions.numeric import positive
+        from cohortflow.functions.time import hour_offset
+
+        return (
+            batch.where(F.col("icustay_id").isNotNull() & positive(F.col("value")))
+            .join(origin, "icustay_id")
+            .groupBy("icustay_id", hour_offset(F.col("charttime"), F.col("intime")).alias("los_icu_hour"))
+            .agg(F.min("storetime").alias("first_store"))
+        )
+
+    return reduce
+
+
+def start_urine_eligibility(
+    spark: SparkSession,
+    events_dir: str,
+    stays: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Process urine files into partial (stay, hour, earliest storetime) rows of positive charts.
+
+    ``stays`` are the selected stays (icustay_id, intime); NULL storetimes are
+    ignored by the earliest time but still mark the hour as charted.
+    """
+    return _start(
+        spark, "urineoutput", events_dir, table_dir, checkpoint_dir, _eligibility_partial(stays), max_files_per_trigger
+    )
+
+
+def urine_eligibility_result(spark: SparkSession, table_dir: str, after_hour: int = -24, min_hours: int = 2) -> DataFrame:
+    """Urine-eligible stays with ``eligible_at``: the earliest storetime by which the stored charts
+    already met the rule (``min_hours`` distinct hours after ``after_hour``, one after admission).
+
+    With each hour's earliest storetime, the rule first holds at the later of the
+    ``min_hours``-th earliest hour time and the earliest time of an hour after
+    admission; NULL when the stored charts alone never meet it.  The window per
+    stay holds one row per charted hour.
+    """
+    from pyspark.sql import Window
+
+    h = F.col("los_icu_hour")
+    hours = (
+        spark.read.parquet(table_dir)
+        .groupBy("icustay_id", "los_icu_hour")
+        .agg(F.min("first_store").alias("first_store"))
+        .where(h.isNotNull() & (h > after_hour))
+    )
+    rank = F.row_number().over(
+        Window.partitionBy("icustay_id").orderBy(F.col("first_store").asc_nulls_last(), h)
+    )
+    ranked = hours.withColumn("_rank", F.when(F.col("first_store").isNotNull(), rank))
+    per_stay = ranked.groupBy("icustay_id").agg(
+        F.count(F.lit(1)).alias("_hours"),
+        F.max(h).alias("_last"),
+        F.max(F.when(F.col("_rank") == min_hours, F.col("first_store"))).alias("_nth"),
+        F.min(F.when(h > 0, F.col("first_store"))).alias("_after"),
+    )
+    both = F.col("_nth").isNotNull() & F.col("_after").isNotNull()
+    return per_stay.where((F.col("_hours") >= min_hours) & (F.col("_last") > 0)).select(
+        "icustay_id", F.when(both, F.greatest(F.col("_nth"), F.col("_after"))).alias("eligible_at")
+    )
