@@ -265,8 +265,8 @@ def poisson_draws(counts: DataFrame, replicates: int, seed: int, count: str = "n
 
     Resampling rows with Poisson(1) weights gives every cell a Poisson-distributed
     total with the cell's count as mean, so replicates need one draw per cell instead
-    of one per row.  Draws are seeded by (seed, replicate, cell position) and are
-    repeatable.  Adds ``replicate`` and ``draw``; the input holds a handful of cells.
+    of one per row.  Draws are seeded by (seed, replicate, hash of the cell's values) and
+    are repeatable.  Adds ``replicate`` and ``draw``; the input holds a handful of cells.
     """
     @pandas_udf("long")
     def draw(mean: pd.Series, rep: pd.Series, cell: pd.Series) -> pd.Series:
@@ -277,7 +277,8 @@ def poisson_draws(counts: DataFrame, replicates: int, seed: int, count: str = "n
         return pd.Series(out)
 
     spark = counts.sparkSession
-    cells = counts.withColumn("_cell", F.row_number().over(Window.orderBy(*counts.columns)))
+    # A hash of the cell's own values seeds its draws, so no ordering of cells is needed.
+    cells = counts.withColumn("_cell", F.abs(F.xxhash64(*counts.columns) % F.lit(2**31)))
     reps = spark.range(replicates).select(F.col("id").alias("replicate"))
     return reps.crossJoin(F.broadcast(cells)).select(
         "replicate", *counts.columns, draw(F.col(count), F.col("replicate"), F.col("_cell")).alias("draw")
