@@ -255,3 +255,32 @@ select step_order::BIGINT as step_order, step, stays::BIGINT as stays from (valu
 ) t(step_order, step, stays)
 order by step_order
 """
+
+
+def cohort_sql(
+    age_min: float = 18.0,
+    age_max: float = 90.0,
+    min_icu_hours: int = 4,
+    urine_after_hour: int = -24,
+    min_hours: int = 2,
+) -> str:
+    """The final cohort under other inclusion settings, stated by the study SQL with its
+    constants replaced."""
+    from cohortflow.plans.study_sql import COHORT_DEMOGRAPHICS_SQL
+
+    replacements = [
+        ("d.admission_age >= 18 and d.admission_age < 90", f"d.admission_age >= {age_min} and d.admission_age < {age_max}"),
+        ("date_diff('hour', d.intime, d.outtime) >= 4", f"date_diff('hour', d.intime, d.outtime) >= {min_icu_hours}"),
+        ("count(*) filter (where hr > -24) >= 2", f"count(*) filter (where hr > {urine_after_hour}) >= {min_hours}"),
+        ("having count(*) >= 2 and max(hr) > 0", f"having count(*) >= {min_hours} and max(hr) > 0"),
+    ]
+    sql = COHORT_DEMOGRAPHICS_SQL
+    for old, new in replacements:
+        if sql.count(old) != 1:
+            raise ValueError(f"cohort SQL does not hold {old!r} exactly once")
+        sql = sql.replace(old, new)
+    return sql
+
+
+# The sensitivity cohort: ages 16 to under 95, 6 ICU hours, urine look-back 12 hours, 3 charted hours.
+COHORT_WITH_PARAMETERS_SQL = cohort_sql(16.0, 95.0, 6, -12, 3)

@@ -40,6 +40,7 @@ CASES = {
     "urine_charting_gaps": (steps.urine_charting_gaps, steps_sql.URINE_CHARTING_GAPS_SQL),
     "urine_day_coverage": (steps.urine_day_coverage, steps_sql.URINE_DAY_COVERAGE_SQL),
     "cohort_attrition": (steps.cohort_attrition, steps_sql.COHORT_ATTRITION_SQL),
+    "cohort_with_parameters": (steps.sensitivity_cohort, steps_sql.COHORT_WITH_PARAMETERS_SQL),
     "urine_ingest": (loading.urine_ingest, loading_sql.URINE_INGEST_SQL),
     "lab_ingest": (loading.lab_ingest, loading_sql.LAB_INGEST_SQL),
     "rrt_ingest": (loading.rrt_ingest, loading_sql.RRT_INGEST_SQL),
