@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from cohortflow.sources.inputs import check_file_types
 from cohortflow.sources.schemas import INPUT_SCHEMAS, column_names
+from cohortflow.sources.storage import file_listing
+
+# Compressed input bytes per task of a partitioned clean-table write.
+TARGET_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 def known_flag(rows: DataFrame, column: str, known_ids: DataFrame, flag: str) -> DataFrame:
@@ -59,15 +63,18 @@ def ingest(
         rows = known_flag(rows, column, ids, flag)
     tagged = rows.select(*columns, first_reason(rules).alias("reason"))
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_dir)
-    clean = tagged.where(F.col("reason").isNull()).select(*columns).dropDuplicates()
-    writer = clean
+    clean = tagged.where(F.col("reason").isNull()).select(*columns)
     parts = list((partition_by or {}).keys())
     if partition_by:
-        writer = clean.withColumns(partition_by)
-    w = writer.write.mode("overwrite")
-    if parts:
-        w = w.partitionBy(*parts)
-    w.parquet(clean_dir)
+        # Range-partition by the partition columns and the first column: each task then
+        # writes a few neighbouring partition folders, tasks hold similar amounts of rows,
+        # and the de-duplication below reuses this partitioning instead of shuffling again.
+        raw_bytes = sum(size for _, size, _ in file_listing(spark, raw_path))
+        tasks = max(1, -(-raw_bytes // TARGET_BYTES_PER_TASK))
+        clean = clean.withColumns(partition_by).repartitionByRange(tasks, *parts, columns[0])
+        clean.dropDuplicates().write.mode("overwrite").partitionBy(*parts).parquet(clean_dir)
+    else:
+        clean.dropDuplicates().write.mode("overwrite").parquet(clean_dir)
     return spark.read.parquet(clean_dir).select(*columns)
 
 
