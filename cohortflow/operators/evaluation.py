@@ -64,14 +64,17 @@ def running_totals(
     result is exact whatever the quantiles are.  ``keys`` name a handful of
     scores, which bounds the broadcast table.
     """
-    fractions = [i / pieces for i in range(1, pieces)]
-    cuts = counts.groupBy(*keys).agg(
-        F.percentile_approx(order, fractions, 20 * pieces).alias("_cuts")
-    )
     o = F.col(order)
-    tagged = counts.join(F.broadcast(cuts), keys).select(
-        *counts.columns, F.size(F.filter(F.col("_cuts"), lambda c: c < o)).alias("_piece")
-    )
+    if pieces <= 1:
+        tagged = counts.withColumn("_piece", F.lit(0))
+    else:
+        fractions = [i / pieces for i in range(1, pieces)]
+        cuts = counts.groupBy(*keys).agg(
+            F.percentile_approx(order, fractions, 20 * pieces).alias("_cuts")
+        )
+        tagged = counts.join(F.broadcast(cuts), keys).select(
+            *counts.columns, F.size(F.filter(F.col("_cuts"), lambda c: c < o)).alias("_piece")
+        )
     before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = tagged.groupBy(*keys, "_piece").agg(
         *[F.sum(m).alias(f"_total_{m}") for m in measures]
