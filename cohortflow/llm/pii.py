@@ -12,7 +12,7 @@ Only SQL functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
@@ -171,6 +171,11 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     return done.withColumns(columns).drop("_rebuilt")
 
 
-def pseudonymized_documents(spark, sf_dir: str, key: str = "corpus-release") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The secret that ``cohortflow.pseudonym.key`` holds; without it pseudonyms can be recomputed by anyone."""
+    return spark.conf.get("cohortflow.pseudonym.key", "not secret")
+
+
+def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its personal values replaced."""
-    return pseudonymize(spark.read.parquet(f"{sf_dir}/documents.parquet"), key)
+    return pseudonymize(spark.read.parquet(f"{sf_dir}/documents.parquet"), session_key(spark))
