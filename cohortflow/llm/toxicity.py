@@ -45,7 +45,7 @@ _TOKENS = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?|[.!?;\n]")
 _CLAUSE_ENDS = frozenset(".!?;\n")
 
 TRAINING_ROWS = 10_000  # labelled texts that a grammar is fitted on, at most
-LEAST_SHARE = 0.05  # of the distinct toxic texts that hold a term
+LEAST_SHARE = 0.1  # of the distinct toxic texts that hold a term
 EVIDENCE = 15.0  # least log-likelihood ratio of a term's counts against chance
 
 
