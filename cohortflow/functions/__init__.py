@@ -5,7 +5,6 @@ from cohortflow.functions.numeric import (
     rounded_ratio,
     to_micros,
     from_micros,
-    round_half_away,
 )
 from cohortflow.functions.time import clock_hour, hour_offset, elapsed_hour_offset
 from cohortflow.functions.clinical import body_mass_index, impute_weight, composite_outcome
@@ -15,7 +14,6 @@ __all__ = [
     "rounded_ratio",
     "to_micros",
     "from_micros",
-    "round_half_away",
     "clock_hour",
     "hour_offset",
     "elapsed_hour_offset",

@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = datetime.date(1970, 1, 1)
-_MICROS_PER_HOUR = 3_600_000_000
 
 
 def clock_hour(ts: Column) -> Column:
@@ -30,7 +29,13 @@ def hour_offset(ts: Column, origin: Column) -> Column:
     return clock_hour(ts) - clock_hour(origin)
 
 
+def elapsed_seconds(start: Column, end: Column) -> Column:
+    """Seconds between two zone-less times, without regard to any clock change in the session's zone."""
+    gap = end - start
+    part = lambda name: F.extract(F.lit(name), gap)
+    return part("DAY").cast("long") * 86_400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")
+
+
 def elapsed_hour_offset(ts: Column, origin: Column) -> Column:
     """Whole elapsed hours from ``origin`` to ``ts``, rounded down; 59 minutes is 0, -61 minutes is -2."""
-    micros = F.timestamp_diff("MICROSECOND", origin, ts)
-    return F.floor(micros / F.lit(_MICROS_PER_HOUR)).cast("long")
+    return F.floor(elapsed_seconds(origin, ts) / 3600).cast("long")

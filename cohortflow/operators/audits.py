@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.numeric import positive
+from cohortflow.functions.time import elapsed_seconds
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -129,7 +130,7 @@ def late_arrival_audit(urine: DataFrame, late_minutes: int = 60) -> DataFrame:
 
     Columns: icustay_id, rows, late_rows, max_delay_minutes, late_share.
     """
-    delay = F.timestamp_diff("MINUTE", F.col("charttime"), F.col("storetime"))
+    delay = (elapsed_seconds(F.col("charttime"), F.col("storetime")) / 60).cast("long")
     return (
         urine.where(
             F.col("icustay_id").isNotNull()

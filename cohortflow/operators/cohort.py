@@ -97,7 +97,6 @@ def outcome_labels(
     cfg: StudyConfig = DEFAULT,
 ) -> DataFrame:
     """Dialysis flag, dialysis start hour and hospital death of cohort stays not dialysed before admission."""
-    excluded = prior_dialysis_exclusions(first_rrt, cfg).select("icustay_id")
     dialysis = first_rrt.select(
         "icustay_id",
         F.lit(1).cast("long").alias("_matched"),
@@ -105,8 +104,8 @@ def outcome_labels(
     )
     return (
         cohort.select("icustay_id")
-        .join(excluded, "icustay_id", "left_anti")
         .join(dialysis, "icustay_id", "left")
+        .where(F.coalesce(F.col("dialysis_starttime") > cfg.prior_dialysis_cutoff, F.lit(True)))
         .join(mortality, "icustay_id", "left")
         .select(
             "icustay_id",

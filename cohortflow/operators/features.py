@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT, StudyConfig
 from cohortflow.functions.clinical import impute_weight
-from cohortflow.functions.numeric import from_micros, to_micros
+from cohortflow.functions.numeric import from_micros, sum_micros, to_micros
 
 
 def day_index(h: Column) -> Column:
@@ -57,7 +57,7 @@ def daily_urine(series: DataFrame, days: int = 7, value: str = "urineout") -> Da
     return (
         series.where(h.isNotNull() & (h <= 24 * days))
         .groupBy("icustay_id", day_index(h).alias("day"))
-        .agg(F.sum(to_micros(F.col(value))).alias("_micro"))
+        .agg(sum_micros(to_micros(F.col(value))).alias("_micro"))
         .select("icustay_id", "day", from_micros(F.col("_micro")).alias("total"))
     )
 
@@ -100,7 +100,7 @@ def daily_totals_wide(series: DataFrame, days: int = 7, value: str = "urineout")
     day = day_index(h)
     inside = h.isNotNull() & (h <= 24 * days)
     micro = to_micros(F.col(value))
-    aggs = [F.sum(F.when(inside & (day == d), micro)).alias(f"_m{d}") for d in range(1, days + 1)]
+    aggs = [sum_micros(F.when(inside & (day == d), micro)).alias(f"_m{d}") for d in range(1, days + 1)]
     return series.groupBy("icustay_id").agg(*aggs).select(
         "icustay_id", *[from_micros(F.col(f"_m{d}")).alias(f"day_{d}") for d in range(1, days + 1)]
     )

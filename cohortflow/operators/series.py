@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT, StudyConfig
-from cohortflow.functions.numeric import from_micros, positive, rounded_ratio, to_micros
+from cohortflow.functions.numeric import from_micros, positive, rounded_ratio, sum_micros, to_micros
 from cohortflow.functions.time import clock_hour, elapsed_hour_offset
 
 
@@ -29,7 +29,7 @@ def urine_chart_hours(urine: DataFrame) -> DataFrame:
     return (
         urine.where(F.col("icustay_id").isNotNull() & positive(F.col("value")))
         .groupBy("icustay_id", clock_hour(F.col("charttime")).alias("chart_hour"))
-        .agg(F.sum(to_micros(F.col("value"))).alias("urine_micro"))
+        .agg(sum_micros(to_micros(F.col("value"))).alias("urine_micro"))
     )
 
 
@@ -68,19 +68,21 @@ def hourly_urine(urine: DataFrame, stays: DataFrame) -> DataFrame:
 def elapsed_hourly_urine_micro(urine: DataFrame, stays: DataFrame) -> DataFrame:
     """Like :func:`hourly_urine_micro`, bucketed by whole elapsed hours since ``intime``.
 
-    Elapsed hours depend on the minute of admission, so events are joined to
-    their stay first and then grouped.
+    Elapsed hours depend on the minute of admission, so charts are first summed per
+    stay and chart time, which keeps a stay with many charts small in the join.
     """
-    events = urine.where(F.col("icustay_id").isNotNull() & positive(F.col("value"))).select(
-        "icustay_id", "charttime", "value"
+    times = (
+        urine.where(F.col("icustay_id").isNotNull() & positive(F.col("value")))
+        .groupBy("icustay_id", "charttime")
+        .agg(sum_micros(to_micros(F.col("value"))).alias("urine_micro"))
     )
     return (
-        events.join(stays.select("icustay_id", "intime"), "icustay_id", "inner")
+        times.join(stays.select("icustay_id", "intime"), "icustay_id", "inner")
         .groupBy(
             "icustay_id",
             elapsed_hour_offset(F.col("charttime"), F.col("intime")).alias("los_icu_hour"),
         )
-        .agg(F.sum(to_micros(F.col("value"))).alias("urine_micro"))
+        .agg(sum_micros(F.col("urine_micro")).alias("urine_micro"))
     )
 
 

@@ -14,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.plans.study import COHORT_COLUMNS, Study
+from cohortflow.functions.numeric import sum_micros, to_micros
+from cohortflow.operators import series as se
+from cohortflow.plans.study import COHORT_COLUMNS, MODEL_COLUMNS, Study
+from cohortflow.sources.schemas import INPUT_SCHEMAS
 
 
 def _row_hash(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -59,10 +62,12 @@ def cohort_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
     if not store.exists("cohort_demographics"):
         return study.saved("cohort_demographics").orderBy("icustay_id")
     study.check_keys()
-    current = study.build_cohort_demographics()
+    # saved first, so that comparing and merging don't each build it
+    store.save(study.build_cohort_demographics(), "cohort_candidates")
+    current = store.load("cohort_candidates")
     merged, changes = merge_by_key(store.load("cohort_demographics"), current, "icustay_id", COHORT_COLUMNS)
-    if changes.limit(1).count() > 0:
-        store.save(merged, "cohort_demographics")
+    if not changes.isEmpty():
+        study.save("cohort_demographics", merged)
     return store.load("cohort_demographics").orderBy("icustay_id")
 
 
@@ -88,83 +93,78 @@ def stay_digests(cohort: DataFrame, urine_series: DataFrame, creatinine_series:
 def feature_table_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute the saved training table only for stays whose cohort row or series changed.
 
-    The digests of the inputs each feature row was computed from are saved
-    beside the table (``model_feature_inputs``); stays with a new, changed or
-    vanished digest are rebuilt or removed and merged into the saved table by
-    stay id.  Without saved digests every stay counts as changed.
+    A digest of what each feature row was computed from is saved with every version that
+    this job writes.  Stays with a new, changed or vanished digest are rebuilt or removed and
+    merged into the table by stay id.  A table saved without digests is rebuilt as a whole.
     """
-    from cohortflow.plans.study import MODEL_COLUMNS
-
     study = Study(spark, input_dir, output_dir)
     store = study.store
     cohort = study.saved("cohort_demographics")
     urine = study.saved("urine_series")
     creat = study.saved("creatinine_series")
-    now = stay_digests(cohort, urine, creat)
-    if store.exists("model_features") and store.exists("model_feature_inputs"):
-        before = store.load("model_feature_inputs")
-        features = store.load("model_features")
-    else:
-        before = now.limit(0)
-        features = None
-    diff = now.alias("a").join(before.alias("b"), "icustay_id", "full_outer").where(
-        ~F.col("a.digest").eqNullSafe(F.col("b.digest"))
+    store.save(stay_digests(cohort, urine, creat), "stay_digests")
+    now = store.load("stay_digests")
+    if not store.has_side("model_features", "digests") or not _same_rules(study, "model_features"):
+        study.save("model_features", study.build_model_features(cohort, urine, creat), {"digests": now})
+        return store.load("model_features").orderBy("icustay_id")
+    before = store.load("model_features", "digests")
+    features = store.load("model_features")
+    changed = (
+        now.alias("a")
+        .join(before.alias("b"), "icustay_id", "full_outer")
+        .where(~F.col("a.digest").eqNullSafe(F.col("b.digest")))
+        .select("icustay_id")
     )
-    changed = diff.select("icustay_id")
-    if features is not None and changed.limit(1).count() == 0:
+    if changed.isEmpty():
         return features.orderBy("icustay_id")
-    rebuilt = study.build_model_features(
-        cohort.join(changed, "icustay_id", "left_semi"),
-        urine.join(changed, "icustay_id", "left_semi"),
-        creat.join(changed, "icustay_id", "left_semi"),
-    )
-    kept = features.join(changed, "icustay_id", "left_anti") if features is not None else None
-    merged = rebuilt if kept is None else kept.select(*MODEL_COLUMNS).unionByName(rebuilt.select(*MODEL_COLUMNS))
-    store.save(merged, "model_features")
-    store.save(now, "model_feature_inputs")
+    rebuilt = study.build_model_features(*(table.join(changed, "icustay_id", "left_semi") for table in (cohort, urine, creat)))
+    merged = features.join(changed, "icustay_id", "left_anti").select(*MODEL_COLUMNS).unionByName(rebuilt)
+    study.save("model_features", merged, {"digests": now})
     return store.load("model_features").orderBy("icustay_id")
 
 
-def urine_series_upsert(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    merged_files: list[str] | None = None,
-) -> DataFrame:
-    """Add urine files not merged yet to the saved hourly urine series.
-
-    The files already merged are listed in the saved version's metadata (or given
-    as ``merged_files`` for a series built before such lists were kept); the list
-    is written in the same commit as the table, so the same file is never added
-    twice.  New charts of cohort stays are summed per stay and hour in micro-units,
-    the touched stays' saved hours are added back, and their baseline and ratios
-    are recomputed; rows of untouched stays are kept as saved.
-    """
-    from cohortflow.functions.numeric import to_micros
-    from cohortflow.operators import series as se
-    from cohortflow.sources.inputs import table_path
-    from cohortflow.sources.schemas import INPUT_SCHEMAS
-    from cohortflow.sources.storage import file_listing
+def _same_rules(study: Study, name: str) -> bool:
+    """Whether a saved result was built by the present settings and job version."""
+    then, now = study.store.meta(name).get("built_from", {}), study.built_from(name)
+    return all(then.get(k) == now[k] for k in ("settings", "job_version"))
 
+
+def urine_series_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the saved hourly urine series up to date by reading new urine files only.
+
+    Every saved series comes with the list of files that it holds and the version of the
+    cohort that it was built for.  New charts of its stays are summed per hour and added to
+    the saved hours, and the baseline and ratios of the touched stays are recomputed.  Stays
+    that the cohort has gained are read from all files, and those that it has lost are removed.
+    Merging again changes nothing.  When there is no such series, or a file that it holds was
+    changed or removed, it is built anew.
+    """
     study = Study(spark, input_dir, output_dir)
     store = study.store
-    saved = study.saved("urine_series")
-    done = set(merged_files if merged_files is not None else store.meta("urine_series").get("merged_files", []))
-    files = [path for path, _, _ in file_listing(spark, table_path(input_dir, "urineoutput"))]
-    new = [p for p in files if p not in done]
-    if not new:
-        return saved.orderBy("icustay_id", "los_icu_hour")
     cohort = study.saved("cohort_demographics").select("icustay_id", "intime")
-    charts = spark.read.schema(INPUT_SCHEMAS["urineoutput"]).parquet(*new)
-    fresh = se.hourly_urine_micro(charts, cohort)
+    if study.up_to_date("urine_series"):
+        return store.load("urine_series").orderBy("icustay_id", "los_icu_hour")
+    meta = store.meta("urine_series").get("built_from", {})
+    held = store.load("urine_series", "files") if store.has_side("urine_series", "files") else None
+    present = study.urine_files()
+    earlier = meta.get("results", {}).get("cohort_demographics")
+    if held is None or earlier is None or not _same_rules(study, "urine_series") or not held.exceptAll(present).isEmpty():
+        return study.job("urine_series")
+    new = [r["path"] for r in present.exceptAll(held).select("path").collect()]
+    known = cohort.join(store.load_path(earlier).select("icustay_id", "intime"), ["icustay_id", "intime"], "left_semi")
+    gained = cohort.join(known, "icustay_id", "left_anti")
+    hours = se.hourly_urine_micro(study.inputs.urine, gained)
+    if new:
+        charts = spark.read.schema(INPUT_SCHEMAS["urineoutput"]).parquet(*new)
+        hours = hours.unionByName(se.hourly_urine_micro(charts, known))
+    store.save(hours, "new_urine_hours")
+    fresh = store.load("new_urine_hours")
     touched = fresh.select("icustay_id").distinct()
+    saved = store.load("urine_series").join(known, "icustay_id", "left_semi")
     old = saved.join(touched, "icustay_id", "left_semi").select(
         "icustay_id", "los_icu_hour", to_micros(F.col("urineout")).alias("urine_micro")
     )
-    hours = old.unionByName(fresh.select("icustay_id", "los_icu_hour", "urine_micro")).groupBy(
-        "icustay_id", "los_icu_hour"
-    ).agg(F.sum("urine_micro").alias("urine_micro"))
-    rebuilt = se.urine_series_from_hours(hours)
-    merged = saved.join(touched, "icustay_id", "left_anti").unionByName(rebuilt.select(*saved.columns))
-    store.save(merged, "urine_series", meta={"merged_files": sorted(done | set(new))})
+    summed = old.unionByName(fresh).groupBy("icustay_id", "los_icu_hour").agg(sum_micros(F.col("urine_micro")).alias("urine_micro"))
+    rebuilt = se.urine_series_from_hours(summed)
+    study.save("urine_series", saved.join(touched, "icustay_id", "left_anti").unionByName(rebuilt.select(*saved.columns)))
     return store.load("urine_series").orderBy("icustay_id", "los_icu_hour")

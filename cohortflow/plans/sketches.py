@@ -48,14 +48,16 @@ def hourly_urine_quantiles_approx(spark: SparkSession, input_dir: str) -> DataFr
 def feature_deciles_approx(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Approximate deciles 1-9 of every creatinine and urine feature of the training table."""
     table = Study(spark, input_dir, output_dir).saved("model_features")
-    long = ev.melt(table, FEATURE_COLUMNS, []).where(F.col("value").isNotNull())
+    long = ev.melt(table, FEATURE_COLUMNS, [])
     fractions = [k / 10 for k in range(1, 10)]
     per_feature = long.groupBy("feature").agg(
-        F.count(F.lit(1)).cast("long").alias("n"),
+        F.count("value").cast("long").alias("n"),
         F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("_q"),
     )
+    # a feature without values has nine rows with a NULL value
+    empty = F.array_repeat(F.lit(None).cast("double"), len(fractions))
     return per_feature.select(
-        "feature", "n", F.posexplode("_q").alias("_i", "value")
+        "feature", "n", F.posexplode(F.coalesce("_q", empty)).alias("_i", "value")
     ).select("feature", (F.col("_i") + 1).cast("long").alias("decile"), "n", "value")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT, StudyConfig
 from cohortflow.functions.clinical import body_mass_index as bmi_expr
-from cohortflow.functions.numeric import from_micros, rounded_ratio, to_micros
+from cohortflow.functions.numeric import from_micros, rounded_ratio, sum_micros, to_micros
 from cohortflow.operators import cohort as co, features as fe, series as se, staging as st
 from cohortflow.plans.study import COHORT_COLUMNS, MODEL_COLUMNS, Study
 from cohortflow.sources.inputs import StudyInputs
@@ -239,7 +239,7 @@ def urine_day_coverage(
     per_stay_day = (
         series.where(h.isNotNull() & (h <= 168))
         .groupBy("icustay_id", fe.day_index(h).alias("day"))
-        .agg(F.sum(to_micros(F.col("urineout"))).alias("_micro"))
+        .agg(sum_micros(to_micros(F.col("urineout"))).alias("_micro"))
     )
     per_day = per_stay_day.groupBy("day").agg(
         F.count(F.lit(1)).alias("_stays"), F.sum("_micro").alias("_micro")

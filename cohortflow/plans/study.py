@@ -9,12 +9,17 @@
 
 Jobs 1-5 are saved as tables (see :mod:`cohortflow.sources.storage`) and each
 later job reads the saved results of the earlier ones, which also cuts the
-lineage between jobs.  :func:`study_run` runs all six in order and skips
-results that are already saved completely, so a stopped run resumes.
+lineage between jobs.  Each saved result records what it was built from: the input
+files, the settings and the versions of the earlier results.  It is used again only
+while all of that is still the same.  :func:`study_run` runs all six in order and skips
+results that are saved completely and up to date, so a stopped run resumes.
 """
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +28,7 @@ from cohortflow.functions.clinical import body_mass_index, composite_outcome
 from cohortflow.operators import audits, cohort as co, features as fe, series as se, staging as st
 from cohortflow.sources.inputs import StudyInputs
 from cohortflow.sources.schemas import LOOKUP_KEYS
-from cohortflow.sources.storage import TableStore, default_output_dir
+from cohortflow.sources.storage import TableStore, default_output_dir, file_listing, fingerprint
 
 COHORT_COLUMNS = [
     "icustay_id",
@@ -96,6 +101,28 @@ JOB_KEYS = {
 }
 
 
+#: Input tables that each job reads itself, besides the results of the jobs before it.
+JOB_TABLES = {
+    "cohort_demographics": [
+        "icustay_detail", "elixhauser_quan", "pivoted_rrt", "admissions", "urineoutput", "pivoted_lab",
+        "sofa", "apsiii", "heightweight", "icustays",
+    ],
+    "urine_series": ["urineoutput"],
+    "creatinine_series": ["icustay_detail", "pivoted_lab"],
+    "model_features": [],
+    "stage_outcomes": ["kdigo_stages_48hr", "kdigo_stages_7day"],
+}
+JOB_SOURCES = {
+    "cohort_demographics": [],
+    "urine_series": ["cohort_demographics"],
+    "creatinine_series": ["cohort_demographics"],
+    "model_features": ["cohort_demographics", "urine_series", "creatinine_series"],
+    "stage_outcomes": ["cohort_demographics"],
+}
+#: Raised whenever a job's code gives other results, so that older ones are built anew.
+JOB_VERSION = 2
+
+
 class Study:
     """One data set, one output folder and one set of study settings."""
 
@@ -111,6 +138,7 @@ class Study:
         self.inputs = StudyInputs(spark, input_dir)
         self._output_dir = output_dir
         self._store: TableStore | None = None
+        self._files: dict[str, list[tuple[str, int, int]]] = {}
 
     @property
     def store(self) -> TableStore:
@@ -167,10 +195,11 @@ class Study:
         sel = self.selected()
         eligible = self.any_signal(sel).select("icustay_id")
         inp = self.inputs
+        # the key check lets exact copies of a row pass
         sofa = inp.sofa.select("icustay_id", "sofa").dropDuplicates()
-        aps = inp.apsiii.select("icustay_id", "apsiii")
-        hw = inp.heightweight.select("icustay_id", "height", "weight")
-        unit = inp.careunits.select("icustay_id", "first_careunit")
+        aps = inp.apsiii.select("icustay_id", "apsiii").dropDuplicates()
+        hw = inp.heightweight.select("icustay_id", "height", "weight").dropDuplicates()
+        unit = inp.careunits.select("icustay_id", "first_careunit").dropDuplicates()
         described = sel.select(
             "icustay_id",
             "gender",
@@ -261,13 +290,44 @@ class Study:
 
     # ---- saved jobs -----------------------------------------------------------------
 
+    def built_from(self, name: str) -> dict:
+        """What a result saved now would be built from; brings the results that it reads up to date."""
+        for source in JOB_SOURCES[name]:
+            self.saved(source)
+        return {
+            "job_version": JOB_VERSION,
+            "settings": json.loads(json.dumps(asdict(self.cfg))),
+            "inputs": {t: fingerprint(self.files(t)) for t in JOB_TABLES[name]},
+            "results": {source: self.store.latest_path(source) for source in JOB_SOURCES[name]},
+        }
+
+    def files(self, table: str) -> list[tuple[str, int, int]]:
+        """Path, size and time of a table's files, listed once."""
+        if table not in self._files:
+            self._files[table] = file_listing(self.spark, self.inputs.path(table))
+        return self._files[table]
+
+    def urine_files(self) -> DataFrame:
+        """The urine files read, saved beside the series so that later ones can be added to it."""
+        return self.spark.createDataFrame(self.files("urineoutput"), "path string, size long, modified long")
+
+    def save(self, name: str, df: DataFrame, sides: dict[str, DataFrame] | None = None) -> None:
+        """Save ``df`` as the result of job ``name`` together with what it was built from."""
+        if name == "urine_series":
+            sides = {**(sides or {}), "files": self.urine_files()}
+        self.store.save(df, name, meta={"built_from": self.built_from(name)}, sides=sides)
+
+    def up_to_date(self, name: str) -> bool:
+        """Whether a complete result is saved that was built from the present input, settings and results."""
+        return self.store.exists(name) and self.store.meta(name).get("built_from") == self.built_from(name)
+
     def saved(self, name: str) -> DataFrame:
-        """A saved result, computed and saved first when no complete table exists."""
+        """A saved result, computed and saved first when none is up to date."""
         return self._saved(name, reuse=True)
 
     def _saved(self, name: str, reuse: bool) -> DataFrame:
-        if not (reuse and self.store.exists(name)):
-            self.store.save(self._build(name), name)
+        if not (reuse and self.up_to_date(name)):
+            self.save(name, self._build(name))
         return self.store.load(name)
 
     def _build(self, name: str) -> DataFrame:
@@ -295,8 +355,8 @@ class Study:
         """Result of one job, ordered by its key.
 
         Saved jobs are recomputed and replace the earlier table unless ``reuse``
-        is set and a complete table exists; earlier jobs they depend on are
-        reused when saved and computed otherwise.
+        is set and they are up to date; earlier jobs they depend on are reused
+        when up to date and computed otherwise.
         """
         if name in SAVED_JOBS:
             df = self._saved(name, reuse)

@@ -5,9 +5,10 @@ checked, so a file with other types is rejected instead of silently cast.
 Each row gets the first quarantine reason that applies (an ordered list of
 rules); usable rows are de-duplicated on all columns with one distributed
 ``dropDuplicates`` and written as the clean table, quarantined rows as they
-are with their reason.  Both tables are written with ``overwrite``, so
-re-running on the same files leaves them unchanged.  Known-id checks are
-left-semi/anti joins against the distinct ids of the lookup tables.
+are with their reason.  Both are published in one step as a new version of the saved table,
+so a stopped run leaves the earlier pair in place.  Known-id checks are joins with
+the distinct ids of the lookup tables, dealt out so that one id's rows spread over
+SHARES tasks.
 """
 
 from __future__ import annotations
@@ -17,17 +18,25 @@ from pyspark.sql import functions as F
 
 from cohortflow.sources.inputs import check_file_types
 from cohortflow.sources.schemas import INPUT_SCHEMAS, column_names
-from cohortflow.sources.storage import file_listing
+from cohortflow.sources.storage import TableStore, file_listing
 
 # Compressed input bytes per task of a partitioned clean-table write.
 TARGET_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
+SHARES = 16
+
+
 def known_flag(rows: DataFrame, column: str, known_ids: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``column`` is among ``known_ids`` (one column of ids)."""
     ids = known_ids.select(F.col(known_ids.columns[0]).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return rows.join(ids.withColumn(flag, F.lit(True)), column, "left").withColumn(
-        flag, F.coalesce(F.col(flag), F.lit(False))
+    ids = ids.select(column, F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share"), F.lit(True).alias(flag))
+    share = F.pmod(F.xxhash64(*rows.columns), F.lit(SHARES)).cast("int")
+    return (
+        rows.withColumn("_share", share)
+        .join(ids, [column, "_share"], "left")
+        .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+        .drop("_share")
     )
 
 
@@ -45,8 +54,7 @@ def ingest(
     table: str,
     flags: list[tuple[str, str, DataFrame]],
     rules: list[tuple[str, Column]],
-    clean_dir: str,
-    quarantine_dir: str,
+    store: TableStore,
     partition_by: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Split the rows of ``raw_path`` into a clean, de-duplicated table and a quarantine table.
@@ -54,7 +62,8 @@ def ingest(
     ``flags`` lists ``(id column, flag name, known ids)`` membership flags the rules
     may use; ``rules`` are ``(reason, condition)`` in order.  ``partition_by`` maps
     partition column names to expressions for the clean table.  Returns the clean
-    table as written, with the declared columns.
+    table as saved under the table's name, with the declared columns; the quarantined rows
+    are its side table ``quarantine``.
     """
     check_file_types(spark, raw_path, table)
     columns = column_names(table)
@@ -62,27 +71,28 @@ def ingest(
     for column, flag, ids in flags:
         rows = known_flag(rows, column, ids, flag)
     tagged = rows.select(*columns, first_reason(rules).alias("reason"))
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_dir)
+    quarantine = tagged.where(F.col("reason").isNotNull())
     clean = tagged.where(F.col("reason").isNull()).select(*columns)
     parts = list((partition_by or {}).keys())
     if partition_by:
-        # Range-partition by the partition columns and the first column: each task then
-        # writes a few neighbouring partition folders, tasks hold similar amounts of rows,
+        # Range-partition by the partition columns, the first column and a hash of the row, which
+        # also splits a day on which one id has very many rows: each task then writes a few neighbouring partition folders, tasks hold similar amounts of rows,
         # and the de-duplication below reuses this partitioning instead of shuffling again.
         raw_bytes = sum(size for _, size, _ in file_listing(spark, raw_path))
         tasks = max(1, -(-raw_bytes // TARGET_BYTES_PER_TASK))
-        clean = clean.withColumns(partition_by).repartitionByRange(tasks, *parts, columns[0])
-        clean.dropDuplicates().write.mode("overwrite").partitionBy(*parts).parquet(clean_dir)
+        clean = clean.withColumns(partition_by).withColumn("_row", F.xxhash64(*columns))
+        clean = clean.repartitionByRange(tasks, *parts, columns[0], "_row").dropDuplicates().drop("_row")
     else:
-        clean.dropDuplicates().write.mode("overwrite").parquet(clean_dir)
-    return spark.read.parquet(clean_dir).select(*columns)
+        clean = clean.dropDuplicates()
+    store.save(clean, table, partition_by=parts or None, sides={"quarantine": quarantine})
+    return store.load(table).select(*columns)
 
 
 def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def ingest_urine(spark, raw_path: str, stays: DataFrame, clean_dir: str, quarantine_dir: str) -> DataFrame:
+def ingest_urine(spark, raw_path: str, stays: DataFrame, store: TableStore) -> DataFrame:
     """Clean urine charts partitioned by chart date; reasons null_stay, unknown_stay, null_time, null_value."""
     return ingest(
         spark,
@@ -95,14 +105,13 @@ def ingest_urine(spark, raw_path: str, stays: DataFrame, clean_dir: str, quarant
             ("null_time", F.col("charttime").isNull()),
             ("null_value", ~_finite(F.col("value"))),
         ],
-        clean_dir,
-        quarantine_dir,
+        store,
         partition_by={"chart_date": F.to_date("charttime")},
     )
 
 
 def ingest_labs(
-    spark, raw_path: str, admissions: DataFrame, stays: DataFrame, clean_dir: str, quarantine_dir: str
+    spark, raw_path: str, admissions: DataFrame, stays: DataFrame, store: TableStore
 ) -> DataFrame:
     """Clean lab draws; reasons null_time, unknown_admission (known in admissions or stays)."""
     known = admissions.select("hadm_id").unionByName(stays.select("hadm_id"))
@@ -112,12 +121,11 @@ def ingest_labs(
         "pivoted_lab",
         [("hadm_id", "_known", known)],
         [("null_time", F.col("charttime").isNull()), ("unknown_admission", ~F.col("_known"))],
-        clean_dir,
-        quarantine_dir,
+        store,
     )
 
 
-def ingest_rrt(spark, raw_path: str, stays: DataFrame, clean_dir: str, quarantine_dir: str) -> DataFrame:
+def ingest_rrt(spark, raw_path: str, stays: DataFrame, store: TableStore) -> DataFrame:
     """Clean dialysis charting; reason unknown_stay.  NULL chart times are kept."""
     return ingest(
         spark,
@@ -125,6 +133,5 @@ def ingest_rrt(spark, raw_path: str, stays: DataFrame, clean_dir: str, quarantin
         "pivoted_rrt",
         [("icustay_id", "_known", stays.select("icustay_id"))],
         [("unknown_stay", ~F.col("_known"))],
-        clean_dir,
-        quarantine_dir,
+        store,
     )

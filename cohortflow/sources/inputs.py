@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortflow.sources.schemas import INPUT_SCHEMAS, column_types
 
@@ -25,11 +26,18 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 
 def check_file_types(spark: SparkSession, path: str, name: str) -> None:
-    """Reject files whose column types differ from the declared schema of ``name``.
+    """Reject a folder in which any file's column types differ from the declared schema of ``name``.
 
-    Only Parquet footers are read.
+    Spark reads the footers of all files in parallel and merges their schemas, which fails
+    where two files disagree.
     """
-    found = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema.fields}
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise TypeError(f"{path}: the files of {name} have different column types") from error
+    found = {f.name: f.dataType.simpleString() for f in merged.fields}
     wanted = column_types(name)
     wrong = {
         col: (found[col], typ) for col, typ in wanted.items() if col in found and found[col] != typ
@@ -103,7 +111,3 @@ class StudyInputs:
     def stages_7d(self) -> DataFrame:
         return self.table("kdigo_stages_7day")
 
-
-def no_nan(df: DataFrame, *cols: str) -> DataFrame:
-    """Read NaN measurements as NULL."""
-    return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in cols})

@@ -15,6 +15,7 @@ folder in tests or a shared cluster file system in production.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -25,9 +26,11 @@ import warnings
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_COMMITTED"
 META_FILE = "_META.json"
+SCHEMA_FILE = "_SCHEMA.json"
 _VERSION = re.compile(r"^v\d{20}-[0-9a-f]{8}$")
 
 
@@ -126,9 +129,16 @@ def session_work_root(spark: SparkSession) -> str:
 
 
 def default_output_dir(spark: SparkSession, input_dir: str) -> str:
-    """Output folder for results computed from ``input_dir``, under the session's work root."""
-    slug = re.sub(r"[^0-9A-Za-z_.-]+", "_", os.path.normpath(input_dir).strip("/")) or "input"
-    return f"{session_work_root(spark)}/cohortflow/{slug}"
+    """Output folder for results computed from ``input_dir``; the same in every session.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, or in the session's own
+    work root where that isn't set.
+    """
+    session_root = session_work_root(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", session_root)
+    full = _FileSystem(spark).qualify(os.path.normpath(input_dir) if "://" not in input_dir else input_dir.rstrip("/"))
+    digest = hashlib.sha256(full.encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/cohortflow/{os.path.basename(full)}-{digest}"
 
 
 class TableStore:
@@ -164,11 +174,21 @@ class TableStore:
             return {}
         return json.loads(self._fs.read_text(meta_path))
 
-    def load(self, name: str) -> DataFrame:
+    def load(self, name: str, side: str | None = None) -> DataFrame:
+        """The newest version of a table, or the side table ``side`` that was saved with it."""
         path = self.latest_path(name)
         if path is None:
             raise FileNotFoundError(f"no saved table {name!r} under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.load_path(f"{path}/_{side}" if side else path)
+
+    def load_path(self, path: str) -> DataFrame:
+        """A table at ``path`` with the schema it was saved with, also where it has no rows."""
+        schema = StructType.fromJson(json.loads(self._fs.read_text(f"{path}/{SCHEMA_FILE}")))
+        return self.spark.read.schema(schema).parquet(path)
+
+    def has_side(self, name: str, side: str) -> bool:
+        path = self.latest_path(name)
+        return path is not None and self._fs.exists(f"{path}/_{side}")
 
     def save(
         self,
@@ -177,14 +197,22 @@ class TableStore:
         *,
         partition_by: list[str] | None = None,
         meta: dict[str, Any] | None = None,
+        sides: dict[str, DataFrame] | None = None,
     ) -> str:
-        """Write ``df`` as the new version of ``name`` and make it visible once complete."""
+        """Write ``df`` as the new version of ``name`` and make it visible once complete.
+
+        Side tables are written with it and become visible in the same step.
+        """
         path = f"{self.table_dir(name)}/{_new_version()}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         try:
             writer.parquet(path)
+            self._fs.write_text(f"{path}/{SCHEMA_FILE}", df.schema.json())
+            for side, rows in (sides or {}).items():
+                rows.write.parquet(f"{path}/_{side}")
+                self._fs.write_text(f"{path}/_{side}/{SCHEMA_FILE}", rows.schema.json())
             if meta is not None:
                 self._fs.write_text(f"{path}/{META_FILE}", json.dumps(meta, sort_keys=True))
             self._fs.write_text(f"{path}/{COMMIT_MARKER}", "")
@@ -194,34 +222,12 @@ class TableStore:
             raise
         return path
 
-    def write_note(self, name: str, note: str, payload: dict[str, Any]) -> None:
-        """Small JSON side file of a table (such as a list of merged inputs)."""
-        base = self.table_dir(name)
-        self._fs.mkdirs(base)
-        tmp = f"{base}/.{note}.{uuid.uuid4().hex[:8]}.tmp"
-        self._fs.write_text(tmp, json.dumps(payload, sort_keys=True))
-        final = f"{base}/_{note}.json"
-        jvm_fs = self._fs._fs(final)
-        src, dst = self._fs._path(tmp), self._fs._path(final)
-        if jvm_fs.exists(dst):
-            jvm_fs.delete(dst, False)
-        jvm_fs.rename(src, dst)
-
-    def read_note(self, name: str, note: str) -> dict[str, Any]:
-        path = f"{self.table_dir(name)}/_{note}.json"
-        if not self._fs.exists(path):
-            return {}
-        return json.loads(self._fs.read_text(path))
-
 
 def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Data files under ``path`` with their sizes and modification times."""
     return _FileSystem(spark).file_listing(path)
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> list[list[Any]]:
-    """Identity of a set of input files, to recognise a re-run on the same inputs."""
-    listing: list[list[Any]] = []
-    for p in paths:
-        listing.extend([list(x) for x in file_listing(spark, p)])
-    return listing
+def fingerprint(listing: list[tuple[str, int, int]]) -> str:
+    """Short identity of a set of files, from their names, sizes and times."""
+    return hashlib.sha256(json.dumps(listing).encode()).hexdigest()[:32]

@@ -1,45 +1,65 @@
-"""Stream-maintained hourly urine totals and first dialysis times.
-
-Event files are read with Structured Streaming and a declared schema.  Every
-micro-batch is reduced to mergeable partial results (integer micro-unit sums
-per stay and hour; has-NULL flag and earliest time per stay) and written to
-its own folder ``batch_id=<n>`` of a partial table, replacing that folder if
-the batch is retried.  Spark's checkpoint records which batches are done, so
-after a stop the query resumes at the first unfinished batch and rewrites it
-whole: no row is lost or counted twice.  No streaming state or watermark is
-kept, so rows arriving hours late are never dropped and state does not grow
-with the number of stays.  The current result is one grouped merge of the
-partial table, which can be compacted by rewriting it as a single batch.
+"""Tables kept current from streams of event files: hourly urine, hourly creatinine, first
+dialysis times and urine eligibility.
+
+Event files are read with Structured Streaming and a declared schema.  Every micro-batch is
+reduced to mergeable partial results (sums in whole micro-units, counts, earliest times) and
+merged into a table with one row per key.  The table is kept in buckets of stays, and a batch
+rewrites only the buckets that it touches.  Each bucket records the last batch merged into it,
+so a batch that is retried after a stop skips the buckets it had already reached: no row is
+lost or counted twice.  No streaming state or watermark is kept, so rows arriving days late
+still count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortflow.functions.numeric import from_micros
-from cohortflow.functions.time import hour_offset
+from cohortflow.functions.numeric import from_micros, positive, sum_micros
+from cohortflow.functions.time import clock_hour, hour_offset
 from cohortflow.operators import series as se
 from cohortflow.sources.schemas import INPUT_SCHEMAS
-
-
-def _batch_writer(table_dir: str, reduce: Callable[[DataFrame], DataFrame]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reduce(batch).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
-
-    return write
+from cohortflow.sources.storage import file_listing
+
+BUCKETS = 32
+
+URINE_KEYS, URINE_TOTALS = ["icustay_id", "los_icu_hour"], {"urine_micro": sum_micros}
+CREATININE_TOTALS = {"creatinine_micro": F.sum, "n_draws": F.sum}
+FIRST_TIMES = {"has_null": F.max, "min_time": F.min}
+FIRST_STORED = {"first_store": F.min}
+
+
+def merge_batch(partial: DataFrame, batch_id: int, table_dir: str, keys: list[str], totals: dict[str, Callable[[str], Column]]) -> None:
+    """Merge one batch's partial results into the table at ``table_dir``; a repeated call changes nothing."""
+    spark = partial.sparkSession
+    incoming_dir = f"{table_dir}-incoming/batch_id={batch_id}"
+    partial.withColumn("bucket", F.pmod(F.xxhash64("icustay_id"), F.lit(BUCKETS)).cast("int")).write.mode("overwrite").parquet(incoming_dir)
+    new = spark.read.parquet(incoming_dir)
+    if file_listing(spark, table_dir):
+        current = spark.read.parquet(table_dir)
+        merged = F.broadcast(current.where(F.col("last_batch") >= batch_id).select("bucket").distinct())
+        new = new.join(merged, "bucket", "left_anti")
+        touched = F.broadcast(new.select("bucket").distinct())
+        new = new.unionByName(current.drop("last_batch").join(touched, "bucket", "left_semi"))
+    rows = new.groupBy("bucket", *keys).agg(*[total(F.col(name)).alias(name) for name, total in totals.items()])
+    (
+        rows.withColumn("last_batch", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table_dir)
+    )
 
 
 def _start(
     spark: SparkSession,
     table: str,
     events_dir: str,
-    table_dir: str,
     checkpoint_dir: str,
-    reduce: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame, int], None],
     max_files_per_trigger: int | None,
 ) -> StreamingQuery:
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
@@ -47,7 +67,7 @@ def _start(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return (
         reader.parquet(events_dir)
-        .writeStream.foreachBatch(_batch_writer(table_dir, reduce))
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -62,7 +82,7 @@ def start_hourly_urine(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Process the urine files present in ``events_dir`` into partial hourly totals.
+    """Process the urine files present in ``events_dir`` into the table of hourly totals.
 
     ``stays`` (icustay_id, intime) is static; each batch keeps positive values of
     known stays, summed per stay and ICU hour in micro-units.
@@ -72,20 +92,16 @@ def start_hourly_urine(
         spark,
         "urineoutput",
         events_dir,
-        table_dir,
         checkpoint_dir,
-        lambda batch: se.hourly_urine_micro(batch, origin),
+        lambda batch, n: merge_batch(se.hourly_urine_micro(batch, origin), n, table_dir, URINE_KEYS, URINE_TOTALS),
         max_files_per_trigger,
     )
 
 
 def hourly_urine_result(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current hourly urine per stay and ICU hour (NULL hour its own group) from the partials."""
-    return (
-        spark.read.parquet(table_dir)
-        .groupBy("icustay_id", "los_icu_hour")
-        .agg(F.sum("urine_micro").alias("_micro"))
-        .select("icustay_id", F.col("los_icu_hour").cast("long"), from_micros(F.col("_micro")).alias("urineout"))
+    """Current hourly urine per stay and ICU hour (NULL hour its own group)."""
+    return spark.read.parquet(table_dir).select(
+        "icustay_id", F.col("los_icu_hour").cast("long"), from_micros(F.col("urine_micro")).alias("urineout")
     )
 
 
@@ -107,22 +123,21 @@ def start_first_dialysis(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Process the dialysis charting files present in ``events_dir`` into partial first times."""
+    """Process the dialysis charting files present in ``events_dir`` into the table of first times."""
     return _start(
-        spark, "pivoted_rrt", events_dir, table_dir, checkpoint_dir, _first_time_partial, max_files_per_trigger
+        spark,
+        "pivoted_rrt",
+        events_dir,
+        checkpoint_dir,
+        lambda batch, n: merge_batch(_first_time_partial(batch), n, table_dir, ["icustay_id"], FIRST_TIMES),
+        max_files_per_trigger,
     )
 
 
 def first_dialysis_result(spark: SparkSession, table_dir: str, stays: DataFrame) -> DataFrame:
     """Current first dialysis time (NULL counting as earliest) and hour offset of each known stay."""
-    merged = (
-        spark.read.parquet(table_dir)
-        .groupBy("icustay_id")
-        .agg(F.max("has_null").alias("_has_null"), F.min("min_time").alias("_min"))
-        .select(
-            "icustay_id",
-            F.when(F.col("_has_null") == 1, F.lit(None)).otherwise(F.col("_min")).alias("first_charttime"),
-        )
+    merged = spark.read.parquet(table_dir).select(
+        "icustay_id", F.when(F.col("has_null") == 0, F.col("min_time")).alias("first_charttime")
     )
     return merged.join(stays.select("icustay_id", "intime"), "icustay_id").select(
         "icustay_id",
@@ -139,7 +154,7 @@ def start_hourly_creatinine(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Process the lab files present in ``events_dir`` into partial hourly creatinine sums.
+    """Process the lab files present in ``events_dir`` into the table of hourly creatinine sums.
 
     ``stays`` (hadm_id, icustay_id, intime) is static; each batch keeps valid
     creatinine of draws of a stay's admission, as a micro-unit sum and a draw
@@ -150,43 +165,30 @@ def start_hourly_creatinine(
         spark,
         "pivoted_lab",
         events_dir,
-        table_dir,
         checkpoint_dir,
-        lambda batch: se.hourly_creatinine_micro(batch, origin),
+        lambda batch, n: merge_batch(se.hourly_creatinine_micro(batch, origin), n, table_dir, URINE_KEYS, CREATININE_TOTALS),
         max_files_per_trigger,
     )
 
 
 def hourly_creatinine_result(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current hourly mean creatinine and draw count per stay and ICU hour from the partials."""
-    return (
-        spark.read.parquet(table_dir)
-        .groupBy("icustay_id", "los_icu_hour")
-        .agg(F.sum("creatinine_micro").alias("_micro"), F.sum("n_draws").alias("_n"))
-        .select(
-            "icustay_id",
-            F.col("los_icu_hour").cast("long"),
-            from_micros(F.col("_micro"), F.col("_n")).alias("creatinine"),
-            F.col("_n").cast("long").alias("n_draws"),
-        )
+    """Current hourly mean creatinine and draw count per stay and ICU hour."""
+    return spark.read.parquet(table_dir).select(
+        "icustay_id",
+        F.col("los_icu_hour").cast("long"),
+        from_micros(F.col("creatinine_micro"), F.col("n_draws")).alias("creatinine"),
+        F.col("n_draws").cast("long"),
     )
 
 
-def _eligibility_partial(stays: DataFrame):
-    origin = stays.select("icustay_id", "intime")
-
-    def reduce(batch: DataFrame) -> DataFrame:
-        from cohortflow.functions.numeric import positive
-        from cohortflow.functions.time import hour_offset
-
-        return (
-            batch.where(F.col("icustay_id").isNotNull() & positive(F.col("value")))
-            .join(origin, "icustay_id")
-            .groupBy("icustay_id", hour_offset(F.col("charttime"), F.col("intime")).alias("los_icu_hour"))
-            .agg(F.min("storetime").alias("first_store"))
-        )
-
-    return reduce
+def _first_stored(batch: DataFrame, stays: DataFrame) -> DataFrame:
+    """Earliest storetime of each stay's charted hours; charts are reduced before the join."""
+    hours = (
+        batch.where(F.col("icustay_id").isNotNull() & positive(F.col("value")))
+        .groupBy("icustay_id", clock_hour(F.col("charttime")).alias("chart_hour"))
+        .agg(F.min("storetime").alias("first_store"))
+    )
+    return se.align_hours(hours, stays)
 
 
 def start_urine_eligibility(
@@ -197,17 +199,35 @@ def start_urine_eligibility(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Process urine files into partial (stay, hour, earliest storetime) rows of positive charts.
+    """Process urine files and emit each stay once its stored charts satisfy the rule.
 
-    ``stays`` are the selected stays (icustay_id, intime); NULL storetimes are
-    ignored by the earliest time but still mark the hour as charted.
+    ``stays`` are the selected stays (icustay_id, intime).  The charted hours are kept in a
+    table; after each batch the stays that have become eligible are added to ``<table_dir>-eligible``.
     """
-    return _start(
-        spark, "urineoutput", events_dir, table_dir, checkpoint_dir, _eligibility_partial(stays), max_files_per_trigger
-    )
+    origin = stays.select("icustay_id", "intime")
+
+    def merge(batch: DataFrame, n: int) -> None:
+        merge_batch(_first_stored(batch, origin), n, table_dir, URINE_KEYS, FIRST_STORED)
+        emitted_dir = f"{table_dir}-eligible"
+        touched = spark.read.parquet(f"{table_dir}-incoming/batch_id={n}").select("icustay_id").distinct()
+        found = _eligible(spark.read.parquet(table_dir).join(touched, "icustay_id", "left_semi")).where("eligible_at is not null")
+        if file_listing(spark, emitted_dir):
+            found = found.join(spark.read.parquet(emitted_dir).where(F.col("batch_id") != n), "icustay_id", "left_anti")
+        found.write.mode("overwrite").parquet(f"{emitted_dir}/batch_id={n}")
 
+    return _start(spark, "urineoutput", events_dir, checkpoint_dir, merge, max_files_per_trigger)
 
-def urine_eligibility_result(spark: SparkSession, table_dir: str, after_hour: int = -24, min_hours: int = 2) -> DataFrame:
+
+def urine_eligibility_result(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Eligible stays by all charts read so far.
+
+    When files arrive out of order, ``eligible_at`` may be earlier here than in the row emitted
+    for the stay, and it is NULL where only charts without a storetime make the stay eligible.
+    """
+    return _eligible(spark.read.parquet(table_dir))
+
+
+def _eligible(hours: DataFrame, after_hour: int = -24, min_hours: int = 2) -> DataFrame:
     """Urine-eligible stays with ``eligible_at``: the earliest storetime by which the stored charts
     already met the rule (``min_hours`` distinct hours after ``after_hour``, one after admission).
 
@@ -216,15 +236,8 @@ def urine_eligibility_result(spark: SparkSession, table_dir: str, after_hour: in
     admission; NULL when the stored charts alone never meet it.  The window per
     stay holds one row per charted hour.
     """
-    from pyspark.sql import Window
-
     h = F.col("los_icu_hour")
-    hours = (
-        spark.read.parquet(table_dir)
-        .groupBy("icustay_id", "los_icu_hour")
-        .agg(F.min("first_store").alias("first_store"))
-        .where(h.isNotNull() & (h > after_hour))
-    )
+    hours = hours.where(h.isNotNull() & (h > after_hour))
     rank = F.row_number().over(
         Window.partitionBy("icustay_id").orderBy(F.col("first_store").asc_nulls_last(), h)
     )

@@ -9,7 +9,8 @@ import os
 import pytest
 
 from cohortflow.sources import ingest as ig
-from cohortflow.sources.schemas import INPUT_SCHEMAS
+from cohortflow.sources.schemas import INPUT_SCHEMAS, column_names
+from cohortflow.sources.storage import TableStore
 from tests.tables import rows_of
 
 T = dt.datetime(2150, 1, 1, 10, 0)
@@ -30,16 +31,16 @@ def test_urine_ingest_reasons_repeats_and_rerun(spark, scratch_dir):
     ]
     raw_path = os.path.join(scratch_dir, "raw")
     spark.createDataFrame(raw, INPUT_SCHEMAS["urineoutput"]).coalesce(1).write.parquet(raw_path)
-    clean_dir, quarantine_dir = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "quarantine")
+    store = TableStore(spark, os.path.join(scratch_dir, "ingest"))
 
-    clean = rows_of(ig.ingest_urine(spark, raw_path, stays, clean_dir, quarantine_dir))
-    reasons = sorted(r["reason"] for r in spark.read.parquet(quarantine_dir).collect())
+    clean = rows_of(ig.ingest_urine(spark, raw_path, stays, store))
+    reasons = sorted(r["reason"] for r in store.load("urineoutput", "quarantine").collect())
     assert clean == sorted([(1, T, T, 1, 100.0, "mL"), (2, T, T, 1, -5.0, "ml")], key=repr)
     assert reasons == ["null_stay", "null_time", "null_value", "null_value", "unknown_stay"]
 
-    again = rows_of(ig.ingest_urine(spark, raw_path, stays, clean_dir, quarantine_dir))
+    again = rows_of(ig.ingest_urine(spark, raw_path, stays, store))
     assert again == clean
-    assert spark.read.parquet(quarantine_dir).count() == 5
+    assert store.load("urineoutput", "quarantine").count() == 5
 
 
 def test_ingest_rejects_other_column_types(spark, scratch_dir):
@@ -50,4 +51,42 @@ def test_ingest_rejects_other_column_types(spark, scratch_dir):
     ).write.parquet(raw_path)
     stays = spark.createDataFrame([(1,)], "icustay_id bigint")
     with pytest.raises(TypeError):
-        ig.ingest_urine(spark, raw_path, stays, os.path.join(scratch_dir, "c"), os.path.join(scratch_dir, "q"))
+        ig.ingest_urine(spark, raw_path, stays, TableStore(spark, scratch_dir))
+
+
+def test_ingest_rejects_one_file_with_another_type(spark, scratch_dir):
+    raw_path = os.path.join(scratch_dir, "raw_mixed")
+    good = spark.createDataFrame([(1, T, T, 1, 200.1, "mL")], INPUT_SCHEMAS["urineoutput"])
+    good.write.parquet(raw_path)
+    good.withColumn("value", good["value"].cast("float")).write.mode("append").parquet(raw_path)
+    with pytest.raises(TypeError):
+        ig.ingest_urine(spark, raw_path, spark.createDataFrame([(1,)], "icustay_id bigint"), TableStore(spark, scratch_dir))
+
+
+def test_ingest_without_usable_rows_gives_an_empty_table(spark, scratch_dir):
+    # Made-up charts of stays that no table knows.
+    raw_path = os.path.join(scratch_dir, "raw_unknown")
+    spark.createDataFrame([(7, T, T, 1, 5.0, "mL")], INPUT_SCHEMAS["urineoutput"]).write.parquet(raw_path)
+    store = TableStore(spark, os.path.join(scratch_dir, "ingest"))
+    clean = ig.ingest_urine(spark, raw_path, spark.createDataFrame([(1,)], "icustay_id bigint"), store)
+    assert clean.columns == column_names("urineoutput") and clean.count() == 0
+    assert [r["reason"] for r in store.load("urineoutput", "quarantine").collect()] == ["unknown_stay"]
+
+
+def test_labs_and_dialysis_quarantine(spark, scratch_dir):
+    # Made-up draws and dialysis rows; admission 9 and stay 9 are unknown.
+    admissions = spark.createDataFrame([(10,)], "hadm_id bigint")
+    stays = spark.createDataFrame([(1, 11)], "icustay_id bigint, hadm_id bigint")
+    store = TableStore(spark, os.path.join(scratch_dir, "ingest"))
+    names = column_names("pivoted_lab")
+    labs = [{"hadm_id": 10, "charttime": T}, {"hadm_id": 11, "charttime": T}, {"hadm_id": 9, "charttime": T}, {"hadm_id": 9}]
+    path = os.path.join(scratch_dir, "labs")
+    spark.createDataFrame([tuple(r.get(n) for n in names) for r in labs], INPUT_SCHEMAS["pivoted_lab"]).write.parquet(path)
+    assert rows_of(ig.ingest_labs(spark, path, admissions, stays, store), "hadm_id") == [(10,), (11,)]
+    assert rows_of(store.load("pivoted_lab", "quarantine"), "reason") == [("null_time",), ("unknown_admission",)]
+    names = column_names("pivoted_rrt")
+    path = os.path.join(scratch_dir, "rrt")
+    rows = [{"icustay_id": 1, "dialysis_present": 1}, {"icustay_id": 9, "charttime": T, "dialysis_present": 1}]
+    spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], INPUT_SCHEMAS["pivoted_rrt"]).write.parquet(path)
+    assert rows_of(ig.ingest_rrt(spark, path, stays, store), "icustay_id") == [(1,)]
+    assert rows_of(store.load("pivoted_rrt", "quarantine"), "reason") == [("unknown_stay",)]

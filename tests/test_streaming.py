@@ -31,17 +31,32 @@ def test_hourly_urine_stream_survives_restart_and_retry(spark, scratch_dir):
     first = _urine([(1, 0.2, 100.0), (1, 0.2, 100.0), (1, 1.5, 50.0), (2, 3.0, 20.0), (9, 1.0, 5.0)])
     late = _urine([(1, 0.4, 25.0), (1, None, 7.0), (2, 3.1, -4.0), (2, 3.2, 0.0), (None, 1.0, 3.0)])
     schema = INPUT_SCHEMAS["urineoutput"]
-    src, table, ckpt = (os.path.join(scratch_dir, n) for n in ("events", "partials", "checkpoint"))
+    src, table, ckpt = (os.path.join(scratch_dir, n) for n in ("events", "totals", "checkpoint"))
 
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(src)
     inc.start_hourly_urine(spark, src, stays, table, ckpt).awaitTermination()
     spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(src)
     inc.start_hourly_urine(spark, src, stays, table, ckpt).awaitTermination()
-    # A retried batch rewrites its own folder instead of adding to it.
-    retry = inc._batch_writer(table, lambda b: se.hourly_urine_micro(b, stays))
-    retry(spark.createDataFrame(late, schema), 1)
+    # A retried batch changes nothing.
+    inc.merge_batch(se.hourly_urine_micro(spark.createDataFrame(late, schema), stays), 1, table, inc.URINE_KEYS, inc.URINE_TOTALS)
+    stored = spark.read.parquet(table)
+    assert stored.count() == stored.select(*inc.URINE_KEYS).distinct().count()
 
     got = rows_of(inc.hourly_urine_result(spark, table))
     want = rows_of(se.hourly_urine(spark.createDataFrame(first + late, schema), stays))
     assert got == want
     assert (1, 0, 225.0) in got and (1, None, 7.0) in got and (2, 1, 20.0) in got
+
+
+def test_each_eligible_stay_is_emitted_once(spark, scratch_dir):
+    stays = spark.createDataFrame([(1, T0), (2, T0)], "icustay_id bigint, intime timestamp_ntz")
+    src, table, ckpt = (os.path.join(scratch_dir, n) for n in ("events", "hours", "checkpoint"))
+    for rows in ([(1, 0.1, 5.0), (1, 1.5, 5.0), (2, 0.1, 5.0)], [(1, 2.5, 5.0), (2, 0.2, 5.0)], [(2, 3.0, 5.0)]):
+        spark.createDataFrame(_urine(rows), INPUT_SCHEMAS["urineoutput"]).coalesce(1).write.mode("append").parquet(src)
+        inc.start_urine_eligibility(spark, src, stays, table, ckpt).awaitTermination()
+    emitted = spark.read.parquet(f"{table}-eligible")
+    assert rows_of(emitted, "icustay_id", "batch_id") == [(1, 0), (2, 2)]
+    stored = T0 + dt.timedelta(minutes=5)
+    assert rows_of(inc.urine_eligibility_result(spark, table)) == [
+        (1, stored + dt.timedelta(hours=1.5)), (2, stored + dt.timedelta(hours=3))
+    ]
