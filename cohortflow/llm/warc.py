@@ -95,20 +95,22 @@ def write_archives(pages: DataFrame, path: str, chunk: int = CHUNK) -> None:
 
 
 def _records(texts: Iterable[str]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of each record, from text cut at every possible start of one."""
-    fields: dict[str, str] = {}
-    block, missing = [], 0
+    """Header fields and block of each record, from text cut wherever a record could start.
+
+    Payloads may hold such places too, so lengths alone decide where a record ends.
+    """
+    unread = bytearray()
     for text in texts:
-        if missing > 0:  # the last cut was part of a payload
-            data = (END + VERSION + text).encode()
-        else:
-            header, _, body = text.removeprefix(VERSION).partition(END)
-            fields = {name: value.strip() for name, value in _FIELD.findall(header)}
-            block, missing, data = [], int(fields["Content-Length"]), body.encode()
-        block.append(data[:missing])
-        missing -= len(block[-1])
-        if missing <= 0:
-            yield fields, b"".join(block)
+        unread += (END + VERSION + text if unread else VERSION + text.removeprefix(VERSION)).encode()
+        while (header_end := unread.find(END.encode())) >= 0:
+            fields = {name: value.strip() for name, value in _FIELD.findall(unread[:header_end].decode())}
+            start = header_end + len(END)
+            end = start + int(fields["Content-Length"])
+            if len(unread) < end:
+                break
+            block = bytes(unread[start:end])
+            unread = unread[end:].removeprefix(END.encode())
+            yield fields, block
 
 
 def _page_of(record_id: str) -> int:
