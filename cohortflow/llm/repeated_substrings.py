@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPAN, GRAM = 50, 16
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 6_000_000
 CHUNK_BYTES = 1_000_000
 
 _U = np.uint64
