@@ -163,8 +163,9 @@ def without_repeated_substrings(docs: DataFrame) -> DataFrame:
     def share(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         own = [np.frombuffer(a, np.uint32) for a in rows["anchors"]]
         every = np.sort(np.concatenate(own))
-        several = every[1:][every[1:] == every[:-1]]
-        return _rows([(b, key[0], "anchors", np.packbits(np.isin(a, several)).tobytes()) for b, a in zip(rows["block"], own, strict=True)], ANSWER)
+        several = np.append(every[1:][every[1:] == every[:-1]], every[-1])  # never empty; the last stands for itself at most
+        found = [several[np.searchsorted(several, a)] == a for a in own]
+        return _rows([(b, key[0], "anchors", np.packbits(x).tobytes()) for b, x in zip(rows["block"], found, strict=True)], ANSWER)
 
     def gather(key: tuple, rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         passages = Passages(rows)
@@ -178,13 +179,11 @@ def without_repeated_substrings(docs: DataFrame) -> DataFrame:
         return _rows(sent, TEXTS)
 
     def find(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        hashes, ids, sizes = [], [], []
-        for texts, lengths, own in zip(rows["texts"], rows["lengths"], rows["ids"], strict=True):
-            count = np.frombuffer(lengths, np.int64)
-            hashes.append(np.concatenate([whole for _, whole, _ in _in_chunks(texts, np.cumsum(count + SPAN - 1))]))
-            ids.append(np.repeat(np.frombuffer(own, np.int64), count))
-            sizes.append(len(ids[-1]))
-        whole, doc = np.concatenate(hashes), np.concatenate(ids)
+        counts = [np.frombuffer(x, np.int64) for x in rows["lengths"]]
+        sizes = [int(x.sum()) for x in counts]
+        count = np.concatenate(counts)
+        doc = np.repeat(np.frombuffer(b"".join(rows["ids"]), np.int64), count)
+        whole = np.concatenate([x for _, x, _ in _in_chunks(b"".join(rows["texts"]), np.cumsum(count + SPAN - 1))])
         order = np.argsort(whole)
         new = np.flatnonzero(np.diff(whole[order], prepend=~whole[order[:1]]) != 0)
         least = np.minimum.reduceat(doc[order], new)
