@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from cohortflow.plans import analysis, analysis_sql, loading, loading_sql, quality, quality_sql, steps, steps_sql, study, study_sql
+from cohortflow.plans import analysis, analysis_sql, followup, followup_sql, injury, injury_sql, loading, loading_sql, quality, quality_sql, steps, steps_sql, study, study_sql
 from tests.sqlcheck import assert_same_rows
 
 CASES = {
@@ -67,6 +67,11 @@ CASES = {
     "urine_threshold_sweep": (analysis.urine_threshold_sweep, analysis_sql.URINE_THRESHOLD_SWEEP_SQL),
     "creatinine_criteria_search": (analysis.creatinine_criteria_search, analysis_sql.CREATININE_CRITERIA_SEARCH_SQL),
     "urine_criteria_search": (analysis.urine_criteria_search, analysis_sql.URINE_CRITERIA_SEARCH_SQL),
+    "creatinine_stage_timeline": (injury.creatinine_stage_timeline, injury_sql.CREATININE_STAGE_TIMELINE_SQL),
+    "urine_stage_timeline": (injury.urine_stage_timeline, injury_sql.URINE_STAGE_TIMELINE_SQL),
+    "kidney_injury_stages": (injury.kidney_injury_stages, injury_sql.KIDNEY_INJURY_STAGES_SQL),
+    "survival_by_stage": (followup.survival_by_stage, followup_sql.SURVIVAL_BY_STAGE_SQL),
+    "outcomes_after_discharge": (followup.outcomes_after_discharge, followup_sql.OUTCOMES_AFTER_DISCHARGE_SQL),
 }
 
 
