@@ -32,11 +32,9 @@ def key_audit(df: DataFrame, table_name: str, key: str) -> DataFrame:
     conflicting_keys, ok.  A key is conflicting when its rows are not all
     identical; identical copies are tolerated.
     """
-    per_key = (
-        row_copies(df)
-        .groupBy(key)
-        .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
-    )
+    row = F.struct(*df.columns)
+    differ = ~F.min(row).eqNullSafe(F.max(row))
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), differ.alias("_differ"))
     k = F.col(key)
     return per_key.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
@@ -47,7 +45,7 @@ def key_audit(df: DataFrame, table_name: str, key: str) -> DataFrame:
         F.count(F.when(k.isNotNull() & (F.col("_rows") > 1), F.lit(1))).cast("long").alias(
             "repeated_keys"
         ),
-        F.count(F.when(k.isNotNull() & (F.col("_variants") > 1), F.lit(1))).cast("long").alias(
+        F.count(F.when(k.isNotNull() & F.col("_differ"), F.lit(1))).cast("long").alias(
             "conflicting_keys"
         ),
     ).select(

@@ -236,9 +236,11 @@ def feature_missingness(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def _feature_counts(spark, input_dir, output_dir) -> DataFrame:
-    table = _saved(spark, input_dir, output_dir, "model_features")
-    long = ev.melt(table, FEATURE_COLUMNS, ["dialysis_or_death"])
-    return ev.class_counts(long, _positive())
+    """Outcome counts per feature and value, saved because cuts, running totals and results all read them."""
+    study = Study(spark, input_dir, output_dir)
+    long = ev.melt(study.saved("model_features"), FEATURE_COLUMNS, ["dialysis_or_death"])
+    study.store.save(ev.class_counts(long, _positive()), "feature_value_counts")
+    return study.store.load("feature_value_counts")
 
 
 def feature_auc(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
