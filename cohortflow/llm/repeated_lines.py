@@ -3,48 +3,95 @@
 Texts are cut at line ends and after sentences.  These units are normalised and grouped by
 digest over all documents.  The first occurrence, by document and then by place, stays; all
 others are removed, and their offsets in the original text are returned.
+
+Two kinds of text would slip through: exclamations too short to count, one after the other,
+and long sentences that differ in a word.  Short sentences of a line therefore make up one unit, and
+a long unit is cut again after certain words, which are the same ones wherever the passage stands.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+import re
+import zlib
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortflow.llm.storage import saved
 
-SPANS = "array<struct<start:int,length:int>>"
-UNIT_ENDS = r"(?<=\n)|(?<=[.!?] )"
 LEAST_WORDS = 5  # of a unit that counts as content; shorter ones repeat in honest text
-
-
-def _normal(unit: Column) -> Column:
-    """Lower case, without punctuation, words one space apart."""
-    return F.trim(F.regexp_replace(F.lower(unit), r"[^\p{L}\p{N}]+", " "))
-
-
-def units(docs: DataFrame) -> DataFrame:
-    """Each unit of at least LEAST_WORDS words, by a 128-bit digest of its normal form."""
-    unit = _normal(F.col("unit"))
-    return (
-        docs.select("doc_id", F.posexplode(F.split("text", UNIT_ENDS)).alias("place", "unit"))
-        .select("doc_id", "place", unit.alias("unit"))
-        .where(F.length("unit") - F.length(F.translate("unit", " ", "")) >= LEAST_WORDS - 1)
-        .select("doc_id", "place", F.xxhash64("unit").alias("digest"), F.xxhash64(F.lit(1), "unit").alias("digest2"))
-    )
-
-
-def _removed_spans(parts: Column) -> Column:
-    """Start and length of the units that are gone, in the text that all units make up."""
-    none = F.struct(F.lit(0).alias("next"), F.array().cast(SPANS).alias("spans"))
-
-    def step(state: Column, part: Column) -> Column:
-        n = F.length(part["unit"])
-        span = F.array(F.struct(state["next"].alias("start"), n.alias("length")))
-        return F.struct(
-            (state["next"] + n).alias("next"), F.when(part["gone"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans")
-        )
-
-    return F.aggregate(parts, none, step)["spans"]
+LONG = 24  # words; longer units are cut again
+RUN = 8  # words between such cuts at least, and as many again on average
+
+_SENTENCE_ENDS = re.compile(r"(?<=\n)|(?<=[.!?] )")
+_WORDS = re.compile(r"[^\W_]+")
+_SPACED = re.compile(r"\S+\s*|\s+")
+_SPANS = T.ArrayType(T.StructType().add("start", "long").add("length", "long"))
+
+
+def _lines_and_sentences(text: str) -> Iterator[tuple[str, int]]:
+    """Units that make up ``text``, with their number of words; short sentences of a line are one unit."""
+    run, n_run = [], 0
+    for sentence in _SENTENCE_ENDS.split(text):
+        n = len(_WORDS.findall(sentence))
+        if run and (n >= LEAST_WORDS or run[-1].endswith("\n")):
+            yield "".join(run), n_run
+            run, n_run = [], 0
+        if n >= LEAST_WORDS:
+            yield sentence, n
+        else:
+            run.append(sentence)
+            n_run += n
+    yield "".join(run), n_run
+
+
+def units(text: str) -> Iterator[str]:
+    """The units that are kept or removed as a whole; joined, they are ``text``."""
+    for unit, n in _lines_and_sentences(text):
+        if n > LONG:
+            words, first = _SPACED.findall(unit), 0
+            for i, word in enumerate(words[:-RUN], 1):
+                if i - first >= RUN and zlib.crc32("".join(_WORDS.findall(word.lower())).encode()) % RUN == 0:
+                    yield "".join(words[first:i])
+                    first = i
+            yield "".join(words[first:])
+        elif unit:
+            yield unit
+
+
+def _digests(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Place and digest of each unit with enough words, whatever its case, punctuation and spacing."""
+    for batch in batches:
+        rows = []
+        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for place, unit in enumerate(units(text or "")):
+                words = _WORDS.findall(unit.lower())
+                if len(words) >= LEAST_WORDS:
+                    rows.append((doc_id, place, hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()))
+        yield pd.DataFrame(rows, columns=["doc_id", "place", "digest"])
+
+
+@F.pandas_udf(T.StructType().add("text", "string").add("removed", _SPANS))
+def _without(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
+    """Texts without the units at the places ``gone``; a null text is passed over."""
+    rows = []
+    for text, places in zip(texts, gone, strict=True):
+        if text is None:
+            rows.append((None, None))
+            continue
+        places, kept, removed, start = set(places), [], [], 0
+        for place, unit in enumerate(units(text)):
+            if place in places:
+                removed.append({"start": start, "length": len(unit)})
+            else:
+                kept.append(unit)
+            start += len(unit)
+        rows.append(("".join(kept), removed))
+    return pd.DataFrame(rows, columns=["text", "removed"])
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -52,28 +99,26 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A null text stays null.  Rows that repeat a doc_id count as one document.
     """
-    found = saved(units(docs.where(F.col("doc_id").isNotNull())), "units")
-    digest = ["digest", "digest2"]
+    fields = T.StructType([docs.schema["doc_id"], T.StructField("place", T.IntegerType()), T.StructField("digest", T.BinaryType())])
+    found = saved(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInPandas(_digests, fields), "units")
     first = F.min(F.struct("doc_id", "place"))
-    repeated = saved(found.groupBy(*digest).agg(first.alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-units")
+    repeated = saved(found.groupBy("digest").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-units")
     removed = (
-        found.join(repeated, digest)
+        found.join(repeated, "digest")
         .where(F.struct("doc_id", "place") != F.col("first"))
         .groupBy("doc_id")
         .agg(F.collect_set("place").alias("gone"))
     )
-    gone = F.map_from_arrays(F.col("gone"), F.col("gone"))
-    numbered = F.transform(F.split("text", UNIT_ENDS), lambda unit, i: F.struct(unit.alias("unit"), F.map_contains_key(gone, i).alias("gone")))
+    changed = F.when(F.col("gone").isNotNull(), F.col("text"))  # other texts needn't leave the JVM
     return (
         docs.select("doc_id", "text")
         .join(removed, "doc_id", "left")
-        .withColumn("parts", F.when(F.col("gone").isNotNull(), numbered))
-        .withColumn("offsets", F.when(F.col("gone").isNotNull(), _removed_spans(F.col("parts"))))
+        .withColumn("done", _without(changed, "gone"))
         .select(
             "doc_id",
-            F.coalesce(F.array_join(F.transform(F.filter("parts", lambda p: ~p["gone"]), lambda p: p["unit"]), ""), "text").alias("text"),
-            F.coalesce("offsets", F.array().cast(SPANS)).alias("removed"),
-            F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
+            F.coalesce("done.text", "text").alias("text"),
+            F.coalesce("done.removed", F.array().cast(_SPANS)).alias("removed"),
+            F.coalesce(F.size("done.removed"), F.lit(0)).alias("n_removed"),
         )
     )
 
