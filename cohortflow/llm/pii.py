@@ -12,9 +12,12 @@ Only SQL functions are used.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+KEY_SETTING = "cohortflow.pseudonym.key"
 ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
@@ -172,8 +175,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret that ``cohortflow.pseudonym.key`` holds; without it pseudonyms can be recomputed by anyone."""
-    return spark.conf.get("cohortflow.pseudonym.key", "not secret")
+    """The secret that ``cohortflow.pseudonym.key`` holds; where it isn't set, a random one for the rest of the session."""
+    if not spark.conf.get(KEY_SETTING, ""):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
