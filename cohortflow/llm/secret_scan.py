@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BESIDE = 40  # characters before and after a candidate
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_.-]{16,512}={0,2}(?![A-Za-z0-9+/_=-])")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}+={0,2}+(?![A-Za-z0-9+/_=-])")
 NAMES_A_SECRET = re.compile(r"secret|token|passw|pwd|api.?key|access.?key|private|credential|auth|bearer", re.I)
 NAMES_A_DIGEST = re.compile(r"commit|sha-?\d|md5|digest|checksum|hash|etag|revision|uuid|integrity", re.I)
 FEATURES = ["length", "changes", "digits", "upper", "distinct", "dictionary", "path", "assigned", "quoted", "secret_word", "digest_word"]

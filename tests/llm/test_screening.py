@@ -102,3 +102,10 @@ def test_forest_tells_secrets_from_look_alikes(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = secret_scan.scan_for_secrets(docs, model, ranks).collect()
     assert [(r["doc_id"], r["start"], r["length"]) for r in found] == [(0, 13, 40)]
+
+
+def test_candidates_include_bare_assignments_and_long_values():
+    # Made-up values.
+    long = "a1B2" * 200
+    text = f"API_KEY_OF_THE_SERVICE=abcdef0123456789abcd\nkey: {long}, x=short"
+    assert [m[0] for m in secret_scan.CANDIDATE.finditer(text)] == ["abcdef0123456789abcd", long]
