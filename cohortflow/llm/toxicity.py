@@ -7,7 +7,8 @@ threat counts only together with a target.  The matched clauses of a text add up
 to its total weight.
 
 Insults and their weights are learned from labelled texts, and so is the curve
-that turns the total into a probability.
+that turns the total into a probability.  Besides whole words the grammar learns stems, since
+many languages inflect and compound their insults so much that each form is rare.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -45,22 +48,38 @@ _TOKENS = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?|[.!?;\n]")
 _CLAUSE_ENDS = frozenset(".!?;\n")
 
 TRAINING_ROWS = 10_000  # labelled texts that a grammar is fitted on, at most
-LEAST_SHARE = 0.1  # of the distinct toxic texts that hold a term
-EVIDENCE = 15.0  # least log-likelihood ratio of a term's counts against chance
+LEAST_SHARE = 0.02  # occurrences of a term for each distinct toxic text
+LEAST_ODDS = 4  # of a term's frequency in toxic texts to that in others
+EVIDENCE = 30.0  # least log-likelihood ratio of a term's counts against chance, given that there are many terms
+STEM_LENGTHS = range(3, 9)
+REPEATS = 3  # occurrences of a term in one text that count as evidence
+COPY_KEYS = 4  # near copies rarely differ in all of these
 
 
 @dataclass(frozen=True)
 class Grammar:
-    """Weights of the insults, and the curve from a text's total weight to a probability."""
+    """Weights of the insults and their stems, and the curve from a text's total weight to a probability."""
 
     insults: dict[str, float]
     intercept: float
     slope: float
+    stems: dict[str, float] = field(default_factory=dict)
+    dilution: float = 0.0
+
+    @cached_property
+    def _signs(self) -> list[str]:
+        """A text without any of these has no weight."""
+        terms = {*self.insults, *self.stems, *THREATS}
+        return [t for t in terms if not any(t[:n] in terms for n in range(1, len(t)))]
+
+    def insult(self, word: str) -> float:
+        """Weight of the word or its stem, or 0."""
+        return max(self.insults.get(word, 0.0), *(self.stems.get(word[:n], 0.0) for n in STEM_LENGTHS))
 
     def total(self, text: str | None) -> float:
         """Weight of all clauses of ``text``."""
         lowered = (text or "").lower()
-        if not any(term in lowered for term in self.insults) and not any(term in lowered for term in THREATS):
+        if not any(sign in lowered for sign in self._signs):
             return 0.0
         total, clause = 0.0, []
         for token in _TOKENS.findall(lowered):
@@ -74,8 +93,8 @@ class Grammar:
     def clause_weight(self, clause: list[str]) -> float:
         context, weight, threat, target = "plain", 0.0, 0.0, False
         for word in clause:
-            if word in self.insults:
-                weight += self.insults[word] * SHARE_IN[context]
+            if insult := self.insult(word):
+                weight += insult * SHARE_IN[context]
             elif word in TARGETS:
                 target = True
             elif word in THREATS:
@@ -85,8 +104,8 @@ class Grammar:
                 context = CONTEXT_AFTER.get((context, kind), context)
         return (weight + threat) * AT_TARGET if target else weight
 
-    def probability(self, total: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.intercept + self.slope * np.log1p(total))))
+    def probability(self, total: np.ndarray, length: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-_measures(total, length) @ [self.intercept, self.slope, self.dilution]))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -94,29 +113,62 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 4 == 2
 
 
-def _fingerprint(words: list[str]) -> int:
-    """The same for most near copies of a text, and rarely for other texts."""
-    runs = zip(words, words[1:] or [""], words[2:] or [""], strict=False)
-    return min((zlib.crc32(" ".join(run).encode()) for run in runs), default=0)
+def _words(text: str | None) -> list[str]:
+    return [w for w in _TOKENS.findall((text or "").lower()) if w not in _CLAUSE_ENDS]
+
 
+def _copy_keys(text: str | None) -> list[int]:
+    """Smallest hashes of the text's three-word runs; near copies have most of them in common."""
+    words = _words(text)
+    runs = np.array([zlib.crc32(" ".join(words[i : i + 3]).encode()) for i in range(max(1, len(words) - 2))], np.uint64)
+    return [int(((runs * np.uint64(2 * k + 1) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(16 + k)).min()) for k in range(COPY_KEYS)]
 
-def _terms(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _keyed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        words = [[w for w in _TOKENS.findall((t or "").lower()) if w not in _CLAUSE_ENDS] for t in batch["text"]]
-        yield pd.DataFrame(
-            {"toxic": batch["toxic"], "copy_key": [_fingerprint(w) for w in words], "terms": [sorted(set(w)) for w in words]}
-        )
+        keys = pd.DataFrame([_copy_keys(t) for t in batch["text"]], columns=[f"copy_key_{k}" for k in range(COPY_KEYS)], dtype="int64")
+        yield pd.concat([batch[["text", "toxic"]].reset_index(drop=True), keys], axis=1)
 
 
-def _curve(totals: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of the label on the logarithm of the total, with a small ridge."""
-    x = np.column_stack([np.ones(len(totals)), np.log1p(totals)])
-    beta = np.zeros(2)
+def _term_counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Occurrences of each word and each stem, which a * marks, in toxic and other texts: at most REPEATS of a text."""
+    for batch in batches:
+        counts: tuple[Counter, Counter] = Counter(), Counter()
+        for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
+            words = Counter(_words(text))
+            stems: Counter = Counter()
+            for word, n_word in words.items():
+                for n in STEM_LENGTHS:
+                    if n <= len(word):
+                        stems[word[:n] + "*"] += n_word
+            counts[toxic].update({term: min(n_term, REPEATS) for term, n_term in (words | stems).items()})
+        terms = list(counts[0] | counts[1])
+        yield pd.DataFrame({"term": terms, "toxic": [counts[1][t] for t in terms], "clean": [counts[0][t] for t in terms]})
+
+
+def _strongest(terms: dict[str, tuple[float, float]]) -> dict[str, float]:
+    """Weights of the terms with the most evidence, leaving out those that begin or continue one of them."""
+    chosen: dict[str, float] = {}
+    for term, (_, weight) in sorted(terms.items(), key=lambda t: (-t[1][0], -len(t[0]), t[0])):
+        letters = term.rstrip("*")
+        if not any(letters.startswith(other.rstrip("*")) or other.startswith(letters) for other in chosen):
+            chosen[term] = weight
+    return chosen
+
+
+def _measures(total: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """What the probability depends on: a constant, the total weight, and how long a text it is spread over."""
+    return np.column_stack([np.ones(len(total)), np.log1p(total), np.log1p(length / 100) * (total > 0)])
+
+
+def _curve(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression of the label on the measures, with a small ridge."""
+    beta = np.zeros(x.shape[1])
+    ridge = 0.01 * np.eye(len(beta))
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ beta))
-        gradient = x.T @ (toxic - p) - 0.01 * beta
-        beta += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), gradient)
-    return float(beta[0]), float(beta[1])
+        beta += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (toxic - p) - ridge @ beta)
+    return beta
 
 
 def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Grammar:
@@ -132,25 +184,34 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
     )
     sample = saved(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic"), "labelled")
     # near copies count once, or their common words would pass for insults
-    terms = saved(sample.mapInPandas(_terms, "toxic int, copy_key long, terms array<string>").dropDuplicates(["toxic", "copy_key"]), "terms")
-    n = {r["toxic"]: r["n"] for r in terms.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    different = sample.mapInPandas(_keyed, "text string, toxic int, " + ", ".join(f"copy_key_{k} long" for k in range(COPY_KEYS)))
+    for k in range(COPY_KEYS):
+        different = different.dropDuplicates(["toxic", f"copy_key_{k}"])
+    different = saved(different.select("text", "toxic"), "different")
+    n = {r["toxic"]: r["n"] for r in different.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     n_toxic, n_clean = n.get(1, 0), n.get(0, 0)
     toxic, clean = F.col("toxic"), F.col("clean")
     by_chance = (toxic + clean) / (n_toxic + n_clean or 1)
     surprise = toxic * F.log(toxic / (by_chance * n_toxic)) + F.when(clean > 0, clean * F.log(clean / (by_chance * n_clean))).otherwise(0)
     counts = (
-        terms.select("toxic", F.explode("terms").alias("term"))
+        different.mapInPandas(_term_counts, "term string, toxic long, clean long")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((toxic >= max(3, LEAST_SHARE * n_toxic)) & (F.length("term") > 1))
         .withColumn("odds", F.log((toxic + 0.5) * (n_clean + 1) / ((clean + 0.5) * (n_toxic + 1))))
-        .where((F.col("odds") > math.log(2)) & (2 * surprise >= EVIDENCE))
+        .withColumn("surprise", 2 * surprise)
+        .where((F.col("odds") > math.log(LEAST_ODDS)) & (F.col("surprise") >= EVIDENCE))
     )
-    grammar = Grammar({r["term"]: r["odds"] for r in counts.collect()}, 0.0, 1.0)
-    rows = sample.select("toxic", weigh(grammar, F.col("text")).alias("total")).toPandas()
+    # only terms frequent in toxic texts are left, so there are few
+    weights = _strongest({r["term"]: (r["surprise"], r["odds"]) for r in counts.collect()})
+    insults = {term: weight for term, weight in weights.items() if not term.endswith("*")}
+    stems = {term[:-1]: weight for term, weight in weights.items() if term.endswith("*")}
+    grammar = Grammar(insults, 0.0, 1.0, stems)
+    rows = sample.select("toxic", weigh(grammar, F.col("text")).alias("total"), F.coalesce(F.length("text"), F.lit(0)).alias("length")).toPandas()
     if rows.empty:
         return Grammar({}, -6.0, 4.0)
-    return Grammar(grammar.insults, *_curve(rows["total"].to_numpy(), rows["toxic"].to_numpy()))
+    intercept, slope, dilution = _curve(_measures(rows["total"].to_numpy(), rows["length"].to_numpy()), rows["toxic"].to_numpy()).tolist()
+    return Grammar(insults, intercept, slope, stems, dilution)
 
 
 def weigh(grammar: Grammar, text: Column) -> Column:
@@ -168,7 +229,8 @@ def score(grammar: Grammar, text: Column) -> Column:
 
     @F.pandas_udf("double")
     def probability(texts: pd.Series) -> pd.Series:
-        return pd.Series(grammar.probability(np.array([grammar.total(t) for t in texts], dtype="float64")))
+        totals, lengths = [grammar.total(t) for t in texts], [len(t or "") for t in texts]
+        return pd.Series(grammar.probability(np.array(totals, "float64"), np.array(lengths, "float64")))
 
     return probability(text)
 

@@ -17,6 +17,8 @@ def test_grammar_weighs_clauses_by_context():
     assert grammar.total("Not a fool.") < plain < at_target
     assert grammar.total("He said fool.") < plain
     assert grammar.total("I will kill you") > 0 and grammar.total("I kill time") == 0
+    stem = toxicity.Grammar({}, -3.0, 3.0, {"fool": 4.0})
+    assert stem.total("A foolish and foolhardy one") == 8 and stem.total("unfooled") == 0
     assert grammar.total(None) == grammar.total("") == grammar.total("foolproof") == 0
 
 
