@@ -136,7 +136,8 @@ def best_cutoffs(
     or ``'<='``, and lists the keys to report.  Ties go to the higher
     sensitivity, then the smaller cutoff; the comparison uses exact integer
     counts.  Columns: keys, direction, n (counted rows), cutoff, sensitivity,
-    specificity, youden; the last four NULL when a class is empty.
+    specificity, youden; the last four NULL when a class is empty.  ``informative``
+    tells, from the counts, whether youden is above 0.
     """
     keys = keys or ["feature"]
     ranked = running_totals(counts, keys, value, ["pos", "neg"])
@@ -177,6 +178,7 @@ def best_cutoffs(
             F.when(both, sens).alias("sensitivity"),
             F.when(both, spec).alias("specificity"),
             F.when(both, sens + spec - F.lit(1.0)).alias("youden"),
+            F.coalesce(both & (b["k"] > b["P"].cast(_WIDE) * b["N"].cast(_WIDE)), F.lit(False)).alias("informative"),
         )
     )
 

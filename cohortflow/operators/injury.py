@@ -18,8 +18,23 @@ WEEK_HOURS = 168
 URINE_HOURS = (6, 12, 24)
 
 
+def draw_extremes(labs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Highest and lowest valid creatinine of each draw, in micro-units: hadm_id, charttime, high, low."""
+    value = F.col("creatinine")
+    return (
+        labs.where(F.col("charttime").isNotNull() & (value > cfg.creatinine_low) & (value < cfg.creatinine_high))
+        .groupBy("hadm_id", "charttime")
+        .agg(F.max(to_micros(value)).alias("high"), F.min(to_micros(value)).alias("low"))
+    )
+
+
 def creatinine_stages(labs: DataFrame, stays: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Stage of every stay at each creatinine draw of its admission.
+    """Stage of every stay at each creatinine draw of its admission; see :func:`stages_of_draws`."""
+    return stages_of_draws(draw_extremes(labs, cfg), stays)
+
+
+def stages_of_draws(draws: DataFrame, stays: DataFrame) -> DataFrame:
+    """Stage of every stay at each of the ``draws`` that :func:`draw_extremes` gives.
 
     The draw is compared with the lowest values of the 48 hours and 7 days up to it.
     An admission's draws are cut into weeks, each read together with the week before, so
@@ -27,17 +42,14 @@ def creatinine_stages(labs: DataFrame, stays: DataFrame, cfg: StudyConfig = DEFA
 
     Columns: icustay_id, charttime, los_icu_hour, creatinine, low_48h, low_7d, stage.
     """
-    value = F.col("creatinine")
     week = F.floor(clock_hour(F.col("charttime")) / WEEK_HOURS)
-    draws = (
-        labs.where(F.col("charttime").isNotNull() & (value > cfg.creatinine_low) & (value < cfg.creatinine_high))
-        .groupBy("hadm_id", "charttime")
-        .agg(F.max(to_micros(value)).alias("_high"), F.min(to_micros(value)).alias("_low"))
-        .withColumn("_week", F.explode(F.array(week, week + 1)))
+    lowest = "min(low) over (partition by hadm_id, _week order by charttime range between interval {} days preceding and current row)"
+    compared = (
+        draws.withColumn("_week", F.explode(F.array(week, week + 1)))
+        .withColumns({"_low_2": F.expr(lowest.format(2)), "_low_7": F.expr(lowest.format(7))})
+        .where(F.col("_week") == week)
     )
-    lowest = "min(_low) over (partition by hadm_id, _week order by charttime range between interval {} days preceding and current row)"
-    compared = draws.withColumns({"_low_2": F.expr(lowest.format(2)), "_low_7": F.expr(lowest.format(7))}).where(F.col("_week") == week)
-    high, low_2, low_7 = F.col("_high"), F.col("_low_2"), F.col("_low_7")
+    high, low_2, low_7 = F.col("high"), F.col("_low_2"), F.col("_low_7")
     risen = (2 * high >= 3 * low_7) | (high - low_2 >= 3 * MICRO // 10)
     stage = (
         F.when((high >= 3 * low_7) | (risen & (high >= 4 * MICRO)), 3).when(high >= 2 * low_7, 2).when(risen, 1).otherwise(0)

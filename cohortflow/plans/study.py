@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,8 +120,8 @@ JOB_SOURCES = {
     "model_features": ["cohort_demographics", "urine_series", "creatinine_series"],
     "stage_outcomes": ["cohort_demographics"],
 }
-#: Raised whenever a job's code gives other results, so that older ones are built anew.
-JOB_VERSION = 2
+#: Raised whenever a job gives other results or records more about them, so that older ones are built anew.
+JOB_VERSION = 3
 
 
 class Study:
@@ -315,7 +316,14 @@ class Study:
         """Save ``df`` as the result of job ``name`` together with what it was built from."""
         if name == "urine_series":
             sides = {**(sides or {}), "files": self.urine_files()}
-        self.store.save(df, name, meta={"built_from": self.built_from(name)}, sides=sides)
+        self.store.save(df, name, meta={"built_from": self.built_from(name), "source_rows": self.source_rows(name)}, sides=sides)
+
+    def source_rows(self, name: str) -> dict[str, int]:
+        """Present rows of each table and saved result that a job reads, counted in one Spark job."""
+        sources = {t: self.inputs.table(t) for t in JOB_TABLES[name]} | {s: self.store.load(s) for s in JOB_SOURCES[name]}
+        tagged = [df.select(F.lit(source).alias("source")) for source, df in sources.items()]
+        counted = {r["source"]: r["count"] for r in reduce(DataFrame.union, tagged).groupBy("source").count().collect()}
+        return {source: counted.get(source, 0) for source in sources}
 
     def up_to_date(self, name: str) -> bool:
         """Whether a complete result is saved that was built from the present input, settings and results."""
@@ -373,6 +381,17 @@ class Study:
             summary.append((name, int(df.count()), saved))
         return self.spark.createDataFrame(summary, "job string, row_count bigint, saved boolean")
 
+    def rerun(self) -> DataFrame:
+        """Run the jobs again where their settings or sources changed; one row per saved result and direct source."""
+        before = {name: self.store.latest_path(name) for name in SAVED_JOBS}
+        self.run()
+        lineage = [
+            (name, source, rows, self.store.latest_path(name) != before[name])
+            for name in SAVED_JOBS
+            for source, rows in self.store.meta(name)["source_rows"].items()
+        ]
+        return self.spark.createDataFrame(lineage, "result string, source string, source_rows bigint, rebuilt boolean")
+
 
 def cohort_demographics(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Final study cohort; saved as ``cohort_demographics``, replacing an earlier one."""
@@ -407,3 +426,11 @@ def stage_histogram(spark: SparkSession, input_dir: str, output_dir: str | None
 def study_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the six jobs in dependency order, resuming after a stop; returns the run summary."""
     return Study(spark, input_dir, output_dir).run()
+
+
+def study_rerun(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Redo only the saved results that a change reached, and report what each was built from.
+
+    Returns result, source, source_rows (when the result was built) and rebuilt (by this run).
+    """
+    return Study(spark, input_dir, output_dir).rerun()

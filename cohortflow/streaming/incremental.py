@@ -1,9 +1,9 @@
 """Tables kept current from streams of event files: hourly urine, hourly creatinine, first
-dialysis times and urine eligibility.
+dialysis times, urine eligibility and kidney-injury alerts.
 
 Event files are read with Structured Streaming and a declared schema.  Every micro-batch is
 reduced to mergeable partial results (sums in whole micro-units, counts, earliest times) and
-merged into a table with one row per key.  The table is kept in buckets of stays, and a batch
+merged into a table with one row per key.  The table is kept in buckets of its first key, and a batch
 rewrites only the buckets that it touches.  Each bucket records the last batch merged into it,
 so a batch that is retried after a stop skips the buckets it had already reached: no row is
 lost or counted twice.  No streaming state or watermark is kept, so rows arriving days late
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.functions.numeric import from_micros, positive, sum_micros
 from cohortflow.functions.time import clock_hour, hour_offset
-from cohortflow.operators import series as se
+from cohortflow.operators import injury, series as se
 from cohortflow.sources.schemas import INPUT_SCHEMAS
 from cohortflow.sources.storage import file_listing
 
@@ -30,13 +30,15 @@ URINE_KEYS, URINE_TOTALS = ["icustay_id", "los_icu_hour"], {"urine_micro": sum_m
 CREATININE_TOTALS = {"creatinine_micro": F.sum, "n_draws": F.sum}
 FIRST_TIMES = {"has_null": F.max, "min_time": F.min}
 FIRST_STORED = {"first_store": F.min}
+DRAW_KEYS, DRAW_EXTREMES = ["hadm_id", "charttime"], {"high": F.max, "low": F.min}
+ALERT_KEYS, FIRST_ALERT = ["icustay_id", "level"], {"alert": F.min}
 
 
 def merge_batch(partial: DataFrame, batch_id: int, table_dir: str, keys: list[str], totals: dict[str, Callable[[str], Column]]) -> None:
     """Merge one batch's partial results into the table at ``table_dir``; a repeated call changes nothing."""
     spark = partial.sparkSession
     incoming_dir = f"{table_dir}-incoming/batch_id={batch_id}"
-    partial.withColumn("bucket", F.pmod(F.xxhash64("icustay_id"), F.lit(BUCKETS)).cast("int")).write.mode("overwrite").parquet(incoming_dir)
+    partial.withColumn("bucket", F.pmod(F.xxhash64(keys[0]), F.lit(BUCKETS)).cast("int")).write.mode("overwrite").parquet(incoming_dir)
     new = spark.read.parquet(incoming_dir)
     if file_listing(spark, table_dir):
         current = spark.read.parquet(table_dir)
@@ -252,3 +254,56 @@ def _eligible(hours: DataFrame, after_hour: int = -24, min_hours: int = 2) -> Da
     return per_stay.where((F.col("_hours") >= min_hours) & (F.col("_last") > 0)).select(
         "icustay_id", F.when(both, F.greatest(F.col("_nth"), F.col("_after"))).alias("eligible_at")
     )
+
+
+def _alerts(draws: DataFrame, stays: DataFrame) -> DataFrame:
+    """First draw at which each stay reaches each level, the highest value going first among equal times."""
+    return (
+        injury.stages_of_draws(draws, stays)
+        .where("stage > 0")
+        .select(
+            "icustay_id",
+            F.explode(F.sequence(F.lit(1).cast("long"), "stage")).alias("level"),
+            F.struct("charttime", (-F.col("creatinine")).alias("minus_creatinine")).alias("alert"),
+        )
+        .groupBy(*ALERT_KEYS)
+        .agg(F.min("alert").alias("alert"))
+    )
+
+
+def start_injury_alerts(
+    spark: SparkSession,
+    events_dir: str,
+    stays: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Process the lab files present in ``events_dir`` into the first alert of each stay and level.
+
+    ``stays`` (hadm_id, icustay_id, intime) is static.  All draws are kept in ``<table_dir>-draws``,
+    so one that arrives late still counts: it lowers what later draws are compared with, which may
+    add an alert or move it earlier, never later.  A batch stages only the admissions that it touches.
+    """
+    draws_dir = f"{table_dir}-draws"
+
+    def merge(batch: DataFrame, n: int) -> None:
+        merge_batch(injury.draw_extremes(batch), n, draws_dir, DRAW_KEYS, DRAW_EXTREMES)
+        touched = spark.read.parquet(f"{draws_dir}-incoming/batch_id={n}").select("hadm_id").distinct()
+        draws = _stored(spark, draws_dir, "hadm_id long, charttime timestamp_ntz, high long, low long")
+        merge_batch(_alerts(draws.join(touched, "hadm_id", "left_semi"), stays), n, table_dir, ALERT_KEYS, FIRST_ALERT)
+
+    return _start(spark, "pivoted_lab", events_dir, checkpoint_dir, merge, max_files_per_trigger)
+
+
+def _stored(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """A table that may have no rows yet, and so no files that tell its columns."""
+    return spark.read.schema(schema).parquet(table_dir)
+
+
+def injury_alerts_result(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current alerts: icustay_id, level, first_charttime and the creatinine of that draw."""
+    alerts = _stored(spark, table_dir, "icustay_id long, level long, alert struct<charttime:timestamp_ntz,minus_creatinine:double>")
+    return alerts.select(
+        "icustay_id", "level", F.col("alert.charttime").alias("first_charttime"), (-F.col("alert.minus_creatinine")).alias("creatinine")
+    )

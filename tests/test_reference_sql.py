@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from cohortflow.plans import analysis, analysis_sql, followup, followup_sql, injury, injury_sql, loading, loading_sql, quality, quality_sql, steps, steps_sql, study, study_sql
+from cohortflow.plans import analysis, analysis_sql, followup, followup_sql, injury, injury_sql, loading, loading_sql, prediction, prediction_sql, quality, quality_sql, steps, steps_sql, study, study_sql
 from tests.sqlcheck import assert_same_rows
 
 CASES = {
@@ -72,6 +72,9 @@ CASES = {
     "kidney_injury_stages": (injury.kidney_injury_stages, injury_sql.KIDNEY_INJURY_STAGES_SQL),
     "survival_by_stage": (followup.survival_by_stage, followup_sql.SURVIVAL_BY_STAGE_SQL),
     "outcomes_after_discharge": (followup.outcomes_after_discharge, followup_sql.OUTCOMES_AFTER_DISCHARGE_SQL),
+    "outcome_based_stages": (prediction.outcome_based_stages, prediction_sql.OUTCOME_BASED_STAGES_SQL),
+    "staging_comparison": (prediction.staging_comparison, prediction_sql.STAGING_COMPARISON_SQL),
+    "daily_risk_table": (prediction.daily_risk_table, prediction_sql.DAILY_RISK_TABLE_SQL),
 }
 
 
