@@ -25,7 +25,7 @@ from cohortflow.llm.storage import saved
 
 LEAST_WORDS = 5  # of a unit that counts as content; shorter ones repeat in honest text
 LONG = 24  # words; longer units are cut again
-RUN = 8  # words between such cuts at least, and as many again on average
+RUN = 8  # words between such cuts at least; each cut follows the smallest hash among its neighbours
 
 _SENTENCE_ENDS = re.compile(r"(?<=\n)|(?<=[.!?] )")
 _WORDS = re.compile(r"[^\W_]+")
@@ -54,8 +54,9 @@ def units(text: str) -> Iterator[str]:
     for unit, n in _lines_and_sentences(text):
         if n > LONG:
             words, first = _SPACED.findall(unit), 0
-            for i, word in enumerate(words[:-RUN], 1):
-                if i - first >= RUN and zlib.crc32("".join(_WORDS.findall(word.lower())).encode()) % RUN == 0:
+            hashes = [zlib.crc32("".join(_WORDS.findall(word.lower())).encode()) for word in words]
+            for i in range(RUN, len(words) - RUN + 1):
+                if i - first >= RUN and hashes[i - 1] == min(hashes[max(0, i - RUN) : i + RUN - 1]):
                     yield "".join(words[first:i])
                     first = i
             yield "".join(words[first:])
