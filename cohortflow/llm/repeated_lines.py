@@ -4,9 +4,12 @@ Texts are cut at line ends and after sentences.  These units are normalised and
 digest over all documents.  The first occurrence, by document and then by place, stays; all
 others are removed, and their offsets in the original text are returned.
 
-Two kinds of text would slip through: exclamations too short to count, one after the other,
-and long sentences that differ in a word.  Short sentences of a line therefore make up one unit, and
-a long unit is cut again after certain words, which are the same ones wherever the passage stands.
+Three kinds of text would slip through: exclamations too short to count, one after the other,
+menus, lists, tables and verse made of short lines, and long sentences that differ in a word.  Short
+sentences of a line therefore make up one unit, and so do short lines that follow each other.  Such
+runs of lines and long units are cut again after certain words, which are the same ones wherever
+the passage stands.  Text between two units that is too short to count goes by the unit before it as
+well: it is removed where both stood together earlier.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -49,30 +53,50 @@ def _lines_and_sentences(text: str) -> Iterator[tuple[str, int]]:
     yield "".join(run), n_run
 
 
+def _cut(unit: str) -> Iterator[str]:
+    """Parts of ``unit`` that are the same wherever its words stand, but for the first and the last."""
+    tokens = _SPACED.findall(unit)
+    bare = [token.rstrip().lower() for token in tokens]
+    keys = [word if word.isalnum() else "".join(_WORDS.findall(word)) for word in bare]
+    starts = [i for i, key in enumerate(keys) if key]  # dashes and table rules belong to the word before
+    hashes = [zlib.crc32(keys[i].encode()) for i in starts]
+    first = last = 0
+    for i in range(RUN, len(starts) - RUN + 1):
+        if i - last >= RUN and hashes[i - 1] <= hashes[i] and hashes[i - 1] == min(hashes[max(0, i - RUN) : i + RUN - 1]):
+            yield "".join(tokens[first : starts[i]])
+            first, last = starts[i], i
+    yield "".join(tokens[first:])
+
+
 def units(text: str) -> Iterator[str]:
     """The units that are kept or removed as a whole; joined, they are ``text``."""
-    for unit, n in _lines_and_sentences(text):
-        if n > LONG:
-            words, first = _SPACED.findall(unit), 0
-            hashes = [zlib.crc32("".join(_WORDS.findall(word.lower())).encode()) for word in words]
-            for i in range(RUN, len(words) - RUN + 1):
-                if i - first >= RUN and hashes[i - 1] == min(hashes[max(0, i - RUN) : i + RUN - 1]):
-                    yield "".join(words[first:i])
-                    first = i
-            yield "".join(words[first:])
-        elif unit:
-            yield unit
+    for short, group in groupby(_lines_and_sentences(text), lambda unit: unit[1] < LEAST_WORDS):
+        if short:
+            run = "".join(unit for unit, _ in group)
+            if run:
+                yield from _cut(run)
+            continue
+        for unit, n in group:
+            if n > LONG:
+                yield from _cut(unit)
+            else:
+                yield unit
 
 
 def _digests(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Place and digest of each unit with enough words, whatever its case, punctuation and spacing."""
+    """Place and digest of each unit, whatever its case, punctuation and spacing; short ones count with the unit before."""
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            before = ""
             for place, unit in enumerate(units(text or "")):
                 words = _WORDS.findall(unit.lower())
-                if len(words) >= LEAST_WORDS:
-                    rows.append((doc_id, place, hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()))
+                content = " ".join(words)
+                if len(words) < LEAST_WORDS:
+                    content = f"{before}\n{content}" if before and words else ""
+                if content:
+                    rows.append((doc_id, place, hashlib.blake2b(content.encode(), digest_size=16).digest()))
+                before = content
         yield pd.DataFrame(rows, columns=["doc_id", "place", "digest"])
 
 

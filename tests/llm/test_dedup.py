@@ -103,6 +103,27 @@ def test_repeated_sentences_keep_their_first_place(spark):
     assert got[3]["text"] is None and got[4]["text"] == "" and got[5]["text"] == ""
 
 
+def test_repeated_blocks_of_short_lines_are_removed(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    lines = lambda n: "".join(" ".join(word() for _ in range(rng.randint(1, 4))) + "\n" for _ in range(n))
+    table = lambda n: "".join(f"| {word()} | {word()} |\n" for _ in range(n))
+    for block in (lines(60), table(60)):
+        rows = [(i, lines(5 + i) + block + lines(9 - i)) for i in range(3)]
+        got = {r["doc_id"]: r for r in rl.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert got[0]["text"] == rows[0][1]
+        for i in (1, 2):
+            own = len(rows[i][1]) - len(block)
+            assert own <= len(got[i]["text"]) < own + 0.4 * len(block)
+
+
+def test_short_sentences_go_with_the_repeated_one_before(spark):
+    long = "A line that is said once more here.\n"
+    rows = [(1, f"{long}Quite so.\nThe first text goes on like this."), (2, f"{long}Quite so.\nThe second one has another end."), (3, f"{long}Not so.\n")]
+    got = {r["doc_id"]: r["text"] for r in rl.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "The second one has another end.", 3: "Not so.\n"}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     for job in (rs.without_repeated_substrings, nd.near_duplicates, rl.without_repeated_lines):
