@@ -7,6 +7,10 @@ in every document, so equal values stay linked, and it loses nothing: two values
 never share a pseudonym.  The user part of an e-mail address has no bounded
 format and gets a keyed digest.
 
+Phone numbers are found in international form and as written within North America,
+France, Germany, Spain and Britain; dates in figures, in any usual order.  Dates with
+the month's name stay, and so do ten digits in a row that don't begin with 0.
+
 Only SQL functions are used.
 """
 
@@ -21,15 +25,34 @@ KEY_SETTING = "cohortflow.pseudonym.key"
 ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-DATE = r"(?<![0-9A-Za-z.-])(?:1[89]|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9A-Za-z-])"
+_DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:1[89]|20)[0-9]{2}"
+_DAY_2, _MONTH_2 = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])"
+DATE = "|".join([
+    rf"(?<![0-9A-Za-z.-]){_YEAR}-{_MONTH_2}-{_DAY_2}(?![0-9A-Za-z-])",
+    rf"(?<![0-9A-Za-z./])(?:{_YEAR}/{_MONTH}/{_DAY}|{_YEAR}\.{_MONTH}\.{_DAY}|{_DAY}\.{_MONTH}\.{_YEAR}|{_DAY}/{_MONTH}/{_YEAR}|{_MONTH}/{_DAY}/{_YEAR}"
+    rf"|{_DAY_2}\.{_MONTH_2}\.[0-9]{{2}}|{_DAY_2}/{_MONTH_2}/[0-9]{{2}}|{_MONTH_2}/{_DAY_2}/[0-9]{{2}})(?![0-9A-Za-z]|[./][0-9])",
+    rf"(?<![0-9A-Za-z./-])(?:{_DAY}-{_MONTH}|{_MONTH}-{_DAY})-{_YEAR}(?![0-9A-Za-z]|-[0-9])",
+])
 IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
-PHONE = r"(?<![0-9A-Za-z+])\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9A-Za-z])|(?<![0-9A-Za-z+])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9A-Za-z])|(?<![0-9A-Za-z(])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
+_ABROAD = r"(?:\+|(?<![.,-])00)[0-9]{1,3}[ .-]?(?:\(0\)[ .-]?)?"
+PHONE = "(?<![0-9A-Za-z+])(?:" + "|".join([
+    r"\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}",
+    _ABROAD + r"[0-9](?:[ .-]?[0-9]{2}){4}",  # +33 6 12 34 56 78
+    _ABROAD + r"[0-9][ .-][0-9]{3,4}[ .-][0-9]{2,4}(?:[ .-][0-9]{2})?",  # +61 2 5550 0123
+    _ABROAD + r"\(?[0-9]{2,4}\)?(?:[ ./-]?[0-9]{2,4}){2,3}",
+    r"\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}",
+    r"[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}",
+    r"0[1-9](?:[ .-][0-9]{2}){4}|(?<!ISBN.{0,5})0[1-9][0-9]{8}",  # 06 12 34 56 78
+    r"\(?0[1-9][0-9]{1,3}\)?(?: ?[/-] ?| )(?:[0-9]{5,8}(?:-[0-9]{1,4})?|[0-9]{3,4}(?:[ -][0-9]{2,4}){1,2})",  # 030 12345678
+    r"[6-9][0-9]{2}(?:(?:[ .-][0-9]{2}){3}|(?:[ -][0-9]{3}){2})|[89][0-9][ .-][0-9]{3}(?:[ .-][0-9]{2}){2}",  # 612 34 56 78
+]) + ")(?![0-9A-Za-z])"
 SOCIAL = r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])"
-CARD = r"(?<![0-9A-Za-z.-])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z-])"
+CARD = r"(?<![0-9A-Za-z.-])[0-9]{4}(?:(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}|[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9A-Za-z-])"
 PERSONAL = "|".join([EMAIL, DATE, IP, SOCIAL, PHONE, CARD])
 
-#: Days from 1800-01-01 that a date is permuted among: 400 times 365, up to 2199-09-26.
-FIRST_DAY, DATE_SIDES = "1800-01-01", (400, 365)
+#: First day and number of 365-day spans that dates are permuted among, by the digits of their year.
+DATES = {4: ("1800-01-01", 400), 2: ("1950-01-01", 100)}
+DATE_STEPS = 64  # a permuted date misses its half of the month this often once in 10^13 times
 
 
 def _let(value: Column, body) -> Column:
@@ -103,8 +126,8 @@ def _number(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays."""
-    code = F.regexp_extract(value, r"^(\+[0-9]{1,3}(?=[ .(-]))?", 0)
+    """The country code and the 0 before an area code stay."""
+    code = F.regexp_extract(value, r"^(?:(?:\+|00)[0-9]{1,3}(?=[ .(-])(?:[ .-]?\(0\))?|\(?0(?=[1-9]))?", 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     return F.concat(code, _with_digits(rest, permuted_digits(F.regexp_replace(rest, "[^0-9]", ""), key, "phone")))
 
@@ -122,14 +145,50 @@ def _ip(value: Column, key: str) -> Column:
     return _let(F.split(value, r"\.").cast("array<long>"), of)
 
 
+def _moved_day(day: Column, short: Column, key: str) -> Column:
+    """The date permuted among those in the same part of a month, up to the 12th or after it.
+
+    So 12/31/1999 can't become a date that reads as another one with day and month exchanged.
+    """
+    first = F.when(short, DATES[2][0]).otherwise(DATES[4][0]).cast("date")
+    spans = F.when(short, DATES[2][1]).otherwise(DATES[4][1]).cast("long")
+    width = F.lit(365).cast("long")
+
+    def again(state: Column) -> Column:
+        at = F.datediff(state["day"], first).cast("long")
+        pair = feistel(F.floor(at / 365), at % 365, spans, width, key, "date")
+        moved = _let(pair, lambda p: F.date_add(first, (p["a"] * 365 + p["b"]).cast("int")))
+        return _let(moved, lambda new: F.struct(new.alias("day"), ((F.dayofmonth(new) > 12) == (F.dayofmonth(day) > 12)).alias("done")))
+
+    start = F.struct(day.alias("day"), F.lit(False).alias("done"))
+    walked = F.aggregate(F.sequence(F.lit(1), F.lit(DATE_STEPS)), start, lambda state, _: F.when(state["done"], state).otherwise(again(state)))
+    at = F.datediff(day, first)
+    return F.when((at >= 0) & (at < spans * 365), walked["day"])
+
+
 def _date(value: Column, key: str) -> Column:
-    def of(day: Column) -> Column:
-        high, low = DATE_SIDES
-        pair = feistel(F.floor(day / low), day % low, F.lit(high).cast("long"), F.lit(low).cast("long"), key, "date")
-        moved = _let(pair, lambda p: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (p["a"] * low + p["b"]).cast("int")), "yyyy-MM-dd"))
-        return F.when((day >= 0) & (day < high * low), moved).otherwise(value)
+    """Another date in the same order, with the same separators and as many digits in its year."""
 
-    return _let(F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date")).cast("long"), of)
+    def of(parts: Column) -> Column:
+        year_first, month_first = F.length(parts[0]) == 4, parts[1].cast("int") > 12
+        year = F.when(year_first, parts[0]).otherwise(parts[2])
+        short = F.length(year) == 2
+        century = F.when(~short, "").when(year >= "50", "19").otherwise("20")
+        month = F.when(year_first | ~month_first, parts[1]).otherwise(parts[0])
+        day = F.when(year_first, parts[2]).when(month_first, parts[1]).otherwise(parts[0])
+        padded = (F.length(month) == 2) & (F.length(day) == 2)
+
+        def written(new: Column) -> Column:
+            y = F.when(short, F.date_format(new, "yy")).otherwise(F.date_format(new, "yyyy"))
+            m = F.when(padded, F.date_format(new, "MM")).otherwise(F.date_format(new, "M"))
+            d = F.when(padded, F.date_format(new, "dd")).otherwise(F.date_format(new, "d"))
+            mark = F.regexp_extract(value, "[./-]", 0)
+            return F.when(year_first, F.concat(y, mark, m, mark, d)).when(month_first, F.concat(m, mark, d, mark, y)).otherwise(F.concat(d, mark, m, mark, y))
+
+        known = F.try_to_date(F.concat(century, F.concat_ws("-", year, month, day)), "yyyy-M-d")
+        return F.coalesce(_let(known, lambda old: _let(_moved_day(old, short, key), lambda new: F.when(new.isNotNull(), written(new)))), value)
+
+    return _let(F.split(value, "[./-]"), of)
 
 
 def _email(value: Column, key: str) -> Column:

@@ -86,6 +86,35 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pii.pseudonymize(docs, "another").where(F.col("doc_id") == 0).first()["text"] != rows[0]["text"]
 
 
+def test_pseudonyms_of_values_in_other_written_forms(spark):
+    # All values are made up for this test.
+    phones = [
+        "+33 6 12 34 56 78", "+33612345678", "0033 6 12 34 56 78", "+61 2 5550 0123", "+49 (0)30 1234567", "+34 612 345 678", "06 12 34 56 78", "06.12.34.56.78",
+        "0612345678", "(555)123-4567", "555-123-4567", "030 12345678", "0151/23456789", "(030) 123456", "020 7946 0958", "612 34 56 78", "91 123 45 67",
+    ]
+    dates = ["31.12.1999", "12/31/1999", "31/12/1999", "5.6.1999", "05/06/1999", "1999/12/31", "31-12-1999", "31.12.99", "12/31/99", "1999-12-31"]
+    values = [*phones, *dates, "3782 822463 10005", "3782-822463-10005"]
+    kept = ["version 1.2.3", "10.5.2", "1,234,567", "ISBN 0306406152", "99.99.1999", "3.14", "12.345.678", "pages 10-12", "5/6", "a/2020/12/31/b"]
+    docs = spark.createDataFrame(list(enumerate([f"x {v}, y" for v in values] + kept)), "doc_id long, text string")
+    rows = [r for r in pii.pseudonymize(docs, "key").orderBy("doc_id").collect()]
+    new = [r["text"].removeprefix("x ").removesuffix(", y") for r in rows]
+    assert new[len(values) :] == kept
+    assert [v for v, own, r in zip(values, new, rows) if own == v or r["n_replaced"] != 1] == []
+    shape = lambda text: re.sub(r"\d", "0", text)
+    assert [v for v, own in zip(values, new) if shape(own) != shape(v) and v != "5.6.1999"] == []
+    by = dict(zip(values, new))
+    day, month, year = by["31.12.1999"].split(".")
+    assert by["12/31/1999"] == f"{month}/{day}/{year}" and by["1999-12-31"] == f"{year}-{month}-{day}" and int(day) > 12
+    assert by["+33 6 12 34 56 78"].startswith("+33 ") and by["06 12 34 56 78"].startswith("0")
+
+
+def test_dates_never_share_a_pseudonym(spark):
+    days = spark.range(3000).select(F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    forms = [days.select(F.date_format("day", form).alias("old")) for form in ("dd/MM/yyyy", "MM/dd/yyyy")]
+    moved = forms[0].union(forms[1]).distinct().select("old", pii.pseudonym(F.col("old"), "key").alias("new"))
+    assert moved.count() == moved.select("new").distinct().count()
+
+
 def test_feistel_is_a_permutation(spark):
     side = lambda n: F.lit(n).cast("long")
     pairs = spark.range(35).select(pii.feistel(F.floor(F.col("id") / 7), F.col("id") % 7, side(5), side(7), "key", "test").alias("p"))
