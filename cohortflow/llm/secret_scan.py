@@ -1,8 +1,8 @@
 """Credentials in text, told from look-alikes by a random forest.
 
-Long unbroken strings are the candidates.  The forest sees their length, how often the kind of
-character changes, how much of them dictionary words cover, whether they look like a path, and
-what words stand beside them.  It is trained on findings that people have labelled.
+Candidates are long unbroken strings, and whatever is assigned to a name such as "password", however
+short and with any characters.  The forest sees their length, how often the kind of character changes,
+how much of them dictionary words cover, whether they look like a path, and what words stand beside them.  It is trained on findings that people have labelled.
 """
 
 from __future__ import annotations
@@ -20,9 +20,18 @@ from pyspark.sql import functions as F
 
 BESIDE = 40  # characters before and after a candidate
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}+={0,2}+(?![A-Za-z0-9+/_=-])")
-NAMES_A_SECRET = re.compile(r"secret|token|passw|pwd|api.?key|access.?key|private|credential|auth|bearer", re.I)
+_NAME = (
+    r"secret|token|passw|passphrase|pwd|api.?key|access.?key|private|credential|auth|bearer|[_?&-]key"
+    r"|kennwort|geheim|schlüssel|mot.de.passe|\bmdp\b|jeton|\bclé|contraseña|\bclave"
+)
+NAMES_A_SECRET = re.compile(_NAME, re.I)
+ASSIGNED = re.compile(
+    rf"""(?:{_NAME})[\w.-]{{0,40}}["'\])]{{0,2}}[ \t]{{0,4}}(?:=>|:=|==?|:)[ \t]{{0,4}}(?:(?:bearer|basic)[ ]+)?"""
+    r"""(?:"(?P<double>(?:\\.|[^"\\\n])++)"|'(?P<single>(?:\\.|[^'\\\n])++)'|(?P<bare>[^\s"'][^\s]*+))""",
+    re.I,
+)
 NAMES_A_DIGEST = re.compile(r"commit|sha-?\d|md5|digest|checksum|hash|etag|revision|uuid|integrity", re.I)
-FEATURES = ["length", "changes", "digits", "upper", "distinct", "dictionary", "path", "assigned", "quoted", "secret_word", "digest_word"]
+FEATURES = ["length", "changes", "digits", "upper", "distinct", "symbols", "dictionary", "path", "assigned", "quoted", "secret_word", "digest_word"]
 
 
 def read_dictionary(ranks_file: str) -> set[str]:
@@ -55,6 +64,7 @@ def features(value: str, before: str, after: str, dictionary: set[str]) -> list[
         kinds.count("d") / n,
         kinds.count("u") / n,
         len(set(value)) / n,
+        kinds.count("o") / n,
         _covered(value, dictionary),
         float(value.count("/") + value.count(".") > 1),
         float(before.rstrip("\"' ").endswith(("=", ":"))),
@@ -64,6 +74,21 @@ def features(value: str, before: str, after: str, dictionary: set[str]) -> list[
     ]
 
 
+def places(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate; a long string can lie within an assigned value."""
+    found = {m.span() for m in CANDIDATE.finditer(text)}
+    for m in ASSIGNED.finditer(text) if ":" in text or "=" in text else ():
+        start, end = m.span(m.lastgroup)
+        if m.lastgroup == "bare":
+            value = m["bare"]
+            if re.search("[?&]", text[max(0, m.start() - 1) : m.start() + 1]):
+                value = value.split("&")[0]  # a parameter of a web address
+            end = start + len(value.rstrip(",;.)]}>\"'"))
+        if end > start:
+            found.add((start, end))
+    return sorted(found)
+
+
 def candidates(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Every candidate with its place, a digest that links equal ones, and its features."""
 
@@ -72,30 +97,34 @@ def candidates(docs: DataFrame, ranks_file: str) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                for found in CANDIDATE.finditer(text or ""):
-                    start, end = found.span()
-                    beside = text[max(0, start - BESIDE) : start], text[end : end + BESIDE]
-                    rows.append((doc_id, start, end - start, hashlib.sha256(found[0].encode()).hexdigest(), features(found[0], *beside, dictionary)))
+                for start, end in places(text or ""):
+                    value, beside = text[start:end], (text[max(0, start - BESIDE) : start], text[end : end + BESIDE])
+                    rows.append((doc_id, start, end - start, hashlib.sha256(value.encode()).hexdigest(), features(value, *beside, dictionary)))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "value_sha256", "features"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(scan, f"doc_id {id_type}, start long, length long, value_sha256 string, features array<double>")
 
 
-def fit(findings: DataFrame, ranks_file: str) -> RandomForestClassificationModel:
-    """A forest from labelled findings: value, before, after (the text beside it) and label (1: a secret)."""
+def described(findings: DataFrame, ranks_file: str, *others: str) -> DataFrame:
+    """Features and label of findings (value, before, after: the text beside it, and label), with ``others`` of their columns."""
 
     @F.pandas_udf("array<double>")
-    def described(values: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
+    def seen(values: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
         dictionary = read_dictionary(ranks_file)
         return pd.Series([features(*row, dictionary) for row in zip(values, before, after, strict=True)])
 
     empty = F.lit("")
-    rows = findings.where(F.length("value") > 0).select(
-        array_to_vector(described("value", F.coalesce("before", empty), F.coalesce("after", empty))).alias("features"),
+    return findings.where(F.length("value") > 0).select(
+        array_to_vector(seen("value", F.coalesce("before", empty), F.coalesce("after", empty))).alias("features"),
         F.col("label").cast("double").alias("label"),
+        *others,
     )
-    return RandomForestClassifier(numTrees=30, maxDepth=6, seed=7).fit(rows.where("label is not null"))
+
+
+def fit(findings: DataFrame, ranks_file: str) -> RandomForestClassificationModel:
+    """A forest from labelled findings: value, before, after (the text beside it) and label (1: a secret)."""
+    return RandomForestClassifier(numTrees=30, maxDepth=6, seed=7).fit(described(findings, ranks_file).where("label is not null"))
 
 
 def scan_for_secrets(docs: DataFrame, model: RandomForestClassificationModel, ranks_file: str, threshold: float = 0.5) -> DataFrame:

@@ -140,3 +140,14 @@ def test_candidates_include_bare_assignments_and_long_values():
     long = "a1B2" * 200
     text = f"API_KEY_OF_THE_SERVICE=abcdef0123456789abcd\nkey: {long}, x=short"
     assert [m[0] for m in secret_scan.CANDIDATE.finditer(text)] == ["abcdef0123456789abcd", long]
+
+
+def test_candidates_include_short_and_unusual_values_of_credentials():
+    # Made-up credentials.
+    texts = {
+        'password = "hunter2!"': "hunter2!", "PWD=p@ss#1$%": "p@ss#1$%", '{"db_password": "a b\\"c", "x": 1}': 'a b\\"c', "Kennwort: Xy7!kq, danach": "Xy7!kq",
+        "https://example.org/?token=ab12&page=3": "ab12", "mot de passe : 'été#9'": "été#9",
+    }
+    for text, value in texts.items():
+        assert value in [text[start:end] for start, end in secret_scan.places(text)], text
+    assert secret_scan.places("The password was changed. x = 3, page: 12") == secret_scan.places("token =") == []
