@@ -48,7 +48,7 @@ _TOKENS = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)?|[.!?;\n]")
 _CLAUSE_ENDS = frozenset(".!?;\n")
 
 TRAINING_ROWS = 10_000  # labelled texts that a grammar is fitted on, at most
-LEAST_SHARE = 0.02  # occurrences of a term for each distinct toxic text
+LEAST_COUNT = 5  # occurrences of a term in toxic texts, however many of these there are
 LEAST_ODDS = 4  # of a term's frequency in toxic texts to that in others
 EVIDENCE = 30.0  # least log-likelihood ratio of a term's counts against chance, given that there are many terms
 STEM_LENGTHS = range(3, 9)
@@ -197,12 +197,12 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
         different.mapInPandas(_term_counts, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((toxic >= max(3, LEAST_SHARE * n_toxic)) & (F.length("term") > 1))
+        .where((toxic >= LEAST_COUNT) & (F.length("term") > 1))
         .withColumn("odds", F.log((toxic + 0.5) * (n_clean + 1) / ((clean + 0.5) * (n_toxic + 1))))
         .withColumn("surprise", 2 * surprise)
         .where((F.col("odds") > math.log(LEAST_ODDS)) & (F.col("surprise") >= EVIDENCE))
     )
-    # only terms frequent in toxic texts are left, so there are few
+    # the bounded sample bounds the number of terms
     weights = _strongest({r["term"]: (r["surprise"], r["odds"]) for r in counts.collect()})
     insults = {term: weight for term, weight in weights.items() if not term.endswith("*")}
     stems = {term[:-1]: weight for term, weight in weights.items() if term.endswith("*")}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -32,6 +33,16 @@ def test_scores_on_held_out_texts(spark, data_root):
     assert sum(r["predicted"] for r in held) > 0.5 * sum(r["toxic"] for r in held)
 
 
+def test_insults_of_a_small_language_are_learned_among_many_toxic_texts(spark):
+    # Made-up words; "zwonk" stands in about 2 % of the toxic texts and "blargh" in the others.
+    rng = random.Random(2)
+    text = lambda end: " ".join("".join(rng.choice("abcdefgh") for _ in range(7)) for _ in range(12)) + end
+    rows = [(i, text(" zwonk" if i % 60 == 0 else " blargh"), 1) for i in range(1500)] + [(i, text(""), 0) for i in range(1500, 4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert grammar.insult("zwonk") > 0 and grammar.insult("blargh") > 0
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "idiot"), (2, None)], "doc_id long, text string")
     grammar = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
