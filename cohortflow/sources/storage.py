@@ -152,6 +152,10 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def names(self) -> list[str]:
+        """Names of all tables, complete or not."""
+        return self._fs.list_names(self.root)
+
     def versions(self, name: str) -> list[str]:
         """Committed versions of ``name``, oldest first."""
         base = self.table_dir(name)

@@ -1,20 +1,17 @@
 """Tables kept current from streams of event files: hourly urine, hourly creatinine, first
-dialysis times, urine eligibility and kidney-injury alerts.
+dialysis times, urine eligibility, kidney-injury alerts and alerts for stays without urine charts.
 
 Event files are read with Structured Streaming and a declared schema.  Every micro-batch is
 reduced to mergeable partial results (sums in whole micro-units, counts, earliest times) and
-merged into a table with one row per key.  The table is kept in buckets of its first key, and a batch
-rewrites only the buckets that it touches.  Each bucket records the last batch merged into it,
-so a batch that is retried after a stop skips the buckets it had already reached: no row is
-lost or counted twice.  No streaming state or watermark is kept, so rows arriving days late
-still count.
+added to a :class:`~cohortflow.streaming.parts.StreamTable`, which counts every batch exactly once
+however often it is retried.  No watermark is set, so rows arriving days late still count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,41 +19,19 @@ from cohortflow.functions.numeric import from_micros, positive, sum_micros
 from cohortflow.functions.time import clock_hour, hour_offset
 from cohortflow.operators import injury, series as se
 from cohortflow.sources.schemas import INPUT_SCHEMAS
-from cohortflow.sources.storage import file_listing
-
-BUCKETS = 32
-
-URINE_KEYS, URINE_TOTALS = ["icustay_id", "los_icu_hour"], {"urine_micro": sum_micros}
-CREATININE_TOTALS = {"creatinine_micro": F.sum, "n_draws": F.sum}
-FIRST_TIMES = {"has_null": F.max, "min_time": F.min}
-FIRST_STORED = {"first_store": F.min}
-DRAW_KEYS, DRAW_EXTREMES = ["hadm_id", "charttime"], {"high": F.max, "low": F.min}
-ALERT_KEYS, FIRST_ALERT = ["icustay_id", "level"], {"alert": F.min}
-
-
-def merge_batch(partial: DataFrame, batch_id: int, table_dir: str, keys: list[str], totals: dict[str, Callable[[str], Column]]) -> None:
-    """Merge one batch's partial results into the table at ``table_dir``; a repeated call changes nothing."""
-    spark = partial.sparkSession
-    incoming_dir = f"{table_dir}-incoming/batch_id={batch_id}"
-    partial.withColumn("bucket", F.pmod(F.xxhash64(keys[0]), F.lit(BUCKETS)).cast("int")).write.mode("overwrite").parquet(incoming_dir)
-    new = spark.read.parquet(incoming_dir)
-    if file_listing(spark, table_dir):
-        current = spark.read.parquet(table_dir)
-        merged = F.broadcast(current.where(F.col("last_batch") >= batch_id).select("bucket").distinct())
-        new = new.join(merged, "bucket", "left_anti")
-        touched = F.broadcast(new.select("bucket").distinct())
-        new = new.unionByName(current.drop("last_batch").join(touched, "bucket", "left_semi"))
-    rows = new.groupBy("bucket", *keys).agg(*[total(F.col(name)).alias(name) for name, total in totals.items()])
-    (
-        rows.withColumn("last_batch", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_dir)
-    )
+from cohortflow.streaming.parts import StreamTable
+
+STAY_HOUR = ("icustay_id", "los_icu_hour")
+HOURLY_URINE = StreamTable(STAY_HOUR, {"urine_micro": sum_micros})
+HOURLY_CREATININE = StreamTable(STAY_HOUR, {"creatinine_micro": F.sum, "n_draws": F.sum})
+FIRST_DIALYSIS = StreamTable(("icustay_id",), {"has_null": F.max, "min_time": F.min})
+FIRST_STORED = StreamTable(STAY_HOUR, {"first_store": F.min})
+EMITTED = StreamTable(("icustay_id",), {"eligible_at": F.min, "batch_id": F.min})
+DRAWS = StreamTable(("hadm_id", "charttime"), {"high": F.max, "low": F.min})
+ALERTS = StreamTable(("icustay_id", "level"), {"alert": F.min})
 
 
-def _start(
+def start_stream(
     spark: SparkSession,
     table: str,
     events_dir: str,
@@ -64,6 +39,7 @@ def _start(
     merge: Callable[[DataFrame, int], None],
     max_files_per_trigger: int | None,
 ) -> StreamingQuery:
+    """Merge the files of ``table`` present in ``events_dir``, batch by batch, from where the checkpoint stands."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -90,19 +66,19 @@ def start_hourly_urine(
     known stays, summed per stay and ICU hour in micro-units.
     """
     origin = stays.select("icustay_id", "intime")
-    return _start(
+    return start_stream(
         spark,
         "urineoutput",
         events_dir,
         checkpoint_dir,
-        lambda batch, n: merge_batch(se.hourly_urine_micro(batch, origin), n, table_dir, URINE_KEYS, URINE_TOTALS),
+        lambda batch, n: HOURLY_URINE.add(se.hourly_urine_micro(batch, origin), n, table_dir),
         max_files_per_trigger,
     )
 
 
 def hourly_urine_result(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current hourly urine per stay and ICU hour (NULL hour its own group)."""
-    return spark.read.parquet(table_dir).select(
+    return HOURLY_URINE.rows(spark, table_dir).select(
         "icustay_id", F.col("los_icu_hour").cast("long"), from_micros(F.col("urine_micro")).alias("urineout")
     )
 
@@ -126,19 +102,19 @@ def start_first_dialysis(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Process the dialysis charting files present in ``events_dir`` into the table of first times."""
-    return _start(
+    return start_stream(
         spark,
         "pivoted_rrt",
         events_dir,
         checkpoint_dir,
-        lambda batch, n: merge_batch(_first_time_partial(batch), n, table_dir, ["icustay_id"], FIRST_TIMES),
+        lambda batch, n: FIRST_DIALYSIS.add(_first_time_partial(batch), n, table_dir),
         max_files_per_trigger,
     )
 
 
 def first_dialysis_result(spark: SparkSession, table_dir: str, stays: DataFrame) -> DataFrame:
     """Current first dialysis time (NULL counting as earliest) and hour offset of each known stay."""
-    merged = spark.read.parquet(table_dir).select(
+    merged = FIRST_DIALYSIS.rows(spark, table_dir).select(
         "icustay_id", F.when(F.col("has_null") == 0, F.col("min_time")).alias("first_charttime")
     )
     return merged.join(stays.select("icustay_id", "intime"), "icustay_id").select(
@@ -163,19 +139,19 @@ def start_hourly_creatinine(
     count per stay and ICU hour.
     """
     origin = stays.select("hadm_id", "icustay_id", "intime")
-    return _start(
+    return start_stream(
         spark,
         "pivoted_lab",
         events_dir,
         checkpoint_dir,
-        lambda batch, n: merge_batch(se.hourly_creatinine_micro(batch, origin), n, table_dir, URINE_KEYS, CREATININE_TOTALS),
+        lambda batch, n: HOURLY_CREATININE.add(se.hourly_creatinine_micro(batch, origin), n, table_dir),
         max_files_per_trigger,
     )
 
 
 def hourly_creatinine_result(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current hourly mean creatinine and draw count per stay and ICU hour."""
-    return spark.read.parquet(table_dir).select(
+    return HOURLY_CREATININE.rows(spark, table_dir).select(
         "icustay_id",
         F.col("los_icu_hour").cast("long"),
         from_micros(F.col("creatinine_micro"), F.col("n_draws")).alias("creatinine"),
@@ -207,26 +183,31 @@ def start_urine_eligibility(
     table; after each batch the stays that have become eligible are added to ``<table_dir>-eligible``.
     """
     origin = stays.select("icustay_id", "intime")
+    emitted_dir = f"{table_dir}-eligible"
 
     def merge(batch: DataFrame, n: int) -> None:
-        merge_batch(_first_stored(batch, origin), n, table_dir, URINE_KEYS, FIRST_STORED)
-        emitted_dir = f"{table_dir}-eligible"
-        touched = spark.read.parquet(f"{table_dir}-incoming/batch_id={n}").select("icustay_id").distinct()
-        found = _eligible(spark.read.parquet(table_dir).join(touched, "icustay_id", "left_semi")).where("eligible_at is not null")
-        if file_listing(spark, emitted_dir):
-            found = found.join(spark.read.parquet(emitted_dir).where(F.col("batch_id") != n), "icustay_id", "left_anti")
-        found.write.mode("overwrite").parquet(f"{emitted_dir}/batch_id={n}")
+        FIRST_STORED.add(_first_stored(batch, origin), n, table_dir)
+        touched = FIRST_STORED.rows(spark, table_dir, n, n + 1).select("icustay_id").distinct()
+        found = _eligible(FIRST_STORED.rows(spark, table_dir, 0, n + 1).join(touched, "icustay_id", "left_semi"))
+        if n:
+            found = found.join(EMITTED.rows(spark, emitted_dir, 0, n), "icustay_id", "left_anti")
+        EMITTED.add(found.withColumn("batch_id", F.lit(n).cast("long")), n, emitted_dir)
+
+    return start_stream(spark, "urineoutput", events_dir, checkpoint_dir, merge, max_files_per_trigger)
 
-    return _start(spark, "urineoutput", events_dir, checkpoint_dir, merge, max_files_per_trigger)
+
+def emitted_stays(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each stay once, with the batch after which it was eligible and ``eligible_at`` as known then."""
+    return EMITTED.rows(spark, f"{table_dir}-eligible")
 
 
 def urine_eligibility_result(spark: SparkSession, table_dir: str) -> DataFrame:
     """Eligible stays by all charts read so far.
 
     When files arrive out of order, ``eligible_at`` may be earlier here than in the row emitted
-    for the stay, and it is NULL where only charts without a storetime make the stay eligible.
+    for the stay.  It is NULL where only charts without a storetime make the stay eligible.
     """
-    return _eligible(spark.read.parquet(table_dir))
+    return _eligible(FIRST_STORED.rows(spark, table_dir))
 
 
 def _eligible(hours: DataFrame, after_hour: int = -24, min_hours: int = 2) -> DataFrame:
@@ -266,7 +247,7 @@ def _alerts(draws: DataFrame, stays: DataFrame) -> DataFrame:
             F.explode(F.sequence(F.lit(1).cast("long"), "stage")).alias("level"),
             F.struct("charttime", (-F.col("creatinine")).alias("minus_creatinine")).alias("alert"),
         )
-        .groupBy(*ALERT_KEYS)
+        .groupBy("icustay_id", "level")
         .agg(F.min("alert").alias("alert"))
     )
 
@@ -288,22 +269,16 @@ def start_injury_alerts(
     draws_dir = f"{table_dir}-draws"
 
     def merge(batch: DataFrame, n: int) -> None:
-        merge_batch(injury.draw_extremes(batch), n, draws_dir, DRAW_KEYS, DRAW_EXTREMES)
-        touched = spark.read.parquet(f"{draws_dir}-incoming/batch_id={n}").select("hadm_id").distinct()
-        draws = _stored(spark, draws_dir, "hadm_id long, charttime timestamp_ntz, high long, low long")
-        merge_batch(_alerts(draws.join(touched, "hadm_id", "left_semi"), stays), n, table_dir, ALERT_KEYS, FIRST_ALERT)
-
-    return _start(spark, "pivoted_lab", events_dir, checkpoint_dir, merge, max_files_per_trigger)
-
+        DRAWS.add(injury.draw_extremes(batch), n, draws_dir)
+        touched = DRAWS.rows(spark, draws_dir, n, n + 1).select("hadm_id").distinct()
+        draws = DRAWS.rows(spark, draws_dir, 0, n + 1).join(touched, "hadm_id", "left_semi")
+        ALERTS.add(_alerts(draws, stays), n, table_dir)
 
-def _stored(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """A table that may have no rows yet, and so no files that tell its columns."""
-    return spark.read.schema(schema).parquet(table_dir)
+    return start_stream(spark, "pivoted_lab", events_dir, checkpoint_dir, merge, max_files_per_trigger)
 
 
 def injury_alerts_result(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current alerts: icustay_id, level, first_charttime and the creatinine of that draw."""
-    alerts = _stored(spark, table_dir, "icustay_id long, level long, alert struct<charttime:timestamp_ntz,minus_creatinine:double>")
-    return alerts.select(
+    return ALERTS.rows(spark, table_dir).select(
         "icustay_id", "level", F.col("alert.charttime").alias("first_charttime"), (-F.col("alert.minus_creatinine")).alias("creatinine")
     )
