@@ -9,7 +9,11 @@ format and gets a keyed digest.
 
 Phone numbers are found in international form and as written within North America,
 France, Germany, Spain and Britain; dates in figures, in any usual order.  Dates with
-the month's name stay, and so do ten digits in a row that don't begin with 0.
+the month's name stay, and so do ten digits in a row that don't begin with 0.  Forms that
+other numbers share count only after a word that says what they are: three groups of three
+digits after one for a phone, and dates such as 10.04.12 after one for a date.  Long
+numbers count as cards if they begin like one and pass its check digit; codes of goods
+and books stay.
 
 Only SQL functions are used.
 """
@@ -24,18 +28,33 @@ from pyspark.sql import functions as F
 KEY_SETTING = "cohortflow.pseudonym.key"
 ROUNDS = 8
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:1[89]|20)[0-9]{2}"
 _DAY_2, _MONTH_2 = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])"
+_DATE_WORD = r"(?<=(?iu:\b(?:date|dated|born|birth|dob|on|since|née?|naissance|le|geb|geboren|geburtsdatum|datum|am|vom|nacid[oa]|nacimiento|fecha|el)[ :.]{1,3}))"
+_PHONE_WORD = r"(?<=(?iu:\b(?:phone|call|mobile|fax|tel|tél|téléphone|telefon|telefonnummer|handy|portable|teléfono|móvil|whatsapp)[ :.]{1,3}))"
+
+
+def _any_of(forms: list[str]) -> str:
+    return "(?:" + "|".join(forms) + ")"
+
+
+def _short_dates(year: str) -> str:
+    return _any_of([rf"{_DAY_2}\.{_MONTH_2}\.{year}", f"{_DAY_2}/{_MONTH_2}/{year}", f"{_MONTH_2}/{_DAY_2}/{year}"])
+
+
+#: A year after 31 can't be taken for a day, nor a date with it for the number of a release.
+_SHORT_DATE = _short_dates("[0-9]{2}")
 DATE = "|".join([
     rf"(?<![0-9A-Za-z.-]){_YEAR}-{_MONTH_2}-{_DAY_2}(?![0-9A-Za-z-])",
     rf"(?<![0-9A-Za-z./])(?:{_YEAR}/{_MONTH}/{_DAY}|{_YEAR}\.{_MONTH}\.{_DAY}|{_DAY}\.{_MONTH}\.{_YEAR}|{_DAY}/{_MONTH}/{_YEAR}|{_MONTH}/{_DAY}/{_YEAR}"
-    rf"|{_DAY_2}\.{_MONTH_2}\.[0-9]{{2}}|{_DAY_2}/{_MONTH_2}/[0-9]{{2}}|{_MONTH_2}/{_DAY_2}/[0-9]{{2}})(?![0-9A-Za-z]|[./][0-9])",
+    rf"|{_short_dates('(?:3[2-9]|[4-9][0-9])')}|{_DATE_WORD}{_SHORT_DATE})(?![0-9A-Za-z]|[./][0-9])",
     rf"(?<![0-9A-Za-z./-])(?:{_DAY}-{_MONTH}|{_MONTH}-{_DAY})-{_YEAR}(?![0-9A-Za-z]|-[0-9])",
 ])
 IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 _ABROAD = r"(?:\+|(?<![.,-])00)[0-9]{1,3}[ .-]?(?:\(0\)[ .-]?)?"
-PHONE = "(?<![0-9A-Za-z+])(?:" + "|".join([
+_THREES = r"[6-9][0-9]{2}(?:[ -][0-9]{3}){2}"  # 612 345 678, but also 750 000 000
+PHONE = "(?<![0-9A-Za-z+])" + _any_of([
     r"\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}",
     _ABROAD + r"[0-9](?:[ .-]?[0-9]{2}){4}",  # +33 6 12 34 56 78
     _ABROAD + r"[0-9][ .-][0-9]{3,4}[ .-][0-9]{2,4}(?:[ .-][0-9]{2})?",  # +61 2 5550 0123
@@ -44,10 +63,11 @@ PHONE = "(?<![0-9A-Za-z+])(?:" + "|".join([
     r"[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}",
     r"0[1-9](?:[ .-][0-9]{2}){4}|(?<!ISBN.{0,5})0[1-9][0-9]{8}",  # 06 12 34 56 78
     r"\(?0[1-9][0-9]{1,3}\)?(?: ?[/-] ?| )(?:[0-9]{5,8}(?:-[0-9]{1,4})?|[0-9]{3,4}(?:[ -][0-9]{2,4}){1,2})",  # 030 12345678
-    r"[6-9][0-9]{2}(?:(?:[ .-][0-9]{2}){3}|(?:[ -][0-9]{3}){2})|[89][0-9][ .-][0-9]{3}(?:[ .-][0-9]{2}){2}",  # 612 34 56 78
-]) + ")(?![0-9A-Za-z])"
+    r"[6-9][0-9]{2}(?:[ .-][0-9]{2}){3}|[89][0-9][ .-][0-9]{3}(?:[ .-][0-9]{2}){2}",  # 612 34 56 78
+    _PHONE_WORD + _THREES,
+]) + "(?![0-9A-Za-z])"
 SOCIAL = r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])"
-CARD = r"(?<![0-9A-Za-z.-])[0-9]{4}(?:(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}|[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9A-Za-z-])"
+CARD = r"(?<![0-9A-Za-z.-])[2-6][0-9]{3}(?:(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}|[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9A-Za-z-])"
 PERSONAL = "|".join([EMAIL, DATE, IP, SOCIAL, PHONE, CARD])
 
 #: First day and number of 365-day spans that dates are permuted among, by the digits of their year.
@@ -97,6 +117,13 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, d: total + F.coalesce(d, F.lit(0)))
 
 
+def is_card(digits: Column) -> Column:
+    """Whether a number passes the check digit of cards and isn't a code of 13 digits for goods or books."""
+    weighed = F.transform(F.split(digits, ""), lambda d, i: F.coalesce(d.cast("int"), F.lit(0)) * F.when(i % 2 == 0, 1).otherwise(3))
+    goods = (F.length(digits) == 13) & (F.aggregate(weighed, F.lit(0), lambda total, d: total + d) % 10 == 0)
+    return (F.length(digits) >= 13) & (luhn_sum(digits) % 10 == 0) & ~goods
+
+
 def _with_digits(form: Column, digits: Column) -> Column:
     """``form`` with its digits replaced in turn; all else stays in place."""
     marks = F.split(form, "")
@@ -112,15 +139,16 @@ def _with_digits(form: Column, digits: Column) -> Column:
     return done["text"]
 
 
-def _number(value: Column, key: str) -> Column:
+def _card(value: Column, key: str) -> Column:
+    """Another card number in the same form; numbers that aren't cards stay."""
+
     def of(digits: Column) -> Column:
         body = F.substring(digits, F.lit(1), F.length(digits) - 1)
         checked = _let(
             permuted_digits(body, key, "card"),
             lambda new: F.concat(new, ((F.lit(10) - luhn_sum(F.concat(new, F.lit("0"))) % 10) % 10).cast("string")),
         )
-        card = (F.length(digits) >= 13) & (luhn_sum(digits) % 10 == 0)
-        return _with_digits(value, F.when(card, checked).otherwise(permuted_digits(digits, key, "number")))
+        return F.when(is_card(digits), _with_digits(value, checked)).otherwise(value)
 
     return _let(F.regexp_replace(value, "[^0-9]", ""), of)
 
@@ -201,11 +229,11 @@ def pseudonym(value: Column, key: str) -> Column:
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (
         F.when(value.contains("@"), _email(value, key))
-        .when(whole(DATE), _date(value, key))
+        .when(whole(f"{DATE}|{_SHORT_DATE}"), _date(value, key))
         .when(whole(IP), _ip(value, key))
         .when(whole(SOCIAL), _with_digits(value, permuted_digits(F.regexp_replace(value, "-", ""), key, "social")))
-        .when(whole(PHONE), _phone(value, key))
-        .otherwise(_number(value, key))
+        .when(whole(f"{PHONE}|{_THREES}"), _phone(value, key))
+        .otherwise(_card(value, key))
     )
 
 
@@ -218,19 +246,25 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     found = F.regexp_extract_all(F.col("text"), F.lit(PERSONAL), F.lit(0))
 
     def rebuilt(values: Column) -> Column:
-        new = F.transform(values, lambda v: pseudonym(v, key))
         between = F.split(F.col("text"), PERSONAL, -1)
-        text = _let(new, lambda own: F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(own, i), F.lit("")))), ""))
-        return F.struct(
-            F.when(F.size(values) > 0, text).otherwise(F.col("text")).alias("text"),
-            F.when(F.size(values) > 0, F.size(values)).otherwise(0).alias("n"),
-        )
 
-    done = docs.withColumn("_rebuilt", _let(found, rebuilt))
-    columns = {"text": F.col("_rebuilt.text"), "n_replaced": F.col("_rebuilt.n")}
+        def joined(new: Column) -> Column:
+            changed = F.aggregate(F.zip_with(values, new, lambda a, b: (a != b).cast("int")), F.lit(0), lambda total, one: total + one)
+            text = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(new, i), F.lit("")))), "")
+            return F.struct(text.alias("text"), changed.alias("n"))
+
+        own = _let(F.transform(values, lambda v: pseudonym(v, key)), joined)
+        return F.when(F.size(values) > 0, own).otherwise(F.struct(F.col("text").alias("text"), F.lit(0).alias("n")))
+
+    place = "_rebuilt"
+    while place in (name.lower() for name in docs.columns):
+        place = f"_{place}"
+    done = docs.withColumn(place, _let(found, rebuilt))
+    text = F.col(f"{place}.text")
+    columns = {"text": text, "n_replaced": F.col(f"{place}.n")}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.char_length(F.col("_rebuilt.text")).cast(docs.schema["n_chars"].dataType)
-    return done.withColumns(columns).drop("_rebuilt")
+        columns["n_chars"] = F.char_length(text).cast(docs.schema["n_chars"].dataType)
+    return done.withColumns(columns).drop(place)
 
 
 def session_key(spark: SparkSession) -> str:

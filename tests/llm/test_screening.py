@@ -9,7 +9,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from cohortflow.llm import decontamination as dc, packing, pii, secret_scan, toxicity
+from cohortflow.llm import decontamination as dc, pii, secret_scan, toxicity
+from cohortflow.llm.vocabulary import tokenizer_file
 
 
 def test_grammar_weighs_clauses_by_context():
@@ -119,6 +120,29 @@ def test_pseudonyms_of_values_in_other_written_forms(spark):
     assert by["+33 6 12 34 56 78"].startswith("+33 ") and by["06 12 34 56 78"].startswith("0")
 
 
+def test_numbers_that_name_nobody_stay(spark):
+    # All values are made up for this test.
+    kept = [
+        "750 000 000 habitants", "ISBN 9780306406157", "4006381333931", "1704067200000", "release 10.04.12", "pages 612-613-614", "order 4000123412341235",
+        "7068516892505468",
+    ]
+    replaced = ["Tel. 612 345 678", "born 10.04.12", "4111111111111111", "4111 1111 1111 1111"]
+    docs = spark.createDataFrame([(i, v, 7) for i, v in enumerate(kept + replaced)], "doc_id long, text string, _rebuilt int")
+    rows = pii.pseudonymize(docs, "key").orderBy("doc_id").collect()
+    assert [r["text"] for r in rows[: len(kept)]] == kept
+    assert [r["n_replaced"] for r in rows] == [0] * len(kept) + [1] * len(replaced)
+    assert all(r["text"] != v for r, v in zip(rows[len(kept) :], replaced)) and rows[0]["_rebuilt"] == 7
+
+
+def test_very_long_repetitions_pass_through_every_pattern(spark):
+    # Made-up texts that repeat what the patterns repeat.
+    units = ["a@b" + ".c" * 5000, "a." * 5000 + "@", "a@" * 5000, "a@b-" * 5000, "1" * 20000, "1 " * 9000, "12." * 9000, "1.2.3.4." * 4000, "2020-" * 5000]
+    units += ["+1 " * 5000, "06 12 " * 5000, "(030) " * 5000, "4111 " * 5000, "31/12/" * 5000, "tel " * 5000, "612 " * 9000, "0" * 20000, "é@" * 5000]
+    docs = spark.createDataFrame(list(enumerate(units)), "doc_id long, text string")
+    rows = pii.pseudonymize(docs, "key").orderBy("doc_id").collect()
+    assert len(rows) == len(units) and rows[0]["text"].endswith("@b" + ".c" * 5000) and rows[0]["n_replaced"] == 1
+
+
 def test_dates_never_share_a_pseudonym(spark):
     days = spark.range(3000).select(F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
     forms = [days.select(F.date_format("day", form).alias("old")) for form in ("dd/MM/yyyy", "MM/dd/yyyy")]
@@ -137,7 +161,7 @@ def test_forest_tells_secrets_from_look_alikes(spark):
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(120)]
     findings = [(k, 'token = "', '"', 1) for k in keys[:60]] + [(k, "commit ", " ", 0) for k in keys[60:]]
     findings += [("documentation" + "station" * (i % 3 + 1), " ", " ", 0) for i in range(60)]
-    ranks = packing.default_ranks_file()
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     model = secret_scan.fit(spark.createDataFrame(findings, "value string, before string, after string, label int"), ranks)
     secret = hashlib.sha1(b"held out").hexdigest()
     texts = [f'set token = "{secret}" now', f"see commit {secret} now", "internationalization everywhere", None, ""]
