@@ -14,8 +14,6 @@ work on these runs; Spark ranks the pieces and places each one.
 
 from __future__ import annotations
 
-import base64
-import os
 import re
 import zlib
 from array import array
@@ -29,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.llm.storage import saved
+from cohortflow.llm.vocabulary import read_byte_vocabulary, tokenizer_file
 
 END_OF_TEXT = 2
 CACHED_WORDS = 400_000
@@ -40,20 +39,30 @@ _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 
 class WordTokenizer:
-    """Byte-level BPE ids as little-endian 32-bit bytes, remembered for each word."""
+    """Byte-level BPE ids as little-endian 32-bit bytes, remembered for each word.
 
-    def __init__(self, ranks_file: str):
+    The strings of added tokens, such as ``<|endoftext|>``, become these tokens where a text holds
+    them, unless they are to count as ``plain`` text.
+    """
+
+    def __init__(self, vocabulary_file: str, plain: bool = False):
         import tiktoken
 
-        with open(ranks_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        ranks, added = read_byte_vocabulary(vocabulary_file)
         self._encoding = tiktoken.Encoding("corpus", pat_str=UNITS, mergeable_ranks=ranks, special_tokens={})
         self._words: dict[str, bytes] = {}
+        self._added = {} if plain else {text: array("I", [n]).tobytes() for text, n in added.items()}
+        self._marks = re.compile("(" + "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) + ")") if self._added else None
 
     def _encode(self, text: str) -> bytes:
         return array("I", self._encoding.encode_ordinary(text)).tobytes()
 
     def ids(self, text: str) -> bytes:
+        if self._marks and self._marks.search(text):
+            return b"".join(self._added[part] if i % 2 else self._between(part) for i, part in enumerate(self._marks.split(text)))
+        return self._between(text)
+
+    def _between(self, text: str) -> bytes:
         if not text:
             return b""
         if _INNER_SPACE.search(text):
@@ -79,7 +88,7 @@ def cut(n_ids: int, sequence_length: int) -> list[tuple[int, int]]:
     return [(start, min(first if start == 0 else sequence_length, n_ids)) for start in starts]
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, sequence_length: int = 1024, keep_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary_file: str, sequence_length: int = 1024, keep_ids: bool = False) -> DataFrame:
     """The pieces of each document, ranked among those of equal length in the same partition.
 
     A null text counts as empty and gives one piece that holds the end id alone.
@@ -100,7 +109,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, sequence_length: int = 1024,
     end = array("I", [END_OF_TEXT]).tobytes()
 
     def tokenize(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(ranks_file)
+        tokenizer = WordTokenizer(vocabulary_file)
         part = TaskContext.get().partitionId()
         ranks = [0] * (sequence_length + 1)
         for batch in batches:
@@ -163,7 +172,7 @@ def best_fit_plan(counts: dict[int, int], sequence_length: int) -> list[tuple[in
     return plan
 
 
-def pack(docs: DataFrame, ranks_file: str, sequence_length: int = 1024, keep_ids: bool = False) -> DataFrame:
+def pack(docs: DataFrame, vocabulary_file: str, sequence_length: int = 1024, keep_ids: bool = False) -> DataFrame:
     """A place for each piece of each document in sequences of at most ``sequence_length`` tokens.
 
     Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset, and
@@ -171,7 +180,7 @@ def pack(docs: DataFrame, ranks_file: str, sequence_length: int = 1024, keep_ids
     sequences; other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
-    pieces = saved(token_pieces(docs, ranks_file, sequence_length, keep_ids), "pieces")
+    pieces = saved(token_pieces(docs, vocabulary_file, sequence_length, keep_ids), "pieces")
     runs = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     runs = saved(runs.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))), "runs")
@@ -203,9 +212,9 @@ def pack(docs: DataFrame, ranks_file: str, sequence_length: int = 1024, keep_ids
 
 def packed_documents(spark, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
-    return pack(spark.read.parquet(f"{sf_dir}/documents.parquet"), default_ranks_file())
+    return pack(spark.read.parquet(f"{sf_dir}/documents.parquet"), default_vocabulary())
 
 
-def default_ranks_file() -> str:
-    """The token ranks in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def default_vocabulary() -> str:
+    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return tokenizer_file("byte_bpe_50k.json")

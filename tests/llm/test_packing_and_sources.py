@@ -8,24 +8,37 @@ import zlib
 from array import array
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from cohortflow.llm import packing, vector_search as vs, warc
 
 
 def test_word_tokenizer_equals_the_plain_one():
-    tokenizer = packing.WordTokenizer(packing.default_ranks_file())
+    tokenizer = packing.WordTokenizer(packing.default_vocabulary())
     rng = random.Random(2)
     for _ in range(400):
         text = "".join(rng.choice(["a", "The", "é", " ", " ", "  ", "\n", "\t", "12", "!?", "'s", " ", "日本"]) for _ in range(rng.randint(0, 25)))
         assert tokenizer.ids(text) == array("I", tokenizer._encoding.encode_ordinary(text)).tobytes(), text
 
 
+def test_ids_equal_those_of_the_tokenizers_library():
+    plain, marked = (packing.WordTokenizer(packing.default_vocabulary(), plain=p) for p in (True, False))
+    library = Tokenizer.from_file(packing.default_vocabulary())
+    rng = random.Random(3)
+    pieces = ["<|endoftext|>", "<|endoftext", "|>", "a", "The", "é", " ", "  ", "\n", "12", "!?", "'s", "日本", "\u00a0", "\u200b"]
+    texts = ["", "<|endoftext|>", " <|endoftext|> x", *("".join(rng.choice(pieces) for _ in range(rng.randint(0, 20))) for _ in range(2000))]
+    for tokenizer, as_text in ((plain, True), (marked, False)):
+        library.encode_special_tokens = as_text
+        for text, want in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
+            assert np.frombuffer(tokenizer.ids(text), "<u4").tolist() == want.ids, text
+
+
 def test_packing_is_gapless_and_tight(spark):
     rng = random.Random(4)
     texts = [None, "", *(" ".join(rng.choice(["one", "two", "three"]) for _ in range(rng.randint(1, 150))) for _ in range(300))]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, part int").repartition(4)
-    rows = packing.pack(docs, packing.default_ranks_file(), 64, keep_ids=True).collect()
-    tokenizer = packing.WordTokenizer(packing.default_ranks_file())
+    rows = packing.pack(docs, packing.default_vocabulary(), 64, keep_ids=True).collect()
+    tokenizer = packing.WordTokenizer(packing.default_vocabulary())
     by_doc, by_sequence = {}, {}
     for r in sorted(rows, key=lambda r: r["piece"]):
         by_doc[r["doc_id"]] = by_doc.get(r["doc_id"], b"") + bytes(r["ids"])
