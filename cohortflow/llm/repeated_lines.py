@@ -87,7 +87,7 @@ def _digests(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Place and digest of each unit, whatever its case, punctuation and spacing; short ones count with the unit before."""
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+        for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"], strict=True):
             before = ""
             for place, unit in enumerate(units(text or "")):
                 words = _WORDS.findall(unit.lower())
@@ -95,9 +95,9 @@ def _digests(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if len(words) < LEAST_WORDS:
                     content = f"{before}\n{content}" if before and words else ""
                 if content:
-                    rows.append((doc_id, place, hashlib.blake2b(content.encode(), digest_size=16).digest()))
+                    rows.append((doc_id, version, place, hashlib.blake2b(content.encode(), digest_size=16).digest()))
                 before = content
-        yield pd.DataFrame(rows, columns=["doc_id", "place", "digest"])
+        yield pd.DataFrame(rows, columns=["doc_id", "version", "place", "digest"])
 
 
 @F.pandas_udf(T.StructType().add("text", "string").add("removed", _SPANS))
@@ -122,22 +122,23 @@ def _without(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``removed`` (start and length in characters of the original) and ``n_removed``.
 
-    A null text stays null.  Rows that repeat a doc_id count as one document.
+    A null text stays null.  Rows that repeat a doc_id and its text count as one document.  Of
+    different texts under one doc_id each is a document of its own, and loses only what repeats.
     """
-    fields = T.StructType([docs.schema["doc_id"], T.StructField("place", T.IntegerType()), T.StructField("digest", T.BinaryType())])
-    found = saved(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInPandas(_digests, fields), "units")
-    first = F.min(F.struct("doc_id", "place"))
-    repeated = saved(found.groupBy("digest").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-units")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    fields = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string("version long, place int, digest binary").fields])
+    found = saved(docs.where(F.col("doc_id").isNotNull()).mapInPandas(_digests, fields), "units")
+    unit = F.struct("doc_id", "version", "place")
+    repeated = saved(found.groupBy("digest").agg(F.min(unit).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-units")
     removed = (
         found.join(repeated, "digest")
-        .where(F.struct("doc_id", "place") != F.col("first"))
-        .groupBy("doc_id")
+        .where(unit != F.col("first"))
+        .groupBy("doc_id", "version")
         .agg(F.collect_set("place").alias("gone"))
     )
     changed = F.when(F.col("gone").isNotNull(), F.col("text"))  # other texts needn't leave the JVM
     return (
-        docs.select("doc_id", "text")
-        .join(removed, "doc_id", "left")
+        docs.join(removed, ["doc_id", "version"], "left")
         .withColumn("done", _without(changed, "gone"))
         .select(
             "doc_id",
