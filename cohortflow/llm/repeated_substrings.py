@@ -88,7 +88,8 @@ class Passages:
             new = np.ones(len(start), bool)
             new[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])
             at = np.flatnonzero(new)
-            content = np.add.reduceat(whole, at) if len(at) else whole
+            step = (np.arange(len(start)) - np.repeat(at, np.diff(at, append=len(start)))).astype(_U)  # the order of windows counts
+            content = np.add.reduceat(_mixed(whole + step * _D), at) if len(at) else whole
             parts.append((doc[at], start[at] - np.append(0, ends)[doc[at]], np.diff(at, append=len(start)), anchor[at], content))
         self.doc, self.start, self.count, self.anchor, self.content = (np.concatenate(x) for x in zip(*parts, strict=True))
 
@@ -99,9 +100,8 @@ class Passages:
         np.minimum.at(first, which, self.doc)
         np.maximum.at(last, which, self.doc)
         found = first < last
-        for r, at in enumerate(_by_range(anchors, ranges)):
-            if len(at):
-                found[at] |= _bits(answers[r], len(at))
+        for r, at in _by_range(anchors, ranges):
+            found[at] |= _bits(answers[r], len(at))
         return found[which]
 
     def different(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,11 +122,12 @@ def _bits(packed: bytes, n: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(packed, np.uint8), count=n).astype(bool)
 
 
-def _by_range(anchors: np.ndarray, ranges: int) -> list[np.ndarray]:
-    """Places of the anchors of each range."""
+def _by_range(anchors: np.ndarray, ranges: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each range that has anchors here, with their places."""
     own = (anchors % _U(ranges)).astype(np.int64)
     order = np.argsort(own, kind="stable")
-    return np.split(order, np.searchsorted(own[order], np.arange(1, ranges)))
+    new = np.flatnonzero(np.diff(own[order], prepend=-1))
+    return zip(own[order[new]].tolist(), np.split(order, new[1:]), strict=True) if len(own) else iter(())
 
 
 def _flat(start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -158,7 +159,7 @@ def without_repeated_substrings(docs: DataFrame) -> DataFrame:
     def report(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         anchors = np.unique(Passages(rows).anchor)
         short = (anchors >> _U(32)).astype(np.uint32)  # few in a range; windows decide later
-        return _rows([(r, key[0], short[at].tobytes()) for r, at in enumerate(_by_range(anchors, n)) if len(at)], ANCHORS)
+        return _rows([(r, key[0], short[at].tobytes()) for r, at in _by_range(anchors, n)], ANCHORS)
 
     def share(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         own = [np.frombuffer(a, np.uint32) for a in rows["anchors"]]
@@ -171,11 +172,10 @@ def without_repeated_substrings(docs: DataFrame) -> DataFrame:
         passages = Passages(rows)
         first, _ = passages.different(np.flatnonzero(passages.shared(_answers(answers, "anchors"), n)))
         sent = []
-        for r, at in enumerate(_by_range(passages.anchor[first], n)):
+        for r, at in _by_range(passages.anchor[first], n):
             own = first[at]
-            if len(own):
-                ids = passages.ids[passages.doc[own]].astype(np.int64)
-                sent.append((r, key[0], passages.bytes_of(own), passages.count[own].astype(np.int64).tobytes(), ids.tobytes()))
+            ids = passages.ids[passages.doc[own]].astype(np.int64)
+            sent.append((r, key[0], passages.bytes_of(own), passages.count[own].astype(np.int64).tobytes(), ids.tobytes()))
         return _rows(sent, TEXTS)
 
     def find(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -200,9 +200,8 @@ def without_repeated_substrings(docs: DataFrame) -> DataFrame:
         place = np.cumsum(count) - count
         earlier = np.zeros(int(count.sum()), bool)
         windows = _answers(answers, "windows")
-        for r, at in enumerate(_by_range(passages.anchor[first], n)):
-            if len(at):
-                earlier[_flat(place[at], count[at])] = _bits(windows[r], int(count[at].sum()))
+        for r, at in _by_range(passages.anchor[first], n):
+            earlier[_flat(place[at], count[at])] = _bits(windows[r], int(count[at].sum()))
         ends = np.cumsum([len(t) for t in passages.texts])
         begins = ends - [len(t) for t in passages.texts]
         marks = np.zeros(int(ends[-1]) + SPAN, np.int32)

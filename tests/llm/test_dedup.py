@@ -34,8 +34,8 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "a", "b", "c") for i, t in texts.items()], SCHEMA).repartition(5)
 
 
-def test_substrings_match_brute_force(docs, texts, monkeypatch):
-    monkeypatch.setattr(rs, "BLOCK_BYTES", 20_000)  # several blocks
+def kept_bytes(texts: dict[int, str | None]) -> dict[int, bytes]:
+    """What no 50-byte string of an earlier document covers."""
     seen, want = {}, {}
     for doc_id, text in sorted(texts.items()):
         data = (text or "").encode()
@@ -46,11 +46,28 @@ def test_substrings_match_brute_force(docs, texts, monkeypatch):
                 gone[i : i + 50] = b"\1" * 50
         seen.update(dict.fromkeys(windows))
         want[doc_id] = bytes(c for c, g in zip(data, gone, strict=True) if not g)
+    return want
+
+
+def test_substrings_match_brute_force(docs, texts, monkeypatch):
+    monkeypatch.setattr(rs, "BLOCK_BYTES", 20_000)  # several blocks
     rows = rs.without_repeated_substrings(docs).collect()
-    assert {r["doc_id"]: bytes(r["text"]) for r in rows} == want
+    assert {r["doc_id"]: bytes(r["text"]) for r in rows} == kept_bytes(texts)
     assert all(r["n_bytes"] - sum(x["length"] for x in r["removed"]) == len(r["text"]) for r in rows)
 
 
+def test_repeating_patterns_that_start_elsewhere_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(rs, "BLOCK_BYTES", 400)
+    rng = random.Random(8)
+    texts = {}
+    for unit in ("*-", "abc", "= =", "0123456", "é-"):
+        for _ in range(9):
+            start, n = rng.randrange(len(unit)), rng.randint(49, 130)
+            texts[len(texts)] = rng.choice(["", "x", "head of a text. "]) + (unit * 140)[start : start + n] + rng.choice(["", "y"])
+    rows = rs.without_repeated_substrings(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: bytes(r["text"]) for r in rows} == kept_bytes(texts)
+
+
 @pytest.mark.parametrize(("n_words", "percent"), [(3, 85), (5, 80)])
 def test_near_duplicates_match_brute_force(docs, texts, n_words, percent):
     sets = {}
@@ -103,6 +120,19 @@ def test_repeated_sentences_keep_their_first_place(spark):
     assert got[3]["text"] is None and got[4]["text"] == "" and got[5]["text"] == ""
 
 
+def test_texts_under_one_id_lose_only_what_repeats(spark):
+    rng = random.Random(9)
+    pool = [f"{' '.join(rng.choice(['red', 'blue', 'tall', 'old', 'new', 'calm', 'loud']) for _ in range(7))} number {i}." for i in range(30)]
+    rows = [(rng.randrange(8), " ".join(rng.choices(pool, k=rng.randint(1, 6)))) for _ in range(24)]
+    rows += [(3, None), (3, ""), (None, pool[0]), *rows[:2]]
+    result = rl.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(result) == len(rows)
+    sentences = lambda text: [s.strip() + "." for s in (text or "").split(".") if s.strip()]
+    used = {s for i, text in rows if i is not None for s in sentences(text)}
+    left = [s for r in {(r["doc_id"], r["text"]) for r in result if r["doc_id"] is not None} for s in sentences(r[1])]
+    assert sorted(left) == sorted(used)  # every sentence is kept at exactly one place
+
+
 def test_repeated_blocks_of_short_lines_are_removed(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
