@@ -18,7 +18,7 @@ TOXIC_FROM = 0.3
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a grammar learned from the labelled ones doesn't find toxic."""
     grammar = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.withColumn("_score", toxicity.score(grammar, docs["text"])).where(f"_score < {TOXIC_FROM}").drop("_score")
+    return docs.where(toxicity.score(grammar, docs["text"]) < TOXIC_FROM)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def without_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of each piece of each document in the training sequences."""
-    return packing.pack(docs, packing.default_ranks_file())
+    return packing.pack(docs, packing.default_vocabulary())
 
 
 STAGES = [
