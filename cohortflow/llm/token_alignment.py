@@ -14,6 +14,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from cohortflow.llm.packing import UNITS
 from cohortflow.llm.storage import saved
 from cohortflow.llm.vocabulary import read_byte_vocabulary, tokenizer_file
 
-CACHED_PIECES = 300_000
+CACHED_PIECES = 200_000
 LONGEST_CACHED = 64  # characters
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -45,56 +46,82 @@ class Aligner:
         self.a_bytes = {n: token for token, n in ranks.items()}
         pieces = [self._b.id_to_piece(n) for n in range(self._b.get_piece_size())]
         self.b_bytes = [bytes([int(m[1], 16)]) if (m := _BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
+        self.a_sizes = {n: len(token) for n, token in self.a_bytes.items()}
+        self.b_sizes = [len(piece) for piece in self.b_bytes]
         written = {piece: n for n, piece in reversed(list(enumerate(self.b_bytes))) if not _BYTE.fullmatch(pieces[n])}
         self.n_a = max(self.a_bytes) + 1
         #: The B token with the same bytes as each A token, or -1.
         self.same = np.array([written.get(self.a_bytes.get(n), -1) for n in range(self.n_a)], np.int64)
         self._pieces: dict[str, tuple | None] = {}
 
-    def _align(self, piece: str) -> tuple | None:
-        """Numbers of tokens and groups, the groups as text, and A and B ids of the links of a space and ``piece``."""
-        text = f" {piece}".encode()
-        a, b = self._a.encode_ordinary(f" {piece}"), self._b.encode(piece)
-        tokens_a, tokens_b = [self.a_bytes[n] for n in a], [self.b_bytes[n] for n in b]
-        if b"".join(tokens_a) != text or b"".join(tokens_b) != text:
-            return None
-        ends_a, ends_b = (np.cumsum([len(t) for t in tokens]) for tokens in (tokens_a, tokens_b))
-        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        cuts = zip(*(np.concatenate(([0], np.searchsorted(ends, common) + 1)).tolist() for ends in (ends_a, ends_b)), strict=True)
-        groups, (i, j) = [], next(cuts)
-        for k, m in cuts:
-            groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-            i, j = k, m
-        ends = np.union1d(ends_a, ends_b)  # between two ends lies the overlap of exactly one token of each
-        links = np.array(a)[np.searchsorted(ends_a, ends)], np.array(b)[np.searchsorted(ends_b, ends)]
-        return len(a), len(b), len(groups), ";".join(groups), links[0] * len(self.b_bytes) + links[1]
+    def _align(self, a: list[int], b: list[int]) -> tuple:
+        """Numbers of tokens and groups, the groups as text, and the links of two lists of ids for the same text."""
+        size_a, size_b, n_b = self.a_sizes, self.b_sizes, len(self.b_sizes)
+        groups, links = [], []
+        i = j = first_a = first_b = 0
+        end_a, end_b = size_a[a[0]], size_b[b[0]]
+        while True:
+            links.append(a[i] * n_b + b[j])
+            if end_a != end_b:
+                if end_a < end_b:
+                    i += 1
+                    end_a += size_a[a[i]]
+                else:
+                    j += 1
+                    end_b += size_b[b[j]]
+                continue
+            if i == first_a and j == first_b:
+                groups.append(f"{a[i]}|{b[j]}")
+            else:
+                groups.append(f"{','.join(map(str, a[first_a : i + 1]))}|{','.join(map(str, b[first_b : j + 1]))}")
+            i, j = i + 1, j + 1
+            if i == len(a):
+                return len(a), len(b), len(groups), ";".join(groups), links
+            first_a, first_b = i, j
+            end_a += size_a[a[i]]
+            end_b += size_b[b[j]]
+
+    def _learn(self, pieces: list[str]) -> dict[str, tuple | None]:
+        """What ``_align`` says of each piece with a space before it; None where a tokenizer changes it."""
+        found = {}
+        for piece, b in zip(pieces, self._b.encode(pieces, num_threads=1), strict=True):
+            text = f" {piece}"  # which tokens of bytes never change
+            same = b"".join([self.b_bytes[n] for n in b]) == text.encode()
+            found[piece] = self._align(self._a.encode_ordinary(text), b) if same else None
+        return found
 
     def __call__(self, text: str | None) -> tuple | None:
-        """What ``_align`` says of a whole text, with the digest of its groups, and its different links with their numbers."""
+        """Numbers of tokens and groups of a text, the digest of its groups, and its different links with their numbers."""
         if not text:
             return None
-        pieces, found = _CUT.split(text), []
+        pieces = _CUT.split(text)
+        times = Counter(pieces)
+        each = {piece: self._pieces[piece] for piece in times if piece in self._pieces}
+        new = self._learn([piece for piece in times if piece not in each])
         if len(self._pieces) > CACHED_PIECES:
             self._pieces.clear()
-        for piece in pieces:
-            if piece in self._pieces:
-                own = self._pieces[piece]
-            else:
-                own = self._align(piece)
-                if len(piece) <= LONGEST_CACHED:
-                    self._pieces[piece] = own
+        self._pieces.update((piece, own) for piece, own in new.items() if len(piece) <= LONGEST_CACHED)
+        each |= new
+        n_a, n_b, n_groups, links, sizes = 0, 0, 0, [], []
+        for piece, n in times.items():
+            own = each[piece]
             if own is None:
                 return None
-            found.append(own)
-        times = Counter(pieces)
-        each = dict(zip(pieces, found, strict=True))
-        links = np.concatenate([each[piece][4] for piece in times])
-        weight = np.repeat(list(times.values()), [len(each[piece][4]) for piece in times])
-        links, place = np.unique(links, return_inverse=True)
+            n_a, n_b, n_groups = n_a + n * own[0], n_b + n * own[1], n_groups + n * own[2]
+            links += own[4]
+            sizes.append(len(own[4]))
+        weight = np.repeat(list(times.values()), sizes)
+        links, place = np.unique(np.array(links), return_inverse=True)
         digest = hashlib.sha256()
-        for k in range(0, len(found), 10_000):
-            digest.update((";" * (k > 0) + ";".join([own[3] for own in found[k : k + 10_000]])).encode())
-        return (*(sum(own[k] for own in found) for k in range(3)), digest.hexdigest(), links, np.bincount(place, weight).astype(np.int64))
+        for k in range(0, len(pieces), 10_000):
+            digest.update((";" * (k > 0) + ";".join([each[piece][3] for piece in pieces[k : k + 10_000]])).encode())
+        return n_a, n_b, n_groups, digest.hexdigest(), links, np.bincount(place, weight).astype(np.int64)
+
+
+@lru_cache(maxsize=1)
+def aligner(byte_file: str, piece_file: str) -> Aligner:
+    """One for all tasks of a Python worker."""
+    return Aligner(byte_file, piece_file)
 
 
 def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
@@ -103,17 +130,17 @@ def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(fields).fields])
 
     def align(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = Aligner(byte_file, piece_file)
-        n_b = len(aligner.b_bytes)
+        align_text = aligner(byte_file, piece_file)
+        n_b = len(align_text.b_bytes)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                found = aligner(text)
+                found = align_text(text)
                 if found is None:
                     rows.append((doc_id, 0, 0, 0, "", b"", b"", [], []))
                     continue
                 *counts, links, times = found
-                equal = aligner.same[links // n_b] == links % n_b
+                equal = align_text.same[links // n_b] == links % n_b
                 same = (links[equal] // n_b).astype("<i4").tobytes(), times[equal].astype("<i4").tobytes()
                 rows.append((doc_id, *counts, *same, links[~equal], times[~equal]))
             yield pd.DataFrame(rows, columns=schema.names)
