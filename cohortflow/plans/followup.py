@@ -1,22 +1,21 @@
 """What became of the cohort, beside each stay's 7-day kidney-injury stage.
 
-In-hospital survival, events after discharge, and adjusted odds of dialysis or death.
+In-hospital survival, events after discharge, adjusted odds of dialysis or death, and the daily risk
+of death as stages change.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.time import elapsed_seconds, hour_offset
+from cohortflow.operators.injury import creatinine_stages
+from cohortflow.operators.regression import ridge_hazards, ridge_logistic
 from cohortflow.plans.study import Study
 
 TERMS = ["stage_1", "stage_2", "stage_3", "age_10", "male", "sofa"]
-NEWTON_STEPS = 50
 
 
 def survival_by_stage(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,37 +96,16 @@ def outcomes_after_discharge(spark: SparkSession, input_dir: str, output_dir: st
     )
 
 
-def ridge_logistic(rows: DataFrame, outcome: str, terms: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
-    """Coefficients (intercept first) and curvature of a logistic regression with half the squared coefficients as penalty.
+def _terms(stage: Column) -> list[Column]:
+    """TERMS of a row with age, gender and sofa."""
+    stages = [(stage == k).cast("int").alias(f"stage_{k}") for k in (1, 2, 3)]
+    return [*stages, (F.col("age") / 10).alias("age_10"), (F.col("gender") == "M").cast("int").alias("male"), F.col("sofa")]
 
-    Newton's method; each step reads ``rows`` once, and a task returns only the sums of
-    its gradient and curvature.  None if ``outcome`` doesn't take both values.
-    """
-    outcomes = rows.agg(F.min(outcome), F.max(outcome)).first()
-    if outcomes[0] == outcomes[1]:
-        return None
-    n = len(terms) + 1
-    penalty = np.diag([0.0] + [1.0] * len(terms))
-    beta = np.zeros(n)
-
-    def sums(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((n + 1, n))
-        for batch in batches:
-            x = np.column_stack([np.ones(len(batch)), batch[terms].to_numpy(float)])
-            p = 1 / (1 + np.exp(-x @ beta))
-            total[0] += (batch[outcome].to_numpy(float) - p) @ x
-            total[1:] += (x * (p * (1 - p))[:, None]).T @ x
-        yield pd.DataFrame({"place": range(total.size), "value": total.ravel()})
-
-    for _ in range(NEWTON_STEPS):
-        found = rows.select(outcome, *terms).mapInPandas(sums, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
-        total = found.toPandas().sort_values("place")["value"].to_numpy().reshape(n + 1, n)
-        curvature = total[1:] + penalty
-        step = np.linalg.solve(curvature, total[0] - penalty @ beta)
-        if np.abs(step).max() < 1e-9:
-            return beta, curvature
-        beta = beta + step
-    raise ArithmeticError(f"the regression didn't settle in {NEWTON_STEPS} steps")
+
+def _ratios(beta: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """Ratio of each coefficient with the ends of its 95 % interval."""
+    margin = 1.96 * np.sqrt(np.diag(np.linalg.inv(curvature)))
+    return np.exp(np.column_stack([beta, beta - margin, beta + margin]))
 
 
 def adjusted_outcome_odds(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -145,10 +123,7 @@ def adjusted_outcome_odds(spark: SparkSession, input_dir: str, output_dir: str |
         .where(stage.isNotNull() & F.col("gender").isNotNull() & F.col("sofa").isNotNull())
         .select(
             "dialysis_or_death",
-            *[(stage == k).cast("int").alias(f"stage_{k}") for k in (1, 2, 3)],
-            (F.col("age") / 10).alias("age_10"),
-            (F.col("gender") == "M").cast("int").alias("male"),
-            "sofa",
+            *_terms(stage),
         )
     )
     study.store.save(rows, "outcome_odds_rows")
@@ -159,7 +134,47 @@ def adjusted_outcome_odds(spark: SparkSession, input_dir: str, output_dir: str |
         found = [(term, n, None, None, None) for term in TERMS]
     else:
         beta, curvature = fitted
-        margin = 1.96 * np.sqrt(np.diag(np.linalg.inv(curvature)))
-        ratios = np.exp(np.column_stack([beta, beta - margin, beta + margin]))[1:]
+        ratios = _ratios(beta, curvature)[1:]
         found = [(term, n, *map(float, r)) for term, r in zip(TERMS, ratios, strict=True)]
     return spark.createDataFrame(found, "term string, n bigint, odds_ratio double, low double, high double")
+
+
+def daily_hazard_ratios(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How much each current kidney-injury stage raises the risk of death in hospital from day to day.
+
+    A stay counts on each day until discharge or death, with the stage of its latest creatinine draw by then.
+    Deaths are compared with the stays at risk on the same day, adjusted for age, sex and organ failure
+    score.  Columns: term, deaths, hazard_ratio, low, high (a 95 % interval).
+    """
+    study = Study(spark, input_dir, output_dir)
+    died = F.col("death_hosp") == 1
+    last_day = F.floor(hour_offset(F.when(died, F.col("deathtime")).otherwise(F.col("dischtime")), F.col("intime")) / 24)
+    stays = (
+        study.saved("cohort_demographics")
+        .where("death_hosp is not null and gender is not null and sofa is not null")
+        .select("icustay_id", "death_hosp", "gender", "sofa", "age")
+        .join(study.inputs.stays.select("icustay_id", "hadm_id", "intime"), "icustay_id")
+        .join(study.inputs.admissions.select("hadm_id", "deathtime", "dischtime"), "hadm_id")
+        .withColumn("last_day", last_day)
+        .where("last_day >= 1")
+    )
+    first_day = F.greatest(F.floor(F.col("los_icu_hour") / 24) + 1, F.lit(1))
+    stages = (
+        creatinine_stages(study.inputs.labs, stays.select("hadm_id", "icustay_id", "intime"))
+        .groupBy("icustay_id", first_day.alias("day"))
+        .agg(F.max(F.struct("charttime", "stage"))["stage"].alias("stage"))
+    )
+    so_far = Window.partitionBy("icustay_id").orderBy("day")
+    days = (
+        stays.withColumn("day", F.explode(F.sequence(F.lit(1).cast("long"), "last_day")))
+        .join(stages, ["icustay_id", "day"], "left")
+        .withColumn("stage", F.last("stage", ignorenulls=True).over(so_far))
+        .where("stage is not null")
+        .select("day", (died & (F.col("day") == F.col("last_day"))).cast("int").alias("died"), *_terms(F.col("stage")))
+    )
+    study.store.save(days, "days_at_risk_of_death")
+    days = study.store.load("days_at_risk_of_death")
+    deaths = days.where("died = 1").count()
+    ratios = _ratios(*ridge_hazards(days, "day", "died", TERMS))
+    found = [(term, deaths, *map(float, r)) for term, r in zip(TERMS, ratios, strict=True)]
+    return spark.createDataFrame(found, "term string, deaths bigint, hazard_ratio double, low double, high double")

@@ -1,12 +1,14 @@
-"""Predicting dialysis or death: stages learned from the outcome, and a table for daily prediction."""
+"""Predicting dialysis or death: stages learned from the outcome, a table for daily prediction, and risks."""
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.time import hour_offset
 from cohortflow.operators import evaluation as ev, features as fe, learned_stages as ls
+from cohortflow.operators.regression import ridge_logistic
 from cohortflow.plans.study import Study
 
 FOLDS = 5
@@ -141,3 +143,41 @@ def daily_risk_table(spark: SparkSession, input_dir: str, output_dir: str | None
         )
     )
     return _kept(study, table, "daily_risk_table")
+
+
+RISK_TERMS = ["day", "creatinine_last", "creatinine_ratio_max", "urine_rate_min", "no_creatinine", "no_urine"]
+
+
+def calibrated_risk(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Risk of dialysis or death within 48 hours for each stay and ICU day, as often as such days were followed by it.
+
+    A logistic regression on the other four fifths of the patients gives each row a score.  A rising
+    function fitted to all rows then turns scores into risks that match the observed rates.  Score and risk are NULL
+    if the other patients show only one outcome.
+    """
+    study = Study(spark, input_dir, output_dir)
+    fold = F.pmod("subject_id", F.lit(FOLDS)).cast("int")
+    missing = {"no_creatinine": "creatinine_last", "no_urine": "urine_rate_min"}
+    rows = _kept(
+        study,
+        daily_risk_table(spark, input_dir, output_dir)
+        .where("next_48h is not null")
+        .join(study.inputs.stays.select("icustay_id", fold.alias("fold")), "icustay_id")
+        .withColumns({name: F.col(of).isNull().cast("int") for name, of in missing.items()})
+        .fillna(0.0, ["creatinine_last", "creatinine_ratio_max", "urine_rate_min"])
+        .select("icustay_id", "day", "next_48h", "fold", *RISK_TERMS[1:]),
+        "risk_rows",
+    )
+    score = F.lit(None).cast("double")
+    for k in range(FOLDS):
+        fitted = ridge_logistic(rows.where(F.col("fold") != k), "next_48h", RISK_TERMS)
+        if fitted is not None:
+            intercept, *slopes = map(float, fitted[0])
+            z = sum((F.lit(b) * F.col(term) for b, term in zip(slopes, RISK_TERMS, strict=True)), F.lit(intercept))
+            score = F.when(F.col("fold") == k, 1 / (1 + F.exp(-z))).otherwise(score)
+    scored = _kept(study, rows.select("icustay_id", "day", "next_48h", score.alias("score")), "risk_scores")
+    known = scored.where("score is not null")
+    if known.isEmpty():
+        return scored.withColumn("risk", F.col("score"))
+    model = IsotonicRegression(featuresCol="score", labelCol="next_48h", predictionCol="risk").fit(known)
+    return model.transform(known).unionByName(scored.where("score is null").withColumn("risk", F.col("score")))
