@@ -76,7 +76,7 @@ class Aligner:
                 groups.append(f"{','.join(map(str, a[first_a : i + 1]))}|{','.join(map(str, b[first_b : j + 1]))}")
             i, j = i + 1, j + 1
             if i == len(a):
-                return len(a), len(b), len(groups), ";".join(groups), links
+                return len(a), len(b), len(groups), ";".join(groups), tuple(links)
             first_a, first_b = i, j
             end_a += size_a[a[i]]
             end_b += size_b[b[j]]
