@@ -30,10 +30,11 @@ def key_audit(df: DataFrame, table_name: str, key: str) -> DataFrame:
 
     Columns: table_name, key_column, rows, keys, null_keys, repeated_keys,
     conflicting_keys, ok.  A key is conflicting when its rows are not all
-    identical; identical copies are tolerated.
+    identical; identical copies are tolerated.  Rows are compared by a 64-bit hash, so
+    that only a number for each row is shuffled.
     """
-    row = F.struct(*df.columns)
-    differ = ~F.min(row).eqNullSafe(F.max(row))
+    row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    differ = F.min(row) != F.max(row)
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), differ.alias("_differ"))
     k = F.col(key)
     return per_key.agg(

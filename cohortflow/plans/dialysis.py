@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT
@@ -16,6 +16,12 @@ LABS = ["creatinine", "bun", "potassium", "sodium", "chloride", "bicarbonate", "
 FURTHEST = 10  # points of severity and years of age
 
 
+def usable_labs() -> dict[str, Column]:
+    """Whether a draw has a value of each lab; creatinine must be a possible one."""
+    valid = (F.col("creatinine") > DEFAULT.creatinine_low) & (F.col("creatinine") < DEFAULT.creatinine_high)
+    return {name: valid if name == "creatinine" else F.col(name).isNotNull() for name in LABS}
+
+
 def labs_before_dialysis(spark: SparkSession, input_dir: str) -> DataFrame:
     """The last known value of each lab before a stay's first dialysis, and how many hours old it was.
 
@@ -30,9 +36,7 @@ def labs_before_dialysis(spark: SparkSession, input_dir: str) -> DataFrame:
         .select("icustay_id", "first_charttime")
         .join(inputs.stays.select("icustay_id", "hadm_id"), "icustay_id")
     )
-    usable = {name: F.col(name).isNotNull() for name in LABS}
-    usable["creatinine"] = (F.col("creatinine") > DEFAULT.creatinine_low) & (F.col("creatinine") < DEFAULT.creatinine_high)
-    latest = [F.max(F.when(ok, F.struct("charttime", F.col(name).alias("value")))).alias(name) for name, ok in usable.items()]
+    latest = [F.max(F.when(ok, F.struct("charttime", F.col(name).alias("value")))).alias(name) for name, ok in usable_labs().items()]
     before = inputs.labs.drop("icustay_id").join(starts, "hadm_id").where(F.col("charttime") < F.col("first_charttime")).groupBy("icustay_id").agg(*latest)
     each = F.explode(F.array(*[F.struct(F.lit(name).alias("lab"), F.col(name).alias("last")) for name in LABS]))
     return (

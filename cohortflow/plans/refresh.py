@@ -93,21 +93,24 @@ def stay_digests(cohort: DataFrame, urine_series: DataFrame, creatinine_series:
 def feature_table_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute the saved training table only for stays whose cohort row or series changed.
 
-    A digest of what each feature row was computed from is saved with every version that
-    this job writes.  Stays with a new, changed or vanished digest are rebuilt or removed and
-    merged into the table by stay id.  A table saved without digests is rebuilt as a whole.
+    A digest of what each feature row was computed from is saved with every version that this job
+    writes; for other versions it is worked out from the earlier results that they were built from.  Stays with a
+    new, changed or vanished digest are rebuilt or removed and merged into the table by stay id.
+    Nothing is written where nothing changed.  A table built by other settings is rebuilt as a whole.
     """
     study = Study(spark, input_dir, output_dir)
     store = study.store
+    if study.up_to_date("model_features"):
+        return store.load("model_features").orderBy("icustay_id")
     cohort = study.saved("cohort_demographics")
     urine = study.saved("urine_series")
     creat = study.saved("creatinine_series")
     store.save(stay_digests(cohort, urine, creat), "stay_digests")
     now = store.load("stay_digests")
-    if not store.has_side("model_features", "digests") or not _same_rules(study, "model_features"):
+    before = _earlier_digests(study)
+    if before is None or not _same_rules(study, "model_features"):
         study.save("model_features", study.build_model_features(cohort, urine, creat), {"digests": now})
         return store.load("model_features").orderBy("icustay_id")
-    before = store.load("model_features", "digests")
     features = store.load("model_features")
     changed = (
         now.alias("a")
@@ -123,6 +126,17 @@ def feature_table_refresh(spark: SparkSession, input_dir: str, output_dir: str |
     return store.load("model_features").orderBy("icustay_id")
 
 
+def _earlier_digests(study: Study) -> DataFrame | None:
+    """What the saved training table was computed from, or None if that can't be told any more."""
+    if study.store.has_side("model_features", "digests"):
+        return study.store.load("model_features", "digests")
+    paths = study.store.meta("model_features").get("built_from", {}).get("results", {})
+    sources = [paths.get(name) for name in ("cohort_demographics", "urine_series", "creatinine_series")]
+    if not all(path and study.store.is_complete(path) for path in sources):
+        return None
+    return stay_digests(*map(study.store.load_path, sources))
+
+
 def _same_rules(study: Study, name: str) -> bool:
     """Whether a saved result was built by the present settings and job version."""
     then, now = study.store.meta(name).get("built_from", {}), study.built_from(name)

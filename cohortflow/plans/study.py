@@ -319,11 +319,26 @@ class Study:
         self.store.save(df, name, meta={"built_from": self.built_from(name), "source_rows": self.source_rows(name)}, sides=sides)
 
     def source_rows(self, name: str) -> dict[str, int]:
-        """Present rows of each table and saved result that a job reads, counted in one Spark job."""
-        sources = {t: self.inputs.table(t) for t in JOB_TABLES[name]} | {s: self.store.load(s) for s in JOB_SOURCES[name]}
-        tagged = [df.select(F.lit(source).alias("source")) for source, df in sources.items()]
-        counted = {r["source"]: r["count"] for r in reduce(DataFrame.union, tagged).groupBy("source").count().collect()}
-        return {source: counted.get(source, 0) for source in sources}
+        """Present rows of each table and saved result that a job reads.
+
+        Numbers that another saved result has recorded for the same files or version are used again;
+        the rest is counted in one Spark job.
+        """
+        sources, known = [*JOB_TABLES[name], *JOB_SOURCES[name]], {}
+        for meta in map(self.store.meta, SAVED_JOBS):
+            built_from = meta.get("built_from", {})
+            for source, rows in meta.get("source_rows", {}).items():
+                if source in JOB_TABLES[name] and built_from["inputs"].get(source) == fingerprint(self.files(source)):
+                    known[source] = rows
+                elif source in JOB_SOURCES[name] and built_from["results"].get(source) == self.store.latest_path(source):
+                    known[source] = rows
+        tagged = [
+            (self.store.load(source) if source in JOB_SOURCES[name] else self.inputs.table(source)).select(F.lit(source).alias("source"))
+            for source in sources if source not in known
+        ]
+        if tagged:
+            known |= {r["source"]: r["count"] for r in reduce(DataFrame.union, tagged).groupBy("source").count().collect()}
+        return {source: known.get(source, 0) for source in sources}
 
     def up_to_date(self, name: str) -> bool:
         """Whether a complete result is saved that was built from the present input, settings and results."""

@@ -190,6 +190,10 @@ class TableStore:
         schema = StructType.fromJson(json.loads(self._fs.read_text(f"{path}/{SCHEMA_FILE}")))
         return self.spark.read.schema(schema).parquet(path)
 
+    def is_complete(self, path: str) -> bool:
+        """Whether a version is there as it was committed."""
+        return self._fs.exists(f"{path}/{COMMIT_MARKER}")
+
     def has_side(self, name: str, side: str) -> bool:
         path = self.latest_path(name)
         return path is not None and self._fs.exists(f"{path}/_{side}")

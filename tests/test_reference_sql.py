@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from cohortflow.plans import analysis, analysis_sql, diagnoses, diagnoses_sql, dialysis, dialysis_sql, followup, followup_sql, injury, injury_sql, loading, loading_sql, prediction, prediction_sql, quality, quality_sql, steps, steps_sql, study, study_sql
+from cohortflow.plans import analysis, analysis_sql, diagnoses, diagnoses_sql, dialysis, dialysis_sql, followup, followup_sql, injury, injury_sql, loading, loading_sql, prediction, prediction_sql, quality, quality_sql, steps, steps_sql, study, study_sql, timeline, timeline_sql
 from tests.sqlcheck import assert_same_rows
 
 CASES = {
@@ -76,6 +76,8 @@ CASES = {
     "staging_comparison": (prediction.staging_comparison, prediction_sql.STAGING_COMPARISON_SQL),
     "daily_risk_table": (prediction.daily_risk_table, prediction_sql.DAILY_RISK_TABLE_SQL),
     "labs_before_dialysis": (dialysis.labs_before_dialysis, dialysis_sql.LABS_BEFORE_DIALYSIS_SQL),
+    "hourly_state_table": (timeline.hourly_state_table, timeline_sql.HOURLY_STATE_TABLE_SQL),
+    "injury_episodes": (timeline.injury_episodes, timeline_sql.INJURY_EPISODES_SQL),
     "diagnosis_groups": (diagnoses.diagnosis_groups, diagnoses_sql.DIAGNOSIS_GROUPS_SQL),
 }
 

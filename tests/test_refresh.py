@@ -66,6 +66,22 @@ def test_refresh_after_a_table_of_other_input(spark, small_dir, scratch_dir):
     assert rows_of(refresh.feature_table_refresh(spark, small_dir, out)) == want
 
 
+def test_refresh_after_a_plain_run_touches_only_changed_stays(spark, small_dir, scratch_dir, monkeypatch):
+    out = os.path.join(scratch_dir, "results")
+    part = _copy(spark, small_dir, os.path.join(scratch_dir, "part"), "icustay_id % 9 > 0")
+    study.study_run(spark, part, out)
+    store = study.Study(spark, part, out).store
+    versions = store.versions("model_features")
+    refresh.feature_table_refresh(spark, part, out)
+    assert store.versions("model_features") == versions
+    built = []
+    build = study.Study.build_model_features
+    monkeypatch.setattr(study.Study, "build_model_features", lambda self, *tables: built.append(tables[0].count()) or build(self, *tables))
+    got = rows_of(refresh.feature_table_refresh(spark, small_dir, out))
+    assert len(built) == 1 and 0 < built[0] < len(got) / 2
+    assert got == rows_of(study.model_features(spark, small_dir, os.path.join(scratch_dir, "fresh")))
+
+
 def test_a_stopped_run_resumes(spark, small_dir, scratch_dir, monkeypatch):
     out = os.path.join(scratch_dir, "results")
 
