@@ -8,9 +8,10 @@ registers of similar sets agree often.
 1. Documents with equal shingle sets form one class, which its smallest id stands for.
 2. Sketches are cut into bands.  Documents that agree in a band meet in the group
    of the smallest id of that band.
-3. Large groups are compared block by block, in as many tasks as there are pairs
-   of blocks.  Similarity is estimated from two sketches by maximum likelihood, and
-   pairs that may pass are verified on their full sets.
+3. Large groups are compared in blocks, each together with the group's smallest id.  Only documents
+   that this doesn't link to it are then compared with the other blocks, so a group of
+   near copies costs about as much for each document as a small one.  Similarity is estimated from
+   two sketches by maximum likelihood, and pairs that may pass are verified on their full sets.
 4. Verified links are joined up to components.
 
 A comparison returns one link for each document at most, to the smallest id that it
@@ -231,6 +232,30 @@ def _comparisons(docs: DataFrame, places: DataFrame, n_words: int, percent: int)
     )
 
 
+def _places(meetings: DataFrame) -> DataFrame:
+    """The meetings (leader, low, high, side) of each document in one row."""
+    return meetings.groupBy("doc_id").agg(F.collect_list(F.struct("leader", "low", "high", "side")).alias("places"))
+
+
+def _first_meetings(members: DataFrame) -> DataFrame:
+    """Each document meets its own block; the group's leader meets all of them."""
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    low = F.explode(F.when(F.col("doc_id") == F.col("leader"), every).otherwise(F.array("block")))
+    return _places(members.select("doc_id", "leader", low.alias("low"), F.lit(-1).alias("high"), F.lit(0).alias("side")))
+
+
+def _later_meetings(members: DataFrame, apart: DataFrame) -> DataFrame:
+    """Documents not linked to their leader, in chunks, meet the blocks that they don't belong to."""
+    chunks = saved(apart.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("chunks")), "chunks")
+    at_home = members.join(chunks, "leader").select(
+        "doc_id", "leader", F.col("block").alias("low"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("high"), F.lit(0).alias("side")
+    )
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
+    chunk = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("chunks")).cast("int")
+    guests = apart.join(chunks, "leader").select("doc_id", "leader", F.explode(others).alias("low"), chunk.alias("high"), F.lit(1).alias("side"))
+    return _places(at_home.union(guests))
+
+
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """The component of each document among those linked by shared shingles.
 
@@ -250,18 +275,17 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     )
     leaders = saved(bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n"), "leaders")
     members = saved(bands.join(leaders, "band").select("leader", "doc_id").distinct(), "members")
-    sizes = saved(members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "sizes")
-    side = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    places = (
-        members.join(sizes, "leader")
-        .withColumn("side", side)
-        .select("doc_id", "leader", "side", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(
-            "leader", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side"
-        )).alias("places"))
+    sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = saved(members.join(sizes, "leader").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")), "blocks")
+    links = saved(_comparisons(docs, _first_meetings(members), n_words, percent), "links")
+    apart = (
+        members.where("blocks > 1 and doc_id != leader")
+        .join(links.select(F.col("a").alias("doc_id"), F.col("b").alias("leader")), ["doc_id", "leader"], "left_anti")
     )
-    components = connected_components(saved(_comparisons(docs, places, n_words, percent), "links"))
+    apart = saved(apart, "documents-apart")
+    if not apart.isEmpty():
+        links = links.union(saved(_comparisons(docs, _later_meetings(members, apart), n_words, percent), "later-links"))
+    components = connected_components(links)
     component = F.coalesce("component", "first_id", "doc_id")
     return (
         sketches.join(classes, "set_key", "left")

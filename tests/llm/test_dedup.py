@@ -95,6 +95,40 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
+def test_a_chain_across_blocks_hangs_together(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 7)
+    words = [f"w{i}" for i in range(260)]
+    # each text shares most shingles with the next, and few with the first
+    rows = [(i, " ".join(words[4 * i : 4 * i + 100])) for i in range(40)]
+    rows += [(100 + i, f"{text} end{i}") for i, text in rows]
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    sets = {i: {tuple(text.split()[k : k + 3]) for k in range(max(1, len(text.split()) - 2))} for i, text in rows}
+    component = {i: i for i in sets}
+    for _ in rows:
+        for a in sets:
+            for b in sets:
+                if a < b and component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                    component[a] = component[b] = min(component[a], component[b])
+    assert {r["doc_id"]: r["component_id"] for r in found} == component
+
+
+def test_copies_grow_with_the_group(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 7)
+    sent, compare = [], nd._comparisons
+
+    def counted(docs, places, *rest):
+        sent[-1] += places.selectExpr("sum(size(places))").first()[0] or 0
+        return compare(docs, places, *rest)
+
+    monkeypatch.setattr(nd, "_comparisons", counted)
+    words = [f"w{i}" for i in range(400)]
+    for n in (60, 120, 240):
+        sent.append(0)
+        rows = [(i, " ".join([*words[:i], f"new{i}", *words[i + 1 :]])) for i in range(n)]
+        assert {r["component_id"] for r in nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()} == {0}
+    assert sent[1] < 2.6 * sent[0] and sent[2] < 2.6 * sent[1]
+
+
 def test_estimates_lie_near_the_similarity():
     rng = random.Random(1)
     for share in (0.5, 0.8, 0.95):
