@@ -31,8 +31,9 @@ ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:1[89]|20)[0-9]{2}"
 _DAY_2, _MONTH_2 = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])"
-_DATE_WORD = r"(?<=(?iu:\b(?:date|dated|born|birth|dob|on|since|née?|naissance|le|geb|geboren|geburtsdatum|datum|am|vom|nacid[oa]|nacimiento|fecha|el)[ :.]{1,3}))"
-_PHONE_WORD = r"(?<=(?iu:\b(?:phone|call|mobile|fax|tel|tél|téléphone|telefon|telefonnummer|handy|portable|teléfono|móvil|whatsapp)[ :.]{1,3}))"
+# digits are looked for first, since a look back at each place of a text is slow
+_DATE_WORD = r"(?=[0-9]{2}[./])(?<=(?iu:\b(?:date|dated|born|birth|dob|on|since|née?|naissance|le|geb|geboren|geburtsdatum|datum|am|vom|nacid[oa]|nacimiento|fecha|el)[ :.]{1,3}))"
+_PHONE_WORD = r"(?=[6-9][0-9]{2}[ -])(?<=(?iu:\b(?:phone|call|mobile|fax|tel|tél|téléphone|telefon|telefonnummer|handy|portable|teléfono|móvil|whatsapp)[ :.]{1,3}))"
 
 
 def _any_of(forms: list[str]) -> str:
