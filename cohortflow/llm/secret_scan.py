@@ -8,7 +8,7 @@ how much of them dictionary words cover, whether they look like a path, and what
 from __future__ import annotations
 
 import base64
-import hashlib
+import hmac
 import re
 from collections.abc import Iterable, Iterator
 
@@ -18,6 +18,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.llm.pii import session_key
+
 BESIDE = 40  # characters before and after a candidate
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{16,}+={0,2}+(?![A-Za-z0-9+/_=-])")
 _NAME = (
@@ -90,7 +92,11 @@ def places(text: str) -> list[tuple[int, int]]:
 
 
 def candidates(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """Every candidate with its place, a digest that links equal ones, and its features."""
+    """Every candidate with its place, a keyed digest that links equal ones, and its features.
+
+    The key is the session's, as for pseudonyms; without it nobody can try out short passwords.
+    """
+    key = session_key(docs.sparkSession).encode()
 
     def scan(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         dictionary = read_dictionary(ranks_file)
@@ -99,7 +105,7 @@ def candidates(docs: DataFrame, ranks_file: str) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 for start, end in places(text or ""):
                     value, beside = text[start:end], (text[max(0, start - BESIDE) : start], text[end : end + BESIDE])
-                    rows.append((doc_id, start, end - start, hashlib.sha256(value.encode()).hexdigest(), features(value, *beside, dictionary)))
+                    rows.append((doc_id, start, end - start, hmac.digest(key, value.encode(), "sha256").hex(), features(value, *beside, dictionary)))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "value_sha256", "features"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
