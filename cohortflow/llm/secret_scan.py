@@ -2,7 +2,8 @@
 
 Candidates are long unbroken strings, and whatever is assigned to a name such as "password", however
 short and with any characters.  The forest sees their length, how often the kind of character changes,
-how much of them dictionary words cover, whether they look like a path, and what words stand beside them.  It is trained on findings that people have labelled.
+how much of them dictionary words cover, whether they look like a path or a
+placeholder, and what words stand beside them.  It is trained on findings that people have labelled.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ ASSIGNED = re.compile(
     re.I,
 )
 NAMES_A_DIGEST = re.compile(r"commit|sha-?\d|md5|digest|checksum|hash|etag|revision|uuid|integrity", re.I)
-FEATURES = ["length", "changes", "digits", "upper", "distinct", "symbols", "dictionary", "path", "assigned", "quoted", "secret_word", "digest_word"]
+TO_FILL_IN = re.compile(r"[$%]?(?:<.*>|\{.*\}|\[.*\]|\(.*\)s?|%.*%)|\$\w+", re.S)  # what a template replaces by a value
+FEATURES = ["length", "changes", "digits", "upper", "distinct", "symbols", "dictionary", "path", "assigned", "quoted", "secret_word", "digest_word", "to_fill_in"]
 
 
 def read_dictionary(ranks_file: str) -> set[str]:
@@ -72,7 +74,8 @@ def features(value: str, before: str, after: str, dictionary: set[str]) -> list[
         float(before.rstrip("\"' ").endswith(("=", ":"))),
         float(before.endswith(('"', "'")) and after.startswith(('"', "'"))),
         float(bool(NAMES_A_SECRET.search(before))),
-        float(bool(NAMES_A_DIGEST.search(before))),
+        float(bool(NAMES_A_DIGEST.search(before) or NAMES_A_DIGEST.match(value))),
+        float(bool(TO_FILL_IN.fullmatch(value))),
     ]
 
 
@@ -130,7 +133,7 @@ def described(findings: DataFrame, ranks_file: str, *others: str) -> DataFrame:
 
 def fit(findings: DataFrame, ranks_file: str) -> RandomForestClassificationModel:
     """A forest from labelled findings: value, before, after (the text beside it) and label (1: a secret)."""
-    return RandomForestClassifier(numTrees=30, maxDepth=6, seed=7).fit(described(findings, ranks_file).where("label is not null"))
+    return RandomForestClassifier(numTrees=80, maxDepth=7, seed=7).fit(described(findings, ranks_file).where("label is not null"))
 
 
 def scan_for_secrets(docs: DataFrame, model: RandomForestClassificationModel, ranks_file: str, threshold: float = 0.5) -> DataFrame:
