@@ -6,7 +6,8 @@ Each row gets the first quarantine reason that applies (an ordered list of
 rules); usable rows are de-duplicated on all columns with one distributed
 ``dropDuplicates`` and written as the clean table, quarantined rows as they
 are with their reason.  Both are published in one step as a new version of the saved table,
-so a stopped run leaves the earlier pair in place.  Known-id checks are joins with
+so a stopped run leaves the earlier pair in place.  The tagged rows are written once
+in between, since both tables and the sampling of ranges read them.  Known-id checks are joins with
 the distinct ids of the lookup tables, dealt out so that one id's rows spread over
 SHARES tasks.
 """
@@ -70,21 +71,23 @@ def ingest(
     rows = spark.read.schema(INPUT_SCHEMAS[table]).parquet(raw_path)
     for column, flag, ids in flags:
         rows = known_flag(rows, column, ids, flag)
-    tagged = rows.select(*columns, first_reason(rules).alias("reason"))
-    quarantine = tagged.where(F.col("reason").isNotNull())
-    clean = tagged.where(F.col("reason").isNull()).select(*columns)
+    reason = first_reason(rules)
+    tagged = rows.select(*columns, reason.alias("reason"), reason.isNull().alias("_usable"))
     parts = list((partition_by or {}).keys())
-    if partition_by:
-        # Range-partition by the partition columns, the first column and a hash of the row, which
-        # also splits a day on which one id has very many rows: each task then writes a few neighbouring partition folders, tasks hold similar amounts of rows,
-        # and the de-duplication below reuses this partitioning instead of shuffling again.
-        raw_bytes = sum(size for _, size, _ in file_listing(spark, raw_path))
-        tasks = max(1, -(-raw_bytes // TARGET_BYTES_PER_TASK))
-        clean = clean.withColumns(partition_by).withColumn("_row", F.xxhash64(*columns))
-        clean = clean.repartitionByRange(tasks, *parts, columns[0], "_row").dropDuplicates().drop("_row")
-    else:
-        clean = clean.dropDuplicates()
-    store.save(clean, table, partition_by=parts or None, sides={"quarantine": quarantine})
+    with store.staged(tagged, table, "_usable") as tagged:
+        quarantine = tagged.where(~F.col("_usable")).select(*columns, "reason")
+        clean = tagged.where("_usable").select(*columns)
+        if partition_by:
+            # Range-partition by the partition columns, the first column and a hash of the row, which
+            # also splits a day on which one id has very many rows: each task then writes a few neighbouring partition folders, tasks hold similar amounts of rows,
+            # and the de-duplication below reuses this partitioning instead of shuffling again.
+            raw_bytes = sum(size for _, size, _ in file_listing(spark, raw_path))
+            tasks = max(1, -(-raw_bytes // TARGET_BYTES_PER_TASK))
+            clean = clean.withColumns(partition_by).withColumn("_row", F.xxhash64(*columns))
+            clean = clean.repartitionByRange(tasks, *parts, columns[0], "_row").dropDuplicates().drop("_row")
+        else:
+            clean = clean.dropDuplicates()
+        store.save(clean, table, partition_by=parts or None, sides={"quarantine": quarantine})
     return store.load(table).select(*columns)
 
 

@@ -7,8 +7,8 @@ job has finished, so readers never see a half-written table and a crashed
 write leaves nothing a reader would pick up.  Readers take the newest committed
 version; saving again therefore replaces the table in one step.
 
-Older versions are kept as history: this module only ever deletes the folder
-of a write it started itself and that failed.  All file-system access goes
+Older versions are kept as history: this module only ever deletes folders
+that it wrote itself in the same run: those of failed writes and of staged rows.  All file-system access goes
 through the Hadoop ``FileSystem`` of the session, so the root may be a local
 folder in tests or a shared cluster file system in production.
 """
@@ -23,6 +23,8 @@ import tempfile
 import time
 import uuid
 import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -198,6 +200,20 @@ class TableStore:
         path = self.latest_path(name)
         return path is not None and self._fs.exists(f"{path}/_{side}")
 
+    @contextmanager
+    def staged(self, df: DataFrame, name: str, partition_by: str) -> Iterator[DataFrame]:
+        """``df`` written beside the versions of ``name`` for the length of a ``with`` block.
+
+        What reads it several times there computes it once.
+        """
+        path = f"{self.table_dir(name)}/_staged-{uuid.uuid4().hex}"
+        try:
+            df.write.partitionBy(partition_by).parquet(path)
+            yield self.spark.read.schema(df.schema).parquet(path)
+        finally:
+            if self._fs.exists(path):
+                self._fs.delete(path)
+
     def save(
         self,
         df: DataFrame,

@@ -41,6 +41,7 @@ def test_urine_ingest_reasons_repeats_and_rerun(spark, scratch_dir):
     again = rows_of(ig.ingest_urine(spark, raw_path, stays, store))
     assert again == clean
     assert store.load("urineoutput", "quarantine").count() == 5
+    assert not [name for name in os.listdir(store.table_dir("urineoutput")) if name.startswith("_staged")]
 
 
 def test_ingest_rejects_other_column_types(spark, scratch_dir):
