@@ -8,6 +8,7 @@ import zlib
 from array import array
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from cohortflow.llm import packing, vector_search as vs, warc
@@ -67,7 +68,18 @@ def test_archives_round_trip(spark, scratch_dir):
             assert got[page_id] == (len(data), hashlib.sha1(data).hexdigest(), "revisit" if revisit else "response", 7 if revisit else None)
 
 
-def test_nearest_vectors_match_brute_force(spark):
+def test_products_from_packed_bits_stay_within_their_bound():
+    rng = np.random.default_rng(8)
+    for n in (1, 3, 64, 70):
+        plus, query = rng.standard_normal((200, n)) > 0, rng.standard_normal(n)
+        found, bound = vs.sign_products(vs.packed(plus), query)
+        assert np.abs(found - (plus * 2.0 - 1) @ query).max() <= bound + 1e-9
+
+
+@pytest.mark.parametrize("in_block, together", [(2048, 64), (7, 1)])
+def test_nearest_vectors_match_brute_force(spark, monkeypatch, in_block, together):
+    monkeypatch.setattr(vs, "QUERIES", in_block)
+    monkeypatch.setattr(vs, "TOGETHER", together)
     rng = np.random.default_rng(6)
     vectors = rng.standard_normal((600, 24))
     vectors[50:90] = vectors[0]
@@ -75,7 +87,8 @@ def test_nearest_vectors_match_brute_force(spark):
     odd = [(1000, None), (1001, [0.0] * 24), (1002, [float("nan")] * 24), (1003, [None, *[1.0] * 23]), (1004, [1.0, 2.0]), (1005, [])]
     df = spark.createDataFrame([(*r, 0) for r in rows + odd], "vec_id long, vector array<double>, n int").repartition(3)
     found = {}
-    for r in vs.search(vs.build_index(df), df.where("vec_id % 20 = 0")).collect():
+    queries = df.where("vec_id % 20 = 0")
+    for r in vs.search(vs.build_index(df), queries.union(queries)).collect():  # each query repeated
         found.setdefault(r["query_id"], {})[r["rank"]] = (r["vec_id"], r["score"])
     assert len(found) == 30
     for query, near in found.items():
