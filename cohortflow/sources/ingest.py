@@ -8,8 +8,8 @@ rules); usable rows are de-duplicated on all columns with one distributed
 are with their reason.  Both are published in one step as a new version of the saved table,
 so a stopped run leaves the earlier pair in place.  The tagged rows are written once
 in between, since both tables and the sampling of ranges read them.  Known-id checks are joins with
-the distinct ids of the lookup tables, dealt out so that one id's rows spread over
-SHARES tasks.
+the distinct ids of the lookup tables.  Spark broadcasts these only where they are few, and otherwise
+splits the rows of an id that has very many.
 """
 
 from __future__ import annotations
@@ -25,20 +25,10 @@ from cohortflow.sources.storage import TableStore, file_listing
 TARGET_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
-SHARES = 16
-
-
 def known_flag(rows: DataFrame, column: str, known_ids: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``column`` is among ``known_ids`` (one column of ids)."""
     ids = known_ids.select(F.col(known_ids.columns[0]).alias(column)).where(F.col(column).isNotNull()).distinct()
-    ids = ids.select(column, F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share"), F.lit(True).alias(flag))
-    share = F.pmod(F.xxhash64(*rows.columns), F.lit(SHARES)).cast("int")
-    return (
-        rows.withColumn("_share", share)
-        .join(ids, [column, "_share"], "left")
-        .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-        .drop("_share")
-    )
+    return rows.join(ids.withColumn(flag, F.lit(True)), column, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
 def first_reason(rules: list[tuple[str, Column]]) -> Column:

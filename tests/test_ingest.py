@@ -91,3 +91,24 @@ def test_labs_and_dialysis_quarantine(spark, scratch_dir):
     spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], INPUT_SCHEMAS["pivoted_rrt"]).write.parquet(path)
     assert rows_of(ig.ingest_rrt(spark, path, stays, store), "icustay_id") == [(1,)]
     assert rows_of(store.load("pivoted_rrt", "quarantine"), "reason") == [("unknown_stay",)]
+
+
+def _rows_broadcast(plan) -> int:
+    """Rows that the broadcasts of an executed plan sent."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _rows_broadcast(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return _rows_broadcast(plan.plan())
+    if plan.nodeName() == "BroadcastExchange":
+        return plan.metrics().apply("numOutputRows").value()
+    return sum(_rows_broadcast(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_each_known_id_is_sent_once(spark):
+    rows = spark.createDataFrame([(1, 5), (1, 5), (None, 6), (400, 7)], "icustay_id bigint, value int")
+    known = spark.range(300).union(spark.range(300)).toDF("id")
+    flagged = ig.known_flag(rows, "icustay_id", known, "known")
+    assert sorted(flagged.select("value", "known").collect()) == [(5, True), (5, True), (6, False), (7, False)]
+    executed = flagged._jdf.queryExecution()
+    executed.executedPlan().executeCollect()
+    assert _rows_broadcast(executed.executedPlan()) == 300
