@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.functions.numeric import positive
+from cohortflow.sources.storage import TableStore
 from cohortflow.streaming.incremental import start_stream
 from cohortflow.streaming.parts import StreamTable
 
@@ -67,7 +68,7 @@ def start_silence_alerts(
 
     ``stays`` (icustay_id, intime, outtime) is static.  :func:`raised_alerts` reads what was raised.
     """
-    stays = stays.select("icustay_id", "intime", "outtime")
+    stays = stays.select("icustay_id", "intime", "outtime").hint("merge")  # too many to broadcast in every batch
     last_dir, raised_dir = f"{table_dir}-last", f"{table_dir}-raised"
 
     def clock(end: int):
@@ -84,16 +85,17 @@ def start_silence_alerts(
             .join(LAST_TIMES.rows(spark, last_dir, 0, n + 1), "icustay_id", "left")
             .where((due <= now) & (before.isNull() | (due > before)))
         )
-        checked = stays.join(new.select("icustay_id").union(ran_out.select("icustay_id")), "icustay_id", "left_semi").persist()
-        alerts = (
-            silences(CHART_TIMES.rows(spark, table_dir, 0, n + 1).join(checked, "icustay_id", "left_semi"), checked)
-            .where(F.col("alert_at") <= now)
-            .groupBy("icustay_id")
-            .agg(F.collect_list(F.struct("silent_since", "alert_at", "urine_again")).alias("alerts"))
-        )
-        latest = F.struct(F.lit(n).alias("batch_id"), "alerts").alias("latest")  # no alerts withdraws earlier ones
-        RAISED.add(checked.join(alerts, "icustay_id", "left").select("icustay_id", latest), n, raised_dir)
-        checked.unpersist()
+        checked = stays.join(new.select("icustay_id").union(ran_out.select("icustay_id")), "icustay_id", "left_semi")
+        with TableStore(spark, raised_dir).staged(checked, "checked") as checked:
+            checked = checked.hint("merge")
+            alerts = (
+                silences(CHART_TIMES.rows(spark, table_dir, 0, n + 1).join(checked, "icustay_id", "left_semi"), checked)
+                .where(F.col("alert_at") <= now)
+                .groupBy("icustay_id")
+                .agg(F.collect_list(F.struct("silent_since", "alert_at", "urine_again")).alias("alerts"))
+            )
+            latest = F.struct(F.lit(n).alias("batch_id"), "alerts").alias("latest")  # no alerts withdraws earlier ones
+            RAISED.add(checked.join(alerts, "icustay_id", "left").select("icustay_id", latest), n, raised_dir)
 
     return start_stream(spark, "urineoutput", events_dir, checkpoint_dir, merge, max_files_per_trigger)
 

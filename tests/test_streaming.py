@@ -198,3 +198,21 @@ def test_silences_equal_a_plain_search(spark):
         spark.createDataFrame(stays, "icustay_id bigint, intime timestamp_ntz, outtime timestamp_ntz"),
     )
     assert rows_of(got) == sorted(want, key=repr)
+
+
+def test_silence_alerts_send_no_stays_to_every_task(spark, scratch_dir, monkeypatch):
+    # Made-up charts; the stays are read from a file, whose small size would allow a broadcast.
+    src, table, ckpt, path = (os.path.join(scratch_dir, n) for n in ("events", "times", "checkpoint", "stays"))
+    spark.createDataFrame([(1, T0, None)], "icustay_id bigint, intime timestamp_ntz, outtime timestamp_ntz").write.parquet(path)
+    spark.createDataFrame(_urine([(1, 1.0, 5.0), (1, 9.0, 5.0)]), INPUT_SCHEMAS["urineoutput"]).write.parquet(src)
+    raised, plans = silence.RAISED, []
+
+    class Seen:
+        def add(self, rows, *place):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            raised.add(rows, *place)
+
+    monkeypatch.setattr(silence, "RAISED", Seen())
+    silence.start_silence_alerts(spark, src, spark.read.parquet(path), table, ckpt).awaitTermination()
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "BroadcastHashJoin" not in plans[0]
+    assert not [name for name in os.listdir(f"{table}-raised/checked") if name.startswith("_staged")]
