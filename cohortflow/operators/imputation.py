@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RIDGE = 1e-3
+ROWS_PER_TASK = 50_000
 
 _U = np.uint64
 
@@ -36,17 +37,18 @@ def completed_copies(
     have it.  Coefficients and noise are drawn at random, so the copies differ by as much as the gaps
     leave open.  Values that are there stay.  Columns without any value stay empty.
 
-    A sweep reads the rows once for all columns; a task returns cross products.  ``key`` is a whole
-    number for each row, and ``keep(rows, name)`` saves a result and reads it again.
+    A sweep reads the rows once for all columns; a task returns cross products.  The copies are dealt out by
+    number of rows, since a small table can keep many tasks busy.  ``key`` is a whole number for each row, and ``keep(rows, name)`` saves a result and reads it again.
     """
     n, width = len(gappy), 1 + len(gappy) + len(known)
-    means = rows.agg(*[F.avg(c).alias(c) for c in gappy], *[F.stddev(c).alias(f"{c} spread") for c in gappy]).first()
+    means = rows.agg(*[F.avg(c).alias(c) for c in gappy], F.count(F.lit(1)).alias("n rows")).first()
     filled = [c for c in gappy if means[c] is not None]
     gaps = [F.col(c).isNull().alias(f"{c} gap") for c in gappy]
     start = [F.coalesce(c, F.lit(means[c] if means[c] is not None else 0.0)).alias(c) for c in gappy]
     others = [c for c in rows.columns if c not in gappy]
     each = F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy")
-    current = keep(rows.select(*others, *start, *gaps, each), "completed_copies")
+    tasks = 1 + copies * means["n rows"] // ROWS_PER_TASK
+    current = keep(rows.select(*others, *start, *gaps, each).repartition(tasks, key, "copy"), "completed_copies")
 
     def design(batch: pd.DataFrame) -> np.ndarray:
         return np.column_stack([np.ones(len(batch)), batch[gappy + known].to_numpy(float)])
@@ -54,12 +56,13 @@ def completed_copies(
     def products(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((copies, n, width, width))
         for batch in batches:
+            there = ~batch[[f"{name} gap" for name in gappy]].to_numpy(bool)
             x, copy = design(batch), batch["copy"].to_numpy() - 1
-            for i, name in enumerate(gappy):
-                there = ~batch[f"{name} gap"].to_numpy(bool)
-                for c in range(copies):
-                    own = x[there & (copy == c)]
-                    total[c, i] += own.T @ own
+            for c in range(copies):
+                own, known_here = x[copy == c], there[copy == c]
+                for i in range(n):
+                    present = own[known_here[:, i]]
+                    total[c, i] += present.T @ present
         yield pd.DataFrame({"place": range(total.size), "value": total.ravel()})
 
     for sweep in range(sweeps):

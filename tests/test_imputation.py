@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from cohortflow.operators import imputation
 from cohortflow.operators.imputation import completed_copies
 
 
@@ -28,3 +29,16 @@ def test_gaps_are_filled_without_bias_and_known_values_stay(spark):
     assert abs(values[:, gone].std() - a[gone].std()) < 0.1 and means.std() > 0
     again = completed_copies(df, "id", ["a", "b", "never"], ["x"], keep).toPandas().sort_values(["copy", "id"])
     assert np.allclose(again["a"], got["a"])
+
+
+def test_copies_of_a_small_file_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(imputation, "ROWS_PER_TASK", 1000)
+    tasks = []
+
+    def keep(rows, name):
+        tasks.append(rows.rdd.getNumPartitions())
+        return rows.checkpoint()
+
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, null, id / 3000) as a", "id / 1000 as b").coalesce(1)
+    assert completed_copies(rows, "id", ["a"], ["b"], keep, copies=2, sweeps=1).where("a is null").isEmpty()
+    assert tasks == [7, 7]
