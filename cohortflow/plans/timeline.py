@@ -26,12 +26,17 @@ def hourly_state_table(spark: SparkSession, input_dir: str, output_dir: str | No
         "icustay_id", F.explode(F.sequence(F.lit(0).cast("long"), hour_offset(F.col("outtime"), F.col("intime")))).alias("los_icu_hour")
     )
     offset = hour_offset(F.col("charttime"), F.col("intime"))
-    latest = [F.max(F.when(ok, F.struct("charttime", F.col(name).alias("value"))))["value"].alias(name) for name, ok in usable_labs().items()]
+    highest = [F.max(F.when(ok, F.col(name))).alias(name) for name, ok in usable_labs().items()]  # of draws at the same time
+    latest = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col("charttime"))).alias(name) for name in LABS]
     labs = (
         study.inputs.labs.drop("icustay_id")
         .where(F.col("charttime").isNotNull())
         .join(stays, "hadm_id")
-        .groupBy("icustay_id", F.greatest(offset, F.lit(0)).alias("los_icu_hour"))
+        .select("icustay_id", F.greatest(offset, F.lit(0)).alias("los_icu_hour"), "charttime", *LABS)
+        .repartition("icustay_id", "los_icu_hour")  # serves both steps and the join with the hours
+        .groupBy("icustay_id", "los_icu_hour", "charttime")
+        .agg(*highest)
+        .groupBy("icustay_id", "los_icu_hour")
         .agg(*latest)
     )
     dialysis = study.inputs.rrt.join(stays, "icustay_id").groupBy("icustay_id").agg(F.min(offset).alias("_start"))
