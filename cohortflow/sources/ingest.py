@@ -7,9 +7,9 @@ rules); usable rows are de-duplicated on all columns with one distributed
 ``dropDuplicates`` and written as the clean table, quarantined rows as they
 are with their reason.  Both are published in one step as a new version of the saved table,
 so a stopped run leaves the earlier pair in place.  The tagged rows are written once
-in between, since both tables and the sampling of ranges read them.  Known-id checks are joins with
-the distinct ids of the lookup tables.  Spark broadcasts these only where they are few, and otherwise
-splits the rows of an id that has very many.
+in between, since both tables and the sampling of ranges read them.  Known-id checks are shuffled joins
+with the distinct ids of the lookup tables, which grow with the events and are never collected for a
+broadcast.  Spark splits the rows of an id that has very many.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ TARGET_BYTES_PER_TASK = 128 * 1024 * 1024
 def known_flag(rows: DataFrame, column: str, known_ids: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``column`` is among ``known_ids`` (one column of ids)."""
     ids = known_ids.select(F.col(known_ids.columns[0]).alias(column)).where(F.col(column).isNotNull()).distinct()
-    return rows.join(ids.withColumn(flag, F.lit(True)), column, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+    ids = ids.withColumn(flag, F.lit(True)).hint("shuffle_hash")
+    return rows.join(ids, column, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
 def first_reason(rules: list[tuple[str, Column]]) -> Column:
