@@ -188,10 +188,8 @@ def _sketches(docs: DataFrame, n_words: int, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(read, schema)
 
 
-def _comparisons(docs: DataFrame, places: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """Links found in the groups and blocks that ``places`` sends each document to."""
-    id_type = docs.schema["doc_id"].dataType
-    group = ["leader", "low", "high"]
+def _shingle_sets(docs: DataFrame, places: DataFrame, n_words: int) -> DataFrame:
+    """The documents in ``places``, with their shingles in place of their texts."""
 
     def shingle(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(n_words)
@@ -201,6 +199,16 @@ def _comparisons(docs: DataFrame, places: DataFrame, n_words: int, percent: int)
                 sets = [shingler(text).tobytes() for text in part["text"]]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "places": part["places"], "shingles": sets})
 
+    # The places grow with the documents, so they are never broadcast.
+    return docs.select("doc_id", "text").join(places.hint("merge"), "doc_id").mapInPandas(
+        shingle, T.StructType([docs.schema["doc_id"], places.schema["places"], T.StructField("shingles", T.BinaryType())])
+    )
+
+
+def _comparisons(id_type: T.DataType, sets: DataFrame, percent: int) -> DataFrame:
+    """Links found in the groups and blocks that the ``places`` in ``sets`` send each document to."""
+    group = ["leader", "low", "high"]
+
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, rows = None, []
 
@@ -221,9 +229,6 @@ def _comparisons(docs: DataFrame, places: DataFrame, n_words: int, percent: int)
             yield pd.DataFrame(found, columns=["a", "b"])
         yield pd.DataFrame(links(), columns=["a", "b"])
 
-    sets = docs.select("doc_id", "text").join(places, "doc_id").mapInPandas(
-        shingle, T.StructType([docs.schema["doc_id"], places.schema["places"], T.StructField("shingles", T.BinaryType())])
-    )
     return (
         sets.select("doc_id", "shingles", F.inline("places"))
         .repartition(*group)
@@ -277,14 +282,17 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     members = saved(bands.join(leaders, "band").select("leader", "doc_id").distinct(), "members")
     sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = saved(members.join(sizes, "leader").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")), "blocks")
-    links = saved(_comparisons(docs, _first_meetings(members), n_words, percent), "links")
+    sets = saved(_shingle_sets(docs, _first_meetings(members), n_words), "shingle-sets")
+    id_type = docs.schema["doc_id"].dataType
+    links = saved(_comparisons(id_type, sets, percent), "links")
     apart = (
         members.where("blocks > 1 and doc_id != leader")
         .join(links.select(F.col("a").alias("doc_id"), F.col("b").alias("leader")), ["doc_id", "leader"], "left_anti")
     )
     apart = saved(apart, "documents-apart")
     if not apart.isEmpty():
-        links = links.union(saved(_comparisons(docs, _later_meetings(members, apart), n_words, percent), "later-links"))
+        again = sets.drop("places").join(_later_meetings(members, apart), "doc_id")
+        links = links.union(saved(_comparisons(id_type, again, percent), "later-links"))
     components = connected_components(links)
     component = F.coalesce("component", "first_id", "doc_id")
     return (

@@ -129,6 +129,23 @@ def test_copies_grow_with_the_group(spark, monkeypatch):
     assert sent[1] < 2.6 * sent[0] and sent[2] < 2.6 * sent[1]
 
 
+def test_texts_are_joined_once_and_by_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 7)
+    plans, save = {}, nd.saved
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().toString()
+        return save(df, name)
+
+    monkeypatch.setattr(nd, "saved", noted)
+    words = [f"w{i}" for i in range(260)]
+    rows = [(i, " ".join(words[4 * i : 4 * i + 100])) for i in range(40)]
+    nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)
+    assert "later-links" in plans
+    assert [name for name, plan in plans.items() if "text#" in plan and "Join" in plan] == ["shingle-sets"]
+    assert "SortMergeJoin" in plans["shingle-sets"] and "BroadcastHashJoin" not in plans["shingle-sets"]
+
+
 def test_estimates_lie_near_the_similarity():
     rng = random.Random(1)
     for share in (0.5, 0.8, 0.95):
