@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from cohortflow.sources.inputs import check_file_types
 from cohortflow.sources.schemas import INPUT_SCHEMAS, column_names
-from cohortflow.sources.storage import TableStore, file_listing
+from cohortflow.sources.storage import TableStore
 
-# Compressed input bytes per task of a partitioned clean-table write.
-TARGET_BYTES_PER_TASK = 128 * 1024 * 1024
+# Rows per task of a partitioned clean-table write. A task de-duplicates and sorts its rows in memory,
+# which takes about 200 bytes for each row however small the raw files are.
+ROWS_PER_TASK = 250_000
 
 
 def known_flag(rows: DataFrame, column: str, known_ids: DataFrame, flag: str) -> DataFrame:
@@ -65,15 +66,14 @@ def ingest(
     reason = first_reason(rules)
     tagged = rows.select(*columns, reason.alias("reason"), reason.isNull().alias("_usable"))
     parts = list((partition_by or {}).keys())
-    with store.staged(tagged, table, "_usable") as tagged:
+    with store.staged(tagged, table) as tagged:
         quarantine = tagged.where(~F.col("_usable")).select(*columns, "reason")
         clean = tagged.where("_usable").select(*columns)
         if partition_by:
             # Range-partition by the partition columns, the first column and a hash of the row, which
             # also splits a day on which one id has very many rows: each task then writes a few neighbouring partition folders, tasks hold similar amounts of rows,
             # and the de-duplication below reuses this partitioning instead of shuffling again.
-            raw_bytes = sum(size for _, size, _ in file_listing(spark, raw_path))
-            tasks = max(1, -(-raw_bytes // TARGET_BYTES_PER_TASK))
+            tasks = max(1, -(-clean.count() // ROWS_PER_TASK))
             clean = clean.withColumns(partition_by).withColumn("_row", F.xxhash64(*columns))
             clean = clean.repartitionByRange(tasks, *parts, columns[0], "_row").dropDuplicates().drop("_row")
         else:

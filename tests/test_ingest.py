@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortflow.sources import ingest as ig
 from cohortflow.sources.schemas import INPUT_SCHEMAS, column_names
@@ -74,6 +75,19 @@ def test_ingest_without_usable_rows_gives_an_empty_table(spark, scratch_dir):
     assert [r["reason"] for r in store.load("urineoutput", "quarantine").collect()] == ["unknown_stay"]
 
 
+def test_many_charts_of_a_day_are_written_by_several_tasks(spark, scratch_dir):
+    # Made-up charts of one stay and day, in a small raw file.
+    raw_path = os.path.join(scratch_dir, "raw_many")
+    n = 600_000
+    row = [F.lit(1).cast("bigint"), F.lit(T).cast("timestamp_ntz"), F.lit(T).cast("timestamp_ntz"), F.lit(1).cast("bigint"), F.col("id").cast("double"), F.lit("mL")]
+    charts = spark.range(n).select(*[c.alias(name) for c, name in zip(row, column_names("urineoutput"), strict=True)])
+    charts.coalesce(1).write.parquet(raw_path)
+    clean = ig.ingest_urine(spark, raw_path, spark.createDataFrame([(1,)], "icustay_id bigint"), TableStore(spark, os.path.join(scratch_dir, "ingest")))
+    written = [r["count"] for r in clean.groupBy(F.input_file_name()).count().collect()]
+    assert sum(written) == n
+    assert max(written) < 400_000  # a task holds its rows in memory
+
+
 def test_labs_and_dialysis_quarantine(spark, scratch_dir):
     # Made-up draws and dialysis rows; admission 9 and stay 9 are unknown.
     admissions = spark.createDataFrame([(10,)], "hadm_id bigint")
